@@ -2,7 +2,7 @@
 
 Design notes for scale:
 
-* ``latest_per_key`` is a ``groupBy`` with ``max(struct(order…, row…))``. Unlike
+* ``latest_per_key`` is a ``groupBy`` with ``max_by(struct(row…), struct(order…))``. Unlike
   ``row_number()`` over a window it aggregates partially before the shuffle, so a key that
   holds a third of all rows is reduced map-side instead of landing whole in one task.
 * Shares of a total use an uncorrelated scalar subquery (computed once, broadcast as a
@@ -30,20 +30,20 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     """
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    order_cols = [_c(o).alias(f"_o{i}") for i, o in enumerate(order)]
-    best = F.max(F.struct(*order_cols, F.struct(*[F.col(c) for c in payload]).alias("_row")))
+    order_key = F.struct(*[_c(o).alias(f"_o{i}") for i, o in enumerate(order)])
+    best = F.max_by(F.struct(*[F.col(c) for c in payload]), order_key)
     out = df.groupBy(*keys).agg(best.alias("_best"))
-    return out.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in payload]).select(*df.columns)
+    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
 def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` tuple is smallest (NULLs win only if all are NULL)."""
     keys = list(keys)
     payload = [c for c in df.columns if c not in keys]
-    order_cols = [_c(o).alias(f"_o{i}") for i, o in enumerate(order)]
-    best = F.min(F.struct(*order_cols, F.struct(*[F.col(c) for c in payload]).alias("_row")))
+    order_key = F.struct(*[_c(o).alias(f"_o{i}") for i, o in enumerate(order)])
+    best = F.min_by(F.struct(*[F.col(c) for c in payload]), order_key)
     out = df.groupBy(*keys).agg(best.alias("_best"))
-    return out.select(*keys, *[F.col(f"_best._row.{c}").alias(c) for c in payload]).select(*df.columns)
+    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
 def ranked_list(df: DataFrame, list_name: str, measure: Column | str, k: int | None, descending: bool,
