@@ -105,3 +105,28 @@ def exact_quantiles(df: DataFrame, col: str, qs: Sequence[float]) -> dict:
         a, b = at(lo), at(hi)
         out[q] = a + (b - a) * frac
     return out
+
+
+def row_number_in_groups(df: DataFrame, groups: Sequence[str], order: Sequence[str], name: str = "rn") -> DataFrame:
+    """1-based position of each row within its group in ``order``, without one task per group.
+
+    Rows are range-partitioned on (groups…, order…), so a large group spans many tasks;
+    per-(partition, group) counts become running offsets on the driver (one number per
+    partition and group it touches).
+    """
+    keys = [*groups, *order]
+    ranged = _ranged(df, keys)
+    sizes = ranged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_n"),
+                                                F.min("_local").alias("_first")).collect()
+    running: dict = {}
+    rows = []
+    for r in sorted(sizes, key=lambda r: r["_pid"]):
+        g = tuple(r[c] for c in groups)
+        start = running.get(g, 0)
+        rows.append((int(r["_pid"]), *g, start - int(r["_first"])))
+        running[g] = start + int(r["_n"])
+    schema = ranged.select("_pid", *groups).schema.add("_offset", "long")
+    offsets = ranged.sparkSession.createDataFrame(rows, schema)
+    cond = [ranged["_pid"] == offsets["_pid"]] + [ranged[c].eqNullSafe(offsets[c]) for c in groups]
+    j = ranged.join(F.broadcast(offsets), cond).select(ranged["*"], offsets["_offset"])
+    return j.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint")).drop("_mid", "_pid", "_local", "_offset")
