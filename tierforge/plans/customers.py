@@ -18,7 +18,9 @@ from tierforge.sources.tables import read_table
 
 TRACKED = ["full_name", "email", "city"]
 ORDER = ["updated_at", "email", "city", "full_name"]
-COMPARE = {"full_name": F.lower(F.col("full_name"))}
+def compare_rules() -> dict:
+    """Tracked columns compared by another expression: names case-insensitively."""
+    return {"full_name": F.lower(F.col("full_name"))}
 
 
 def normalise_buyers(buyers: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def normalise_buyers(buyers: DataFrame) -> DataFrame:
 
 def scd2_frame(buyers: DataFrame) -> DataFrame:
     rows = normalise_buyers(buyers)
-    return scd2_versions(rows, "customer_id", TRACKED, "updated_at", [F.col(c) for c in ORDER], COMPARE)
+    return scd2_versions(rows, "customer_id", TRACKED, "updated_at", [F.col(c) for c in ORDER], compare_rules())
 
 
 def customer_scd2(spark: SparkSession, root: str) -> DataFrame:
