@@ -279,3 +279,154 @@ def sales_fact(spark: SparkSession, root: str) -> DataFrame:
         "txn_id", "product_key", "branch_key", date_key("sale_date").alias("date_key"), "customer_id",
         "quantity", "unit_price", F.col("line_total").alias("amount"),
     )
+
+
+# Reference SQL (DuckDB) for the retail marts, used by the tests to cross-check the jobs above.
+_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+RETAIL_CLEAN_SQL = rf"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY loaded_at DESC) AS rn FROM retail_txns
+), cur AS (
+  SELECT txn_id,
+         upper(nullif(regexp_replace(product, '^{_WS}+|{_WS}+$', '', 'g'), '')) AS product,
+         upper(nullif(regexp_replace(branch, '^{_WS}+|{_WS}+$', '', 'g'), '')) AS branch,
+         quantity, coalesce(unit_price, 0.0) AS unit_price, sold_at, customer_id, loaded_at
+  FROM ranked WHERE rn = 1
+)
+SELECT txn_id, product, branch, quantity, unit_price, round(unit_price * quantity, 2) AS line_total, sold_at,
+       CAST(sold_at AS DATE) AS sale_date, customer_id, loaded_at,
+       coalesce(product IS NOT NULL AND branch IS NOT NULL AND quantity >= 1 AND unit_price > 0
+                AND sold_at IS NOT NULL AND sold_at <= loaded_at, false) AS is_valid
+FROM cur
+"""
+
+_VALID = f"WITH rc AS ({RETAIL_CLEAN_SQL}), v AS (SELECT * FROM rc WHERE is_valid)"
+
+CUSTOMER_RFM_SQL = _VALID + """
+, a AS (SELECT customer_id, count(*) AS purchases, round(sum(line_total), 2) AS total, min(sale_date) AS first_date,
+               max(sale_date) AS last_date FROM v WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT customer_id, purchases, total, round_even(total / purchases, 2) AS mean_ticket, first_date, last_date,
+       CAST(DATE '2026-09-29' - last_date AS INT) AS recency_days,
+       CASE WHEN total > 0 AND total <= 100 THEN 'Bronze' WHEN total > 100 AND total <= 1000 THEN 'Silver'
+            WHEN total > 1000 THEN 'Gold' END AS segment
+FROM a
+"""
+
+SEGMENT_SUMMARY_SQL = _VALID + """
+, a AS (SELECT customer_id, count(*) AS purchases, sum(line_total) AS raw_total FROM v WHERE customer_id IS NOT NULL GROUP BY 1),
+s AS (SELECT *, round(raw_total, 2) AS total,
+             CASE WHEN round(raw_total, 2) > 0 AND round(raw_total, 2) <= 100 THEN 'Bronze'
+                  WHEN round(raw_total, 2) > 100 AND round(raw_total, 2) <= 1000 THEN 'Silver'
+                  WHEN round(raw_total, 2) > 1000 THEN 'Gold' END AS segment FROM a)
+SELECT segment, count(*) AS n_customers, sum(purchases) AS purchases, sum(total) AS revenue,
+       avg(raw_total / purchases) AS mean_ticket
+FROM s WHERE segment IS NOT NULL GROUP BY 1
+"""
+
+CUSTOMER_FEATURES_SQL = _VALID + """
+, c AS (SELECT * FROM v WHERE customer_id IS NOT NULL),
+fp AS (SELECT customer_id, product, row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, product) AS r
+       FROM c GROUP BY 1, 2),
+fb AS (SELECT customer_id, branch, row_number() OVER (PARTITION BY customer_id ORDER BY count(*) DESC, branch) AS r
+       FROM c GROUP BY 1, 2),
+a AS (SELECT customer_id, count(*) AS n_txns, sum(line_total) AS lifetime_value, avg(line_total) AS ticket_mean,
+             min(line_total) AS ticket_min, max(line_total) AS ticket_max, sum(quantity) AS items_total,
+             avg(quantity) AS items_mean, min(sale_date) AS first_date, max(sale_date) AS last_date,
+             count(DISTINCT product) AS n_products, count(DISTINCT branch) AS n_branches FROM c GROUP BY 1)
+SELECT a.customer_id, n_txns, lifetime_value, ticket_mean, ticket_min, ticket_max, items_total, items_mean, first_date,
+       last_date, CAST(last_date - first_date AS INT) AS tenure_days, CAST(DATE '2026-09-29' - last_date AS INT) AS recency_days,
+       n_products, fp.product AS favourite_product, n_branches, fb.branch AS favourite_branch,
+       (DATE '2026-09-29' - last_date) <= 60 AS is_active,
+       lifetime_value > avg(lifetime_value) OVER () AS is_high_value
+FROM a LEFT JOIN fp ON fp.customer_id = a.customer_id AND fp.r = 1
+       LEFT JOIN fb ON fb.customer_id = a.customer_id AND fb.r = 1
+"""
+
+CHURN_ABT_SQL = _VALID + """
+, b AS (SELECT DISTINCT customer_id FROM buyers WHERE customer_id IS NOT NULL),
+s AS (SELECT customer_id, count(*) AS purchases, sum(line_total) AS total, max(sale_date) AS last_date,
+             count(*) FILTER (WHERE DATE '2026-09-29' - sale_date BETWEEN 1 AND 30) AS p30,
+             count(*) FILTER (WHERE DATE '2026-09-29' - sale_date BETWEEN 1 AND 60) AS p60,
+             count(*) FILTER (WHERE DATE '2026-09-29' - sale_date BETWEEN 1 AND 90) AS p90
+      FROM v WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT b.customer_id, coalesce(purchases, 0) AS purchases, coalesce(total, 0.0) AS total,
+       CAST(coalesce(DATE '2026-09-29' - last_date, 999) AS INT) AS recency_days,
+       coalesce(p30, 0) AS purchases_30d, coalesce(p60, 0) AS purchases_60d, coalesce(p90, 0) AS purchases_90d,
+       coalesce(purchases, 0) = 0 OR coalesce(DATE '2026-09-29' - last_date, 999) > 60 AS churned
+FROM b LEFT JOIN s USING (customer_id)
+"""
+
+SALES_MONTHLY_REVENUE_SQL = _VALID + """
+SELECT branch, strftime(sale_date, '%Y-%m') AS month, round(sum(line_total), 2) AS revenue, count(*) AS n_txns,
+       count(DISTINCT customer_id) AS n_customers
+FROM v GROUP BY 1, 2
+"""
+
+SALES_TOP_PRODUCTS_SQL = _VALID + """
+, p AS (SELECT product, sum(line_total) AS revenue, sum(quantity) AS units FROM v GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, product) AS INT) AS rank, product, revenue, units
+FROM p ORDER BY revenue DESC, product LIMIT 10
+"""
+
+TOP_PRODUCTS_PER_BRANCH_SQL = _VALID + """
+, p AS (SELECT branch, product, sum(line_total) AS revenue, sum(quantity) AS units FROM v GROUP BY 1, 2),
+r AS (SELECT *, CAST(rank() OVER (PARTITION BY branch ORDER BY revenue DESC) AS INT) AS rank FROM p)
+SELECT branch, product, rank, revenue, units FROM r WHERE rank <= 3
+"""
+
+BIG_SPENDERS_SQL = _VALID + """
+SELECT customer_id, count(*) AS purchases, sum(line_total) AS total FROM v WHERE customer_id IS NOT NULL
+GROUP BY 1 HAVING count(*) >= 5 AND sum(line_total) > 1000
+"""
+
+BRANCH_WEEKDAY_PIVOT_SQL = _VALID + """
+SELECT branch,
+  round(coalesce(sum(line_total) FILTER (WHERE isodow(sale_date) = 1), 0), 2) AS mon,
+  round(coalesce(sum(line_total) FILTER (WHERE isodow(sale_date) = 2), 0), 2) AS tue,
+  round(coalesce(sum(line_total) FILTER (WHERE isodow(sale_date) = 3), 0), 2) AS wed,
+  round(coalesce(sum(line_total) FILTER (WHERE isodow(sale_date) = 4), 0), 2) AS thu,
+  round(coalesce(sum(line_total) FILTER (WHERE isodow(sale_date) = 5), 0), 2) AS fri,
+  round(coalesce(sum(line_total) FILTER (WHERE isodow(sale_date) = 6), 0), 2) AS sat,
+  round(coalesce(sum(line_total) FILTER (WHERE isodow(sale_date) = 7), 0), 2) AS sun,
+  round(sum(line_total), 2) AS total
+FROM v GROUP BY 1
+"""
+
+DAILY_MEAN_DRIFT_SQL = _VALID + """
+, d AS (SELECT sale_date, count(*) AS n_sales, avg(line_total) AS mean_amount FROM v GROUP BY 1),
+l AS (SELECT *, lag(mean_amount) OVER (ORDER BY sale_date) AS prev_mean FROM d)
+SELECT sale_date, n_sales, mean_amount, prev_mean,
+       CASE WHEN prev_mean <> 0 THEN (mean_amount - prev_mean) / prev_mean * 100 END AS change_pct,
+       coalesce(abs(CASE WHEN prev_mean <> 0 THEN (mean_amount - prev_mean) / prev_mean * 100 END) > 20, false) AS drift
+FROM l
+"""
+
+SALES_ORPHAN_CHECK_SQL = _VALID + """
+, k AS (SELECT DISTINCT customer_id FROM buyers WHERE customer_id IS NOT NULL)
+SELECT count(*) AS n_rows,
+       count(*) FILTER (WHERE k.customer_id IS NULL) AS orphan_rows,
+       count(*) FILTER (WHERE v.customer_id IS NULL) AS null_key_rows,
+       count(DISTINCT v.customer_id) FILTER (WHERE k.customer_id IS NULL) AS orphan_keys
+FROM v LEFT JOIN k ON v.customer_id = k.customer_id
+"""
+
+SALES_PRODUCT_DIM_SQL = _VALID + """
+SELECT row_number() OVER (ORDER BY product) AS product_key, product, count(*) AS n_lines FROM v
+WHERE product IS NOT NULL GROUP BY product
+"""
+
+SALES_DATE_DIM_SQL = _VALID + """
+SELECT DISTINCT CAST(strftime(sale_date, '%Y%m%d') AS INT) AS date_key, sale_date AS date, year(sale_date) AS year,
+       quarter(sale_date) AS quarter, month(sale_date) AS month, day(sale_date) AS day,
+       strftime(sale_date, '%B') AS month_name, strftime(sale_date, '%A') AS day_name,
+       CAST(isodow(sale_date) AS INT) AS iso_weekday, isodow(sale_date) >= 6 AS is_weekend
+FROM v
+"""
+
+SALES_FACT_SQL = _VALID + """
+, p AS (SELECT product, row_number() OVER (ORDER BY product) AS product_key FROM (SELECT DISTINCT product FROM v)),
+b AS (SELECT branch, row_number() OVER (ORDER BY branch) AS branch_key FROM (SELECT DISTINCT branch FROM v))
+SELECT txn_id, product_key, branch_key, CAST(strftime(sale_date, '%Y%m%d') AS INT) AS date_key, customer_id, quantity,
+       unit_price, line_total AS amount
+FROM v JOIN p USING (product) JOIN b USING (branch)
+"""
