@@ -364,3 +364,177 @@ def market_lag_panel(spark: SparkSession, root: str) -> DataFrame:
         F.col("market_cap_rank").alias("mcap_rank"),
         F.when(nxt.isNull(), F.lit(None).cast("int")).when(nxt > p, 1).otherwise(0).cast("int").alias("target_next"),
     )
+
+
+# Reference SQL (DuckDB) for the market jobs, used by the tests to cross-check them.
+_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+_DOUBLES = ["current_price", "market_cap", "fully_diluted_valuation", "total_volume", "high_24h", "low_24h",
+            "price_change_24h", "price_change_percentage_24h", "market_cap_change_24h", "market_cap_change_percentage_24h",
+            "circulating_supply", "total_supply", "max_supply", "ath", "ath_change_percentage", "atl",
+            "atl_change_percentage"]
+
+
+def _iso_sql(c: str) -> str:
+    return (rf"CASE WHEN regexp_matches({c}, '^\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d+)?Z?$') "
+            rf"THEN CAST(try_strptime(regexp_replace({c}, 'Z$', ''), ['%Y-%m-%dT%H:%M:%S.%f', '%Y-%m-%dT%H:%M:%S']) AS TIMESTAMP) END")
+
+
+MARKET_BRONZE_SQL = ("SELECT id, symbol, name, "
+                     + ", ".join(f"CASE WHEN isnan({c}) OR isinf({c}) THEN NULL ELSE {c} END AS {c}" for c in _DOUBLES)
+                     + ", market_cap_rank, " + ", ".join(f"{_iso_sql(c)} AS {c}" for c in TIME_TEXT)
+                     + ", ingested_at, snapshot_ts, CAST(snapshot_ts AS DATE) AS ds FROM market_snapshots")
+
+MARKET_BRONZE_LOAD_SQL = f"SELECT {', '.join(BRONZE_COLUMNS)} FROM ({MARKET_BRONZE_SQL})"
+
+_TITLE = (r"CASE WHEN name IS NULL THEN NULL ELSE array_to_string(list_transform(range(1, length(name) + 1), "
+          r"lambda i: CASE WHEN i = 1 OR NOT regexp_matches(substring(name, i - 1, 1), '^[\p{L}\p{N}]$') "
+          r"THEN upper(substring(name, i, 1)) ELSE lower(substring(name, i, 1)) END), '') END")
+
+MARKET_SILVER_SQL = f"""
+WITH b AS ({MARKET_BRONZE_SQL}),
+l AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY id, snapshot_ts ORDER BY ingested_at DESC) = 1),
+nm AS (SELECT l.* REPLACE (
+        upper(nullif(regexp_replace(symbol, '^{_WS}+|{_WS}+$', '', 'g'), '')) AS symbol,
+        nullif(regexp_replace(name, '^{_WS}+|{_WS}+$', '', 'g'), '') AS name) FROM l),
+t AS (SELECT nm.* REPLACE ({_TITLE} AS name) FROM nm),
+v AS (SELECT *, list_sort(list_filter([
+        CASE WHEN id IS NULL THEN 'id_required' END, CASE WHEN symbol IS NULL THEN 'symbol_required' END,
+        CASE WHEN name IS NULL THEN 'name_required' END, CASE WHEN current_price IS NULL THEN 'current_price_required' END,
+        CASE WHEN last_updated IS NULL THEN 'last_updated_required' END,
+        CASE WHEN current_price <= 0 THEN 'current_price_positive' END], lambda x: x IS NOT NULL)) AS violations FROM t)
+SELECT *, len(violations) = 0 AS is_valid FROM v
+"""
+
+MARKET_SILVER_DAILY_SQL = f"SELECT {', '.join(SILVER_COLUMNS)} FROM ({MARKET_SILVER_SQL})"
+
+_FACT_SQL = f"""
+SELECT id, snapshot_ts, ingested_at, CAST(strftime(snapshot_ts, '%Y%m%d') AS INT) AS date_key, current_price, market_cap,
+       total_volume, market_cap_rank, price_change_percentage_24h, high_24h - low_24h AS spread_24h,
+       CASE WHEN current_price <> 0 THEN (high_24h - low_24h) / current_price * 100 END AS spread_pct,
+       CASE WHEN total_supply <> 0 THEN circulating_supply / total_supply END AS supply_ratio,
+       CASE WHEN fully_diluted_valuation <> 0 THEN market_cap / fully_diluted_valuation END AS fdv_ratio,
+       ath_change_percentage AS ath_distance_pct, atl_change_percentage AS atl_distance_pct
+FROM ({MARKET_SILVER_SQL}) WHERE is_valid
+"""
+
+MARKET_FACT_SQL = f"SELECT {', '.join(FACT_COLUMNS)} FROM ({_FACT_SQL})"
+
+ASSET_DIM_SQL = f"""
+SELECT id, arg_max(symbol, (snapshot_ts, ingested_at)) AS symbol, arg_max(name, (snapshot_ts, ingested_at)) AS name,
+       min(snapshot_ts) AS first_seen, max(snapshot_ts) AS last_seen, count(*) AS n_snapshots
+FROM ({MARKET_SILVER_SQL}) WHERE is_valid GROUP BY id
+"""
+
+_GLOBAL_SQL = """
+SELECT payload_id, ingested_at, snapshot_ts,
+       CAST(json_extract(j, '$.data.total_market_cap.usd') AS DOUBLE) AS total_market_cap_usd,
+       CAST(json_extract(j, '$.data.total_volume.usd') AS DOUBLE) AS total_volume_usd,
+       CAST(json_extract(j, '$.data.market_cap_percentage.kov') AS DOUBLE) AS lead_dominance,
+       CAST(json_extract(j, '$.data.market_cap_percentage.lum') AS DOUBLE) AS second_dominance,
+       CAST(json_extract(j, '$.data.market_cap_change_percentage_24h_usd') AS DOUBLE) AS market_cap_change_pct_24h,
+       CAST(json_extract(j, '$.data.active_cryptocurrencies') AS BIGINT) AS active_cryptocurrencies,
+       CAST(json_extract(j, '$.data.markets') AS BIGINT) AS markets
+FROM (SELECT *, try_cast(payload AS JSON) AS j FROM global_payloads)
+WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.data') = 'OBJECT'
+"""
+
+GLOBAL_MARKET_FACT_SQL = f"""
+SELECT CAST(strftime(snapshot_ts, '%Y%m%d') AS INT) AS date_key, snapshot_ts, total_market_cap_usd, total_volume_usd,
+       lead_dominance, second_dominance, market_cap_change_pct_24h, active_cryptocurrencies, markets
+FROM ({_GLOBAL_SQL})
+QUALIFY row_number() OVER (PARTITION BY CAST(snapshot_ts AS DATE) ORDER BY ingested_at DESC, payload_id DESC) = 1
+"""
+
+MARKET_ABT_SQL = f"""
+WITH f AS ({_FACT_SQL}),
+g AS (SELECT total_market_cap_usd FROM ({_GLOBAL_SQL}) ORDER BY snapshot_ts DESC, ingested_at DESC LIMIT 1),
+s AS (SELECT id, avg(current_price) AS avg_price, coalesce(stddev_samp(current_price), 0) AS price_std,
+             avg(spread_pct) AS avg_spread_pct, count(*) AS n_snapshots FROM f GROUP BY id),
+l AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_ts DESC, ingested_at DESC) = 1),
+j AS (SELECT l.*, avg_price, price_std, avg_spread_pct, n_snapshots, sum(market_cap) OVER () AS cap_total
+      FROM l JOIN s USING (id))
+SELECT id, current_price, market_cap, total_volume, price_change_percentage_24h, market_cap_rank, spread_pct, supply_ratio,
+       ath_distance_pct, avg_price, price_std, avg_spread_pct, n_snapshots,
+       CASE WHEN total_volume <> 0 THEN current_price / total_volume END AS price_to_volume_ratio,
+       CASE WHEN cap_total <> 0 THEN round(market_cap / cap_total * 100, 4) END AS market_dominance,
+       CASE WHEN (SELECT total_market_cap_usd FROM g) <> 0
+            THEN round(market_cap / (SELECT total_market_cap_usd FROM g) * 100, 6) END AS real_market_share,
+       CASE WHEN abs(price_change_percentage_24h) < 2 THEN 'baja' WHEN abs(price_change_percentage_24h) < 5 THEN 'media'
+            ELSE 'alta' END AS volatility_category,
+       CASE WHEN market_cap_rank <= 10 THEN 'top_10' WHEN market_cap_rank <= 25 THEN 'top_25' ELSE 'rest' END AS market_cap_tier,
+       CASE WHEN current_price < 1 THEN 'micro' WHEN current_price < 100 THEN 'small' WHEN current_price < 10000 THEN 'medium'
+            ELSE 'large' END AS price_tier
+FROM j
+"""
+
+MARKET_OVERVIEW_SQL = f"""
+SELECT count(*) AS n_assets, sum(market_cap) AS total_market_cap, sum(total_volume) AS total_volume,
+       avg(price_change_percentage_24h) AS mean_change_24h, count(*) FILTER (WHERE price_change_percentage_24h > 0) AS n_up,
+       count(*) FILTER (WHERE price_change_percentage_24h < 0) AS n_down
+FROM ({MARKET_ABT_SQL})
+"""
+
+
+def _list_sql(name: str, measure: str, k: int, desc: bool) -> str:
+    d = "DESC" if desc else "ASC"
+    return (f"SELECT * FROM (SELECT '{name}' AS list, CAST(row_number() OVER (ORDER BY {measure} {d}, id) AS INT) AS position, "
+            f"id, {measure} AS value FROM abt WHERE {measure} IS NOT NULL) WHERE position <= {k}")
+
+
+MARKET_TOP_MOVERS_SQL = (f"WITH abt AS ({MARKET_ABT_SQL}) " + " UNION ALL ".join([
+    _list_sql("winners", "price_change_percentage_24h", 5, True), _list_sql("losers", "price_change_percentage_24h", 5, False),
+    _list_sql("top_cap", "market_cap", 10, True)]))
+
+MARKET_RISK_LISTS_SQL = (f"WITH abt AS ({MARKET_ABT_SQL}) " + " UNION ALL ".join([
+    _list_sql("widest_spread", "spread_pct", 15, True), _list_sql("below_ath", "ath_distance_pct", 20, False)]))
+
+MARKET_RISK_COUNTS_SQL = f"""
+WITH abt AS ({MARKET_ABT_SQL}),
+lv AS (SELECT * FROM (VALUES ('baja'), ('media'), ('alta')) v(volatility_category),
+                     (VALUES ('top_10'), ('top_25'), ('rest')) t(market_cap_tier))
+SELECT lv.volatility_category, lv.market_cap_tier, count(abt.id) AS n_assets
+FROM lv LEFT JOIN abt USING (volatility_category, market_cap_tier) GROUP BY 1, 2
+"""
+
+MARKET_DOMINANCE_SPLIT_SQL = f"""
+WITH abt AS (SELECT a.*, d.symbol FROM ({MARKET_ABT_SQL}) a LEFT JOIN ({ASSET_DIM_SQL}) d USING (id)),
+tot AS (SELECT sum(market_cap) AS t FROM abt),
+g AS (SELECT CASE WHEN symbol = 'KOV' THEN 'lead' WHEN symbol = 'LUM' THEN 'second' ELSE 'rest' END AS label,
+             count(*) AS n, sum(market_cap) AS cap FROM abt GROUP BY 1),
+lv AS (SELECT * FROM (VALUES ('lead'), ('second'), ('rest')) v(label)),
+rows AS (SELECT 'group' AS "group", lv.label, coalesce(n, 0) AS n_assets, coalesce(cap, 0.0) AS market_cap
+         FROM lv LEFT JOIN g USING (label)
+         UNION ALL
+         SELECT 'price_tier', price_tier, count(*), coalesce(sum(market_cap), 0.0) FROM abt GROUP BY price_tier)
+SELECT "group", label, n_assets, market_cap, market_cap / (SELECT t FROM tot) * 100 AS share_pct FROM rows
+"""
+
+MARKET_TOP10_WITH_REST_SQL = f"""
+WITH abt AS (SELECT * FROM ({MARKET_ABT_SQL}) WHERE market_cap IS NOT NULL),
+r AS (SELECT id, market_cap, row_number() OVER (ORDER BY market_cap DESC, id) AS position FROM abt),
+rows AS (SELECT CAST(position AS INT) AS position, id AS label, market_cap FROM r WHERE position <= 10
+         UNION ALL
+         SELECT 11, 'Otros (' || count(*) || ')', sum(market_cap) FROM r WHERE position > 10 HAVING count(*) > 0)
+SELECT position, label, market_cap, market_cap / (SELECT sum(market_cap) FROM abt) * 100 AS share_pct FROM rows
+"""
+
+MARKET_AS_OF_SQL = f"""
+WITH v AS (SELECT * FROM ({MARKET_SILVER_SQL}) WHERE is_valid),
+s AS (SELECT coalesce((SELECT max(snapshot_ts) FROM v WHERE snapshot_ts <= TIMESTAMP '2026-09-15 12:00:00'),
+                      (SELECT max(snapshot_ts) FROM v)) AS s)
+SELECT id, snapshot_ts, symbol, current_price, market_cap, market_cap_rank FROM v WHERE snapshot_ts = (SELECT s FROM s)
+"""
+
+MARKET_LAG_PANEL_SQL = f"""
+WITH v AS (SELECT *, CAST(snapshot_ts AS DATE) AS date FROM ({MARKET_SILVER_SQL}) WHERE is_valid),
+d AS (SELECT * FROM v QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY snapshot_ts DESC, ingested_at DESC) = 1),
+w AS (SELECT id, date, current_price, total_volume, market_cap_rank,
+             lag(current_price) OVER (PARTITION BY id ORDER BY date) AS p1,
+             lag(current_price, 3) OVER (PARTITION BY id ORDER BY date) AS p3,
+             lag(total_volume) OVER (PARTITION BY id ORDER BY date) AS v1,
+             lead(current_price) OVER (PARTITION BY id ORDER BY date) AS nx FROM d)
+SELECT id, date, current_price, CASE WHEN p1 <> 0 THEN current_price / p1 - 1 END AS ret_1d,
+       CASE WHEN p3 <> 0 THEN current_price / p3 - 1 END AS ret_3d, CASE WHEN v1 <> 0 THEN total_volume / v1 - 1 END AS vol_chg,
+       market_cap_rank AS mcap_rank, CAST(CASE WHEN nx IS NULL THEN NULL WHEN nx > current_price THEN 1 ELSE 0 END AS INT) AS target_next
+FROM w
+"""
