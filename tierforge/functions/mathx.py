@@ -35,3 +35,10 @@ def integer_text(c) -> Column:
     """Text that reads as an integer (optionally with a zero fraction) → bigint."""
     s = F.trim(_col(c))
     return F.when(s.rlike(r"^[+-]?\d+(\.0*)?$"), F.regexp_replace(s, r"\.0*$", "").try_cast("bigint"))
+
+
+def mean_rounded(c, digits: int, in_scale: int = 6) -> Column:
+    """Mean rounded half away from zero, computed in decimal so exact ties round as written
+    (a double mean of 0.8611 and 0.9444 lands just below 0.90275 and would round down)."""
+    x = _col(c).cast(f"decimal(28,{in_scale})")
+    return F.round(F.avg(x), digits).cast("double")

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierforge.functions.dates import hour_key, iso_weekday, is_weekend
+from tierforge.functions.mathx import mean_rounded
 from tierforge.functions.text import snake_label
 from tierforge.operators.contracts import Rule, TableContract, quarantine_by_rules
 from tierforge.operators.relational import earliest_per_key, latest_per_key, ranked_list
 from tierforge.operators.spatial import spatial_join
+from tierforge.plans.reference_sql import exact_mean
 from tierforge.sources.tables import read_table
 
 
@@ -161,13 +163,13 @@ def hourly_frame(status: DataFrame) -> DataFrame:
     return s.groupBy("station_id", "hour_bucket").agg(
         F.max("network_id").alias("network_id"),
         F.count(F.lit(1)).alias("snapshots"),
-        F.round(F.avg("free_bikes"), 2).alias("avg_free_bikes"),
+        mean_rounded("free_bikes", 2, 0).alias("avg_free_bikes"),
         F.min("free_bikes").alias("min_free_bikes"),
         F.max("free_bikes").alias("max_free_bikes"),
-        F.round(F.avg("empty_slots"), 2).alias("avg_empty_slots"),
-        F.round(F.avg("occupancy_rate"), 4).alias("avg_occupancy"),
-        F.round(F.avg(F.col("is_empty").cast("int")), 4).alias("pct_time_empty"),
-        F.round(F.avg(F.col("is_full").cast("int")), 4).alias("pct_time_full"),
+        mean_rounded("empty_slots", 2, 0).alias("avg_empty_slots"),
+        mean_rounded("occupancy_rate", 4, 4).alias("avg_occupancy"),
+        mean_rounded(F.col("is_empty").cast("int"), 4, 0).alias("pct_time_empty"),
+        mean_rounded(F.col("is_full").cast("int"), 4, 0).alias("pct_time_full"),
     ).select(*HOURLY_COLUMNS)
 
 
@@ -249,13 +251,13 @@ def station_bands_hourly(spark: SparkSession, root: str) -> DataFrame:
     g = c.join(zones, "station_id", "left").groupBy(hour_key("ts").alias("time_id"), "station_id").agg(
         F.max("network_id").alias("network_id"),
         F.coalesce(F.max("_zone"), F.lit("sin_comuna_sin_barrio")).alias("zone_id"),
-        F.round(F.avg("free_bikes"), 2).alias("avg_free_bikes"),
-        F.round(F.avg("empty_slots"), 2).alias("avg_empty_slots"),
+        mean_rounded("free_bikes", 2, 0).alias("avg_free_bikes"),
+        mean_rounded("empty_slots", 2, 0).alias("avg_empty_slots"),
         F.round(F.avg(pct), 2).alias("avg_pct"), F.round(F.max(pct), 2).alias("max_pct"), F.round(F.min(pct), 2).alias("min_pct"),
         F.count(F.lit(1)).cast("int").alias("n_obs"),
-        F.round(F.avg((pct < 40).cast("int")), 4).alias("share_return"),
-        F.round(F.avg(((pct >= 40) & (pct <= 60)).cast("int")), 4).alias("share_balanced"),
-        F.round(F.avg((pct > 60).cast("int")), 4).alias("share_rental"),
+        mean_rounded((pct < 40).cast("int"), 4, 0).alias("share_return"),
+        mean_rounded(((pct >= 40) & (pct <= 60)).cast("int"), 4, 0).alias("share_balanced"),
+        mean_rounded((pct > 60).cast("int"), 4, 0).alias("share_rental"),
     )
     return g
 
@@ -358,3 +360,140 @@ def network_documents(current: DataFrame) -> DataFrame:
 
 def network_json_export(spark: SparkSession, root: str) -> DataFrame:
     return network_documents(latest_status(spark, root))
+
+
+# Reference SQL (DuckDB) for the bike-share jobs, used by the tests to cross-check them.
+_PARSED_SQL = """
+SELECT raw_id, station_id, network_id, network_name, city, country, ingested_at,
+       json_extract_string(j, '$.name') AS station_name, json_extract_string(j, '$.timestamp') AS timestamp_api,
+       try_cast(json_extract(j, '$.latitude') AS DOUBLE) AS latitude,
+       try_cast(json_extract(j, '$.longitude') AS DOUBLE) AS longitude,
+       try_cast(json_extract(j, '$.free_bikes') AS INTEGER) AS free_bikes,
+       try_cast(json_extract(j, '$.empty_slots') AS INTEGER) AS empty_slots,
+       try_cast(json_extract(j, '$.extra.ebikes') AS INTEGER) AS ebikes,
+       try_cast(json_extract(j, '$.extra.has_ebikes') AS BOOLEAN) AS has_ebikes,
+       lower(trim(json_extract_string(j, '$.extra.renting'))) AS renting,
+       lower(trim(json_extract_string(j, '$.extra.online'))) AS online
+FROM (SELECT *, try_cast(station_payload AS JSON) AS j FROM station_readings)
+"""
+
+STATUS_SQL = f"""
+WITH p AS ({_PARSED_SQL}),
+o AS (SELECT * FROM p WHERE free_bikes >= 0 AND (empty_slots IS NULL OR empty_slots >= 0)
+        AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180
+        AND coalesce(renting NOT IN ('0', 'false'), true) AND coalesce(online <> 'false', true)),
+d AS (SELECT *, CAST(coalesce(free_bikes, 0) + coalesce(empty_slots, 0) AS INTEGER) AS total_slots FROM o)
+SELECT station_id, ingested_at AS snapshot_at, network_id, network_name, city, country, station_name, latitude, longitude,
+       free_bikes, empty_slots, total_slots, ebikes, has_ebikes,
+       CASE WHEN total_slots <> 0 THEN round(free_bikes / total_slots, 4) END AS occupancy_rate,
+       free_bikes = 0 AS is_empty, coalesce(empty_slots, 0) = 0 AS is_full, raw_id
+FROM d QUALIFY row_number() OVER (PARTITION BY station_id, ingested_at ORDER BY raw_id) = 1
+"""
+
+STATION_STATUS_SILVER_SQL = f"SELECT * EXCLUDE (raw_id) FROM ({STATUS_SQL})"
+
+CONTRACT_SQL = f"""
+SELECT raw_id, station_id, ingested_at AS ts, network_id, free_bikes, empty_slots,
+       CASE WHEN free_bikes + empty_slots > 0 THEN free_bikes / (free_bikes + empty_slots) * 100 END AS free_bikes_pct,
+       latitude, longitude, timestamp_api
+FROM ({_PARSED_SQL})
+WHERE NOT coalesce(free_bikes < 0, false) AND NOT coalesce(empty_slots < 0, false)
+QUALIFY row_number() OVER (PARTITION BY station_id, ingested_at ORDER BY raw_id) = 1
+"""
+
+STATION_CONTRACT_SILVER_SQL = f"SELECT * EXCLUDE (raw_id) FROM ({CONTRACT_SQL})"
+
+STATION_QUARANTINE_RULES_SQL = f"""
+SELECT raw_id, 'free_bikes_non_negative' AS rule, station_id, ingested_at AS ts, 'free_bikes no puede ser negativo' AS description
+FROM ({_PARSED_SQL}) WHERE free_bikes < 0
+UNION ALL
+SELECT raw_id, 'empty_slots_non_negative', station_id, ingested_at, 'empty_slots no puede ser negativo'
+FROM ({_PARSED_SQL}) WHERE empty_slots < 0
+"""
+
+STATION_CONSTRAINT_CHECK_SQL = f"""
+WITH p AS ({_PARSED_SQL}),
+c AS (SELECT count(*) - count(DISTINCT (station_id, ingested_at)) AS pk_station_ts,
+             count(*) FILTER (WHERE free_bikes IS NULL) AS not_null_free_bikes,
+             count(*) FILTER (WHERE latitude IS NULL) AS not_null_latitude,
+             count(*) FILTER (WHERE longitude IS NULL) AS not_null_longitude,
+             count(*) FILTER (WHERE free_bikes < 0) AS check_free_bikes_ge_0,
+             count(*) FILTER (WHERE empty_slots < 0) AS check_empty_slots_ge_0,
+             count(*) FILTER (WHERE NOT latitude BETWEEN -90 AND 90) AS check_latitude_range,
+             count(*) FILTER (WHERE NOT longitude BETWEEN -180 AND 180) AS check_longitude_range FROM p)
+SELECT "constraint", violations, violations = 0 AS passed FROM (UNPIVOT c ON COLUMNS(*) INTO NAME "constraint" VALUE violations)
+"""
+
+STATION_HOURLY_SQL = f"""
+SELECT station_id, date_trunc('hour', snapshot_at) AS hour_bucket, max(network_id) AS network_id, count(*) AS snapshots,
+       {exact_mean("free_bikes", 2)} AS avg_free_bikes, min(free_bikes) AS min_free_bikes, max(free_bikes) AS max_free_bikes,
+       {exact_mean("empty_slots", 2)} AS avg_empty_slots, {exact_mean("occupancy_rate", 4)} AS avg_occupancy,
+       {exact_mean("CAST(is_empty AS INT)", 4)} AS pct_time_empty, {exact_mean("CAST(is_full AS INT)", 4)} AS pct_time_full
+FROM ({STATUS_SQL}) GROUP BY 1, 2
+"""
+
+STATION_DIM_SQL = f"""
+SELECT station_id, arg_max(station_name, snapshot_at) AS station_name, arg_max(network_id, snapshot_at) AS network_id,
+       arg_max(latitude, snapshot_at) AS latitude, arg_max(longitude, snapshot_at) AS longitude,
+       min(snapshot_at) AS first_seen, max(snapshot_at) AS last_seen
+FROM ({STATUS_SQL}) GROUP BY 1
+"""
+
+STATION_TIME_DIM_SQL = f"""
+SELECT DISTINCT CAST(strftime(h, '%Y%m%d%H') AS BIGINT) AS time_id, h AS hour_start, CAST(h AS DATE) AS date, year(h) AS year,
+       month(h) AS month, day(h) AS day, hour(h) AS hour, CAST(isodow(h) AS INT) AS iso_weekday, isodow(h) >= 6 AS is_weekend
+FROM (SELECT date_trunc('hour', snapshot_at) AS h FROM ({STATUS_SQL}))
+"""
+
+STATION_CURRENT_SQL = f"""
+SELECT station_id, network_id, CAST(strftime(ts, '%Y%m%d%H') AS BIGINT) AS time_id, ts, timestamp_api, free_bikes, empty_slots,
+       free_bikes_pct,
+       CASE WHEN free_bikes_pct < 40 THEN 'Estación de devolución' WHEN free_bikes_pct <= 60 THEN 'Estación equilibrada'
+            ELSE 'Estación de alquiler' END AS station_type,
+       coalesce(free_bikes_pct < 40 OR free_bikes_pct > 60, false) AS is_critical
+FROM ({CONTRACT_SQL}) QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY ts DESC, raw_id) = 1
+"""
+
+NETWORK_KPIS_SQL = f"""
+WITH cur AS (SELECT * FROM ({STATUS_SQL}) QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY snapshot_at DESC) = 1),
+per AS (SELECT network_id, count(*) AS n_stations, sum(free_bikes) AS bikes, sum(total_slots) AS slots,
+               avg(CAST(is_empty AS INT)) * 100 AS pct_empty, avg(CAST(is_full AS INT)) * 100 AS pct_full,
+               avg(occupancy_rate) AS mean_occupancy FROM cur GROUP BY 1),
+crit AS (SELECT network_id, count(*) FILTER (WHERE is_critical) AS n_unbalanced FROM ({STATION_CURRENT_SQL}) GROUP BY 1)
+SELECT network_id, n_stations, bikes, slots, pct_empty, pct_full,
+       CASE WHEN pct_empty > pct_full THEN 'empty' WHEN pct_empty < pct_full THEN 'full' ELSE 'none' END AS dominant_problem,
+       coalesce(n_unbalanced, 0) AS n_unbalanced, mean_occupancy,
+       CASE WHEN mean_occupancy < 0.34 THEN 'low' WHEN mean_occupancy < 0.67 THEN 'medium' ELSE 'high' END AS occupancy_level
+FROM per LEFT JOIN crit USING (network_id)
+"""
+
+HOURLY_PATTERN_SQL = f"""
+WITH h AS (SELECT *, hour_bucket - INTERVAL 3 HOUR AS lt FROM ({STATION_HOURLY_SQL})),
+g AS (SELECT network_id, CASE WHEN isodow(lt) >= 6 THEN 'weekend' ELSE 'weekday' END AS day_type,
+             CAST(hour(lt) AS INT) AS local_hour, avg(avg_occupancy) AS avg_occupancy, avg(pct_time_empty) AS avg_pct_empty
+      FROM h GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY network_id, day_type ORDER BY avg_pct_empty DESC NULLS LAST, local_hour) AS rn FROM g)
+SELECT network_id, day_type, local_hour,
+       CASE WHEN local_hour BETWEEN 6 AND 11 THEN 'morning' WHEN local_hour BETWEEN 12 AND 17 THEN 'afternoon' ELSE 'night' END AS day_part,
+       avg_occupancy, avg_pct_empty, rn = 1 AS is_worst, CAST(CASE WHEN rn <= 3 THEN rn END AS INT) AS worst_rank
+FROM r
+"""
+
+STATION_RANKING_SQL = f"""
+WITH h AS ({STATION_HOURLY_SQL}),
+names AS (SELECT station_id, arg_max(station_name, snapshot_at) AS station_name FROM ({STATUS_SQL}) GROUP BY 1),
+per AS (SELECT station_id, max(network_id) AS network_id, count(*) AS n_hours, avg(pct_time_empty) AS e, avg(pct_time_full) AS f
+        FROM h GROUP BY 1 HAVING count(*) >= 3),
+j AS (SELECT per.*, names.station_name FROM per LEFT JOIN names USING (station_id))
+SELECT * FROM (SELECT 'empty' AS list, CAST(row_number() OVER (ORDER BY e DESC, station_id) AS INT) AS position, station_id,
+                      station_name, network_id, n_hours, e AS value FROM j) WHERE position <= 10
+UNION ALL
+SELECT * FROM (SELECT 'full' AS list, CAST(row_number() OVER (ORDER BY f DESC, station_id) AS INT) AS position, station_id,
+                      station_name, network_id, n_hours, f AS value FROM j) WHERE position <= 10
+"""
+
+CITY_COMPARISON_SQL = f"""
+SELECT n.city, n.country, avg(h.avg_occupancy) AS avg_occupancy, count(DISTINCT h.station_id) AS n_stations,
+       count(DISTINCT h.network_id) AS n_networks
+FROM ({STATION_HOURLY_SQL}) h JOIN bike_networks n USING (network_id) GROUP BY 1, 2
+"""

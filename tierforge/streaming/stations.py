@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tierforge.functions.dates import utc_instant
+from tierforge.functions.mathx import mean_rounded
 from tierforge.operators.relational import earliest_per_key, latest_per_key
 from tierforge.plans import bikes
 from tierforge.session import checkpoint_root, scratch_dir
@@ -91,15 +92,14 @@ def hourly_stream(silver: DataFrame, late: str = "3 hours") -> DataFrame:
     w = timed.withWatermark("_event", late).groupBy("station_id", F.window("_event", "1 hour")).agg(
         F.min(F.date_trunc("hour", "snapshot_at").cast("timestamp_ntz")).alias("hour_bucket"),
         F.max("network_id").alias("network_id"), F.count(F.lit(1)).alias("snapshots"),
-        F.avg("free_bikes").alias("_avg_free"), F.min("free_bikes").alias("min_free_bikes"),
-        F.max("free_bikes").alias("max_free_bikes"), F.avg("empty_slots").alias("_avg_empty"),
-        F.avg("occupancy_rate").alias("_avg_occ"), F.avg(F.col("is_empty").cast("int")).alias("_empty"),
-        F.avg(F.col("is_full").cast("int")).alias("_full"))
+        mean_rounded("free_bikes", 2, 0).alias("avg_free_bikes"), F.min("free_bikes").alias("min_free_bikes"),
+        F.max("free_bikes").alias("max_free_bikes"), mean_rounded("empty_slots", 2, 0).alias("avg_empty_slots"),
+        mean_rounded("occupancy_rate", 4, 4).alias("avg_occupancy"),
+        mean_rounded(F.col("is_empty").cast("int"), 4, 0).alias("pct_time_empty"),
+        mean_rounded(F.col("is_full").cast("int"), 4, 0).alias("pct_time_full"))
     return w.select(
-        "station_id", "hour_bucket", "network_id", "snapshots",
-        F.round("_avg_free", 2).alias("avg_free_bikes"), "min_free_bikes", "max_free_bikes",
-        F.round("_avg_empty", 2).alias("avg_empty_slots"), F.round("_avg_occ", 4).alias("avg_occupancy"),
-        F.round("_empty", 4).alias("pct_time_empty"), F.round("_full", 4).alias("pct_time_full"))
+        "station_id", "hour_bucket", "network_id", "snapshots", "avg_free_bikes", "min_free_bikes", "max_free_bikes",
+        "avg_empty_slots", "avg_occupancy", "pct_time_empty", "pct_time_full")
 
 
 def upsert_batch(spark: SparkSession, table_path: str, keys, order=None):
