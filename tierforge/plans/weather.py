@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tierforge.functions.dates import parse_iso_date, parse_minute_ts
 from tierforge.functions.ladders import first_match, ladder_lt
-from tierforge.functions.mathx import clamp
+from tierforge.functions.mathx import clamp, mean_rounded
+from tierforge.plans.reference_sql import exact_mean
 from tierforge.operators.contracts import sorted_violations, split_quarantine
 from tierforge.operators.relational import latest_per_key
 from tierforge.sources.tables import read_table
@@ -164,11 +165,12 @@ COMFORT = ["Frío extremo", "Frío", "Fresco", "Confortable", "Cálido", "Calor
 
 def daily_weather_frame(current: DataFrame) -> DataFrame:
     g = current.groupBy("place_id", F.to_date("obs_time").alias("date")).agg(
-        F.avg("temperature_c").alias("_mean"), F.max("temperature_c").alias("_max"), F.min("temperature_c").alias("_min"),
-        F.sum("precipitation_mm").alias("_rain"), F.count(F.lit(1)).alias("n_readings"))
+        F.avg("temperature_c").alias("_mean"), mean_rounded("temperature_c", 2).alias("temp_mean_c"),
+        F.max("temperature_c").alias("_max"), F.min("temperature_c").alias("_min"),
+        F.sum(F.col("precipitation_mm").cast("decimal(28,6)")).alias("_rain"), F.count(F.lit(1)).alias("n_readings"))
     return g.select(
-        "place_id", "date", F.round("_mean", 2).alias("temp_mean_c"), F.round("_max", 2).alias("temp_max_c"),
-        F.round("_min", 2).alias("temp_min_c"), F.round("_rain", 2).alias("rain_total_mm"), "n_readings",
+        "place_id", "date", "temp_mean_c", F.round("_max", 2).alias("temp_max_c"),
+        F.round("_min", 2).alias("temp_min_c"), F.round("_rain", 2).cast("double").alias("rain_total_mm"), "n_readings",
         ladder_lt(F.col("_mean"), [0, 10, 18, 24, 30], COMFORT).alias("comfort"))
 
 
@@ -185,7 +187,8 @@ def forecast_error(spark: SparkSession, root: str) -> DataFrame:
     rain_obs = F.coalesce(F.col("_rain") > 0, F.lit(False))
     return j.select(
         "place_id", "forecast_date", "issued_at", F.col("temp_max_c").alias("temp_max_forecast"), "temp_max_observed",
-        F.round(F.abs(F.col("temp_max_c") - F.col("temp_max_observed")), 2).alias("error_max_c"),
+        F.round(F.abs(F.col("temp_max_c").cast("decimal(28,6)") - F.col("temp_max_observed").cast("decimal(28,6)")), 2)
+        .cast("double").alias("error_max_c"),
         rain_fc.alias("rain_forecast"), rain_obs.alias("rain_observed"), (rain_fc == rain_obs).alias("rain_hit"))
 
 
@@ -218,12 +221,13 @@ ADVICE_LOW = "No recomendado para actividades al aire libre"
 
 def outdoor_score_frame(hourly: DataFrame) -> DataFrame:
     g = hourly.groupBy("place_id", "local_date").agg(
-        F.round(F.avg("temperature_c"), 2).alias("avg_temp"), F.max("temperature_c").alias("max_temp"),
+        mean_rounded("temperature_c", 2).alias("avg_temp"), F.max("temperature_c").alias("max_temp"),
         F.min("temperature_c").alias("min_temp"),
-        F.round(F.max("temperature_c") - F.min("temperature_c"), 2).alias("temp_range"),
-        F.round(F.coalesce(F.sum("precipitation_mm"), F.lit(0.0)), 2).alias("total_precip"),
+        F.round(F.max(F.col("temperature_c").cast("decimal(28,6)")) - F.min(F.col("temperature_c").cast("decimal(28,6)")), 2)
+        .cast("double").alias("temp_range"),
+        F.round(F.coalesce(F.sum(F.col("precipitation_mm").cast("decimal(28,6)")), F.lit(0)), 2).cast("double").alias("total_precip"),
         F.count_if(F.col("precipitation_mm") > 0).alias("rainy_hours"),
-        F.round(F.avg("wind_kmh"), 2).alias("avg_wind"), F.max("wind_kmh").alias("max_wind"),
+        mean_rounded("wind_kmh", 2).alias("avg_wind"), F.max("wind_kmh").alias("max_wind"),
         F.count(F.lit(1)).alias("n_hours"))
 
     def flag(c):
@@ -303,3 +307,102 @@ def weather_pivot(spark: SparkSession, root: str, measure: str = "temp_mean_c")
     places = [r["place_id"] for r in read_table(spark, root, "places").select(F.lower(F.trim("place_id")).alias("place_id"))
               .distinct().orderBy("place_id").collect()]
     return daily.groupBy("date").pivot("place_id", places).agg(F.first(measure)).orderBy("date")
+
+
+# Reference SQL (DuckDB) for the weather jobs, used by the tests to cross-check them.
+_SPLIT_SQL = """
+SELECT w.raw_id, lower(trim(w.place_id)) AS place_id, w.payload, w.ingested_at, j,
+       CASE WHEN json_type(j) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
+            WHEN json_extract_string(j, '$.error') = 'true' THEN 'error'
+            WHEN json_type(j, '$.current.time') IS DISTINCT FROM 'VARCHAR' THEN 'no_time' ELSE 'ok' END AS status,
+       lower(trim(w.place_id)) IN (SELECT place_id FROM places) AS known_place
+FROM (SELECT *, try_cast(payload AS JSON) AS j FROM weather_payloads) w
+"""
+
+WEATHER_PAYLOAD_SPLIT_SQL = f"SELECT raw_id, place_id, status, known_place FROM ({_SPLIT_SQL})"
+
+_OK = f"(SELECT * FROM ({_SPLIT_SQL}) WHERE status = 'ok' AND known_place)"
+
+CURRENT_SQL = f"""
+WITH c AS (
+  SELECT place_id, CASE WHEN regexp_matches(json_extract_string(j, '$.current.time'), '^\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}$')
+                        THEN try_strptime(json_extract_string(j, '$.current.time'), '%Y-%m-%dT%H:%M') END AS obs_time,
+         try_cast(json_extract(j, '$.current.temperature_2m') AS DOUBLE) AS temperature_c,
+         try_cast(json_extract(j, '$.current.apparent_temperature') AS DOUBLE) AS apparent_c,
+         try_cast(json_extract(j, '$.current.relative_humidity_2m') AS INTEGER) AS humidity_pct,
+         try_cast(json_extract(j, '$.current.precipitation') AS DOUBLE) AS precipitation_mm,
+         try_cast(json_extract(j, '$.current.wind_speed_10m') AS DOUBLE) AS wind_kmh,
+         try_cast(json_extract(j, '$.current.weather_code') AS INTEGER) AS weather_code, ingested_at, raw_id
+  FROM {_OK})
+SELECT * FROM c
+WHERE obs_time IS NOT NULL AND coalesce(temperature_c BETWEEN -80 AND 60, true)
+  AND coalesce(precipitation_mm >= 0, true) AND coalesce(wind_kmh >= 0, true)
+QUALIFY row_number() OVER (PARTITION BY place_id, obs_time ORDER BY ingested_at DESC, raw_id DESC) = 1
+"""
+
+WEATHER_CURRENT_SILVER_SQL = CURRENT_SQL
+
+DAILY_WEATHER_SQL = f"""
+SELECT place_id, CAST(obs_time AS DATE) AS date, {exact_mean("temperature_c", 2)} AS temp_mean_c,
+       round(max(temperature_c), 2) AS temp_max_c, round(min(temperature_c), 2) AS temp_min_c,
+       CAST(round(sum(CAST(precipitation_mm AS DECIMAL(28,6))), 2) AS DOUBLE) AS rain_total_mm, count(*) AS n_readings,
+       CASE WHEN avg(temperature_c) < 0 THEN 'Frío extremo' WHEN avg(temperature_c) < 10 THEN 'Frío'
+            WHEN avg(temperature_c) < 18 THEN 'Fresco' WHEN avg(temperature_c) < 24 THEN 'Confortable'
+            WHEN avg(temperature_c) < 30 THEN 'Cálido' ELSE 'Calor extremo' END AS comfort
+FROM ({CURRENT_SQL}) GROUP BY 1, 2
+"""
+
+FORECAST_SQL = f"""
+WITH p AS (SELECT place_id, raw_id, ingested_at AS issued_at, j,
+                  CAST(json_extract(j, '$.daily.time') AS VARCHAR[]) AS t FROM {_OK}),
+e AS (SELECT place_id, raw_id, issued_at, j, i, t[i] AS d FROM p, range(1, len(t) + 1) r(i)),
+rows AS (
+  SELECT place_id, try_strptime(d, '%Y-%m-%d')::DATE AS forecast_date,
+         try_cast(json_extract(j, '$.daily.temperature_2m_max[' || (i - 1) || ']') AS DOUBLE) AS temp_max_c,
+         try_cast(json_extract(j, '$.daily.temperature_2m_min[' || (i - 1) || ']') AS DOUBLE) AS temp_min_c,
+         try_cast(json_extract(j, '$.daily.apparent_temperature_max[' || (i - 1) || ']') AS DOUBLE) AS apparent_max_c,
+         try_cast(json_extract(j, '$.daily.apparent_temperature_min[' || (i - 1) || ']') AS DOUBLE) AS apparent_min_c,
+         try_cast(json_extract(j, '$.daily.precipitation_sum[' || (i - 1) || ']') AS DOUBLE) AS precipitation_mm,
+         try_cast(json_extract(j, '$.daily.precipitation_probability_max[' || (i - 1) || ']') AS INTEGER) AS precipitation_prob_pct,
+         try_cast(json_extract(j, '$.daily.wind_speed_10m_max[' || (i - 1) || ']') AS DOUBLE) AS wind_max_kmh,
+         try_cast(json_extract(j, '$.daily.weather_code[' || (i - 1) || ']') AS INTEGER) AS weather_code, issued_at, raw_id
+  FROM e)
+SELECT * FROM rows
+WHERE forecast_date IS NOT NULL AND coalesce(temp_max_c BETWEEN -80 AND 60, true) AND coalesce(temp_min_c BETWEEN -80 AND 60, true)
+  AND coalesce(apparent_max_c BETWEEN -80 AND 60, true) AND coalesce(apparent_min_c BETWEEN -80 AND 60, true)
+  AND coalesce(precipitation_mm >= 0, true) AND coalesce(wind_max_kmh >= 0, true)
+QUALIFY row_number() OVER (PARTITION BY place_id, forecast_date ORDER BY issued_at DESC, raw_id DESC) = 1
+"""
+
+WEATHER_FORECAST_SILVER_SQL = FORECAST_SQL
+
+WEATHER_ALERTS_SQL = f"""
+SELECT place_id, forecast_date, temp_max_c, temp_min_c, precipitation_mm, temp_max_c - temp_min_c AS temp_range_c,
+       CASE WHEN temp_max_c > 30 THEN 'Alerta Calor' WHEN temp_min_c < 5 THEN 'Alerta Frío'
+            WHEN precipitation_mm > 10 THEN 'Alerta Lluvia' ELSE 'Normal' END AS alert
+FROM ({FORECAST_SQL})
+"""
+
+FORECAST_ERROR_SQL = f"""
+WITH o AS (SELECT place_id, CAST(obs_time AS DATE) AS forecast_date, max(temperature_c) AS temp_max_observed,
+                  sum(precipitation_mm) AS rain FROM ({CURRENT_SQL}) GROUP BY 1, 2),
+j AS (SELECT f.*, o.temp_max_observed, o.rain FROM ({FORECAST_SQL}) f JOIN o USING (place_id, forecast_date))
+SELECT place_id, forecast_date, issued_at, temp_max_c AS temp_max_forecast, temp_max_observed,
+       CAST(round(abs(CAST(temp_max_c AS DECIMAL(28,6)) - CAST(temp_max_observed AS DECIMAL(28,6))), 2) AS DOUBLE) AS error_max_c,
+       coalesce(precipitation_mm > 0, false) OR coalesce(precipitation_prob_pct >= 50, false) AS rain_forecast,
+       coalesce(rain > 0, false) AS rain_observed,
+       (coalesce(precipitation_mm > 0, false) OR coalesce(precipitation_prob_pct >= 50, false)) = coalesce(rain > 0, false) AS rain_hit
+FROM j
+"""
+
+FORECAST_ACCURACY_SQL = f"""
+SELECT place_id, count(*) AS n_days, avg(error_max_c) AS mae_c, avg(CAST(rain_hit AS INT)) AS rain_hit_rate,
+       count(*) FILTER (WHERE error_max_c = 0) AS n_exact
+FROM ({FORECAST_ERROR_SQL}) GROUP BY ROLLUP (place_id)
+"""
+
+WEATHER_CODE_ENRICH_SQL = f"""
+WITH codes(code, category, is_alert) AS (VALUES {", ".join(f"({c}, '{k}', {str(a).lower()})" for c, k, a in WEATHER_CODES)})
+SELECT place_id, obs_time, weather_code, coalesce(category, CAST(weather_code AS VARCHAR)) AS category, is_alert
+FROM ({CURRENT_SQL}) c LEFT JOIN codes ON c.weather_code = codes.code
+"""
