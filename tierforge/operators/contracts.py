@@ -60,12 +60,15 @@ class TableContract:
     def broken(self, rule: Rule) -> Column:
         return F.coalesce(F.expr(rule.quarantine_if), F.lit(False))
 
-    def passing(self, df: DataFrame) -> DataFrame:
-        cond = None
+    def passes(self) -> Column:
+        """True when the row breaks none of the rules."""
+        cond = F.lit(True)
         for r in self.rules:
-            c = ~self.broken(r)
-            cond = c if cond is None else cond & c
-        return df if cond is None else df.where(cond)
+            cond = cond & ~self.broken(r)
+        return cond
+
+    def passing(self, df: DataFrame) -> DataFrame:
+        return df.where(self.passes())
 
 
 def quarantine_by_rules(df: DataFrame, rules: Sequence[Rule], key_cols: Sequence[str], record_cols: Sequence[str]) -> DataFrame:

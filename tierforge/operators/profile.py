@@ -99,11 +99,14 @@ def profile_numeric_approx(df: DataFrame, columns: Sequence[str], accuracy: int
     return g.select("column", "n", "min", "max", *[F.col("_q")[i].alias(n) for i, n in enumerate(QUANTILE_NAMES)])
 
 
-def approx_distinct(df: DataFrame, table_name: str, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct counts per column (relative standard deviation ``rsd``), exact row count."""
+def approx_distinct(df: DataFrame, table_name: str, columns: Sequence[str] | None = None, lg_k: int = 15) -> DataFrame:
+    """Distinct counts per column from HyperLogLog sketches (DataSketches, 2^lg_k buckets, about
+    0.6 % standard error at the default) and the exact row count. Values are hashed in their
+    text form, so text is compared exactly; sketches merge across partitions without a shuffle
+    of values."""
     cols = list(columns or df.columns)
     agg = df.agg(F.count(F.lit(1)).alias("n_rows"),
-                 *[F.approx_count_distinct(F.col(c), rsd).alias(c) for c in cols])
+                 *[F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c).cast("string"), lg_k)).alias(c) for c in cols])
     long = agg.unpivot(["n_rows"], cols, "column", "approx_distinct")
     return long.select(F.lit(table_name).alias("table_name"), "column", "n_rows",
                        F.col("approx_distinct").cast("bigint").alias("approx_distinct"))

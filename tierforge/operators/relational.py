@@ -46,6 +46,22 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
+def earliest_passing_per_key(df: DataFrame, keys: Sequence[str], order: Column | str, passing: Column) -> DataFrame:
+    """One row per ``keys`` among the rows where ``passing`` holds: the one with the smallest ``order``.
+
+    Failing rows get a NULL ordering key, which ``min_by`` skips, and groups without a passing
+    row are dropped after the aggregate. Keeping the predicate out of a pre-aggregate filter
+    stops Catalyst from pushing it below the projection that parses the rows, where every
+    reference would parse the payload again.
+    """
+    keys = list(keys)
+    payload = [c for c in df.columns if c not in keys]
+    ok = F.coalesce(passing, F.lit(False))
+    best = F.min_by(F.struct(*[F.col(c) for c in payload]), F.when(ok, _c(order)))
+    out = df.groupBy(*keys).agg(best.alias("_best"), F.count_if(ok).alias("_n_ok")).where(F.col("_n_ok") > 0)
+    return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
+
+
 def ranked_list(df: DataFrame, list_name: str, measure: Column | str, k: int | None, descending: bool,
                 id_col: str, value_name: str = "value", extra: Sequence[str] = ()) -> DataFrame:
     """Top (or bottom) ``k`` rows by ``measure``; NULL measures never qualify; ties by ``id_col``.

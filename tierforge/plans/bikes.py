@@ -15,7 +15,7 @@ from tierforge.functions.dates import hour_key, iso_weekday, is_weekend
 from tierforge.functions.mathx import mean_rounded
 from tierforge.functions.text import snake_label
 from tierforge.operators.contracts import Rule, TableContract, quarantine_by_rules
-from tierforge.operators.relational import earliest_per_key, latest_per_key, ranked_list
+from tierforge.operators.relational import earliest_passing_per_key, latest_per_key, ranked_list
 from tierforge.operators.spatial import spatial_join
 from tierforge.plans.reference_sql import exact_mean
 from tierforge.sources.tables import read_table
@@ -50,16 +50,20 @@ STATUS_COLUMNS = [
 ]
 
 
-def operational(parsed: DataFrame) -> DataFrame:
-    """Readings of operational stations with sane counts and coordinates."""
-    ok = (
+def operational_condition():
+    """True for readings of operational stations with sane counts and coordinates."""
+    return F.coalesce((
         F.col("free_bikes").isNotNull() & (F.col("free_bikes") >= 0)
         & (F.col("empty_slots").isNull() | (F.col("empty_slots") >= 0))
         & F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
         & ~F.coalesce(F.col("_renting").isin("0", "false"), F.lit(False))
         & ~F.coalesce(F.col("_online") == "false", F.lit(False))
-    )
-    return parsed.where(F.coalesce(ok, F.lit(False)))
+    ), F.lit(False))
+
+
+def operational(parsed: DataFrame) -> DataFrame:
+    """Readings of operational stations with sane counts and coordinates."""
+    return parsed.where(operational_condition())
 
 
 def derive_status(rows: DataFrame) -> DataFrame:
@@ -73,8 +77,10 @@ def derive_status(rows: DataFrame) -> DataFrame:
 
 def status_frame(raw: DataFrame) -> DataFrame:
     """Status silver with ``raw_id`` kept: operational readings, first raw row per (station, poll)."""
-    rows = derive_status(operational(parse_readings(raw)))
-    return earliest_per_key(rows.select("raw_id", *STATUS_COLUMNS), ["station_id", "snapshot_at"], [F.col("raw_id")])
+    rows = derive_status(parse_readings(raw).withColumn("_ok", operational_condition()))
+    first = earliest_passing_per_key(rows.select("raw_id", *STATUS_COLUMNS, "_ok"), ["station_id", "snapshot_at"],
+                                     F.col("raw_id"), F.col("_ok"))
+    return first.drop("_ok")
 
 
 def station_status_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -117,10 +123,11 @@ CONTRACT_COLUMNS = ["station_id", "ts", "network_id", "free_bikes", "empty_slots
 
 def contract_frame(raw: DataFrame, contract: TableContract = STATION_CONTRACT) -> DataFrame:
     typed = contract.project(parse_readings(raw))
-    passing = contract.passing(typed)
     total = F.col("free_bikes") + F.col("empty_slots")
-    passing = passing.withColumn("free_bikes_pct", F.when(total > 0, F.col("free_bikes") / total * 100))
-    return earliest_per_key(passing, list(contract.keys), [F.col("raw_id")])
+    typed = typed.withColumn("free_bikes_pct", F.when(total > 0, F.col("free_bikes") / total * 100))
+    typed = typed.withColumn("_ok", contract.passes())
+    first = earliest_passing_per_key(typed, list(contract.keys), F.col("raw_id"), F.col("_ok"))
+    return first.drop("_ok")
 
 
 def station_contract_silver(spark: SparkSession, root: str) -> DataFrame:
