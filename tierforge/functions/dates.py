@@ -23,21 +23,22 @@ def _ymd(y, m, d) -> Column:
 
 
 def parse_iso_ts(c, allow_space: bool = True, require_seconds: bool = False) -> Column:
-    """ISO-8601 timestamp text ``yyyy-MM-ddTHH:mm[:ss[.fff]][Z]`` → timestamp_ntz (UTC wall time)."""
+    """ISO-8601 timestamp text ``yyyy-MM-ddTHH:mm[:ss[.fff]][Z]`` → timestamp_ntz (UTC wall time).
+
+    One pattern gate and one split give the parts; fractions beyond microseconds are cut.
+    """
     s = _col(c)
     pattern = ISO_TS if allow_space else ISO_TS.replace("[T ]", "T")
     if require_seconds:
         pattern = pattern.replace("(?::(\\d{2})(\\.\\d+)?)?", ":(\\d{2})(\\.\\d+)?")
-    def g(i):
-        return F.regexp_extract(s, pattern, i)
-
-    frac = F.substring(F.concat(F.regexp_extract(s, pattern, 7), F.lit("0000000")), 2, 6)
-    secs = F.when(g(6) == "", F.lit("0")).otherwise(g(6))
+    # The gate sits inside the split's input, so the split stays one shared subexpression.
+    parts = F.split(F.regexp_replace(F.when(s.rlike(pattern), s), "Z$", ""), r"[-T :.]")
+    secs = F.coalesce(F.get(parts, 5), F.lit("0"))
+    frac = F.substring(F.concat(F.coalesce(F.get(parts, 6), F.lit("")), F.lit("000000")), 1, 6)
     sec_dec = F.concat(secs, F.lit("."), frac).cast("decimal(16,6)")
     ts = F.try_make_timestamp_ntz(
-        g(1).cast("int"), g(2).cast("int"), g(3).cast("int"), g(4).cast("int"), g(5).cast("int"), sec_dec
-    )
-    return F.when(s.rlike(pattern), ts)
+        parts[0].cast("int"), parts[1].cast("int"), parts[2].cast("int"), parts[3].cast("int"), parts[4].cast("int"), sec_dec)
+    return ts
 
 
 def parse_iso_ts_strict(c) -> Column:

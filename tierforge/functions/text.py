@@ -25,26 +25,23 @@ def trim_ws(c) -> Column:
 
 def blank_as_null(c) -> Column:
     """Trimmed text, NULL when nothing is left."""
-    t = trim_ws(c)
-    return F.when(F.length(t) > 0, t)
+    return F.nullif(trim_ws(c), F.lit(""))
 
 
 def collapse_ws(c) -> Column:
     """Trim, collapse inner runs of white space to one space, blank → NULL."""
-    t = F.regexp_replace(trim_ws(c), rf"{WHITE}+", " ")
-    return F.when(F.length(t) > 0, t)
+    return F.nullif(F.regexp_replace(trim_ws(c), rf"{WHITE}+", " "), F.lit(""))
 
 
 def title_case(c) -> Column:
     """Upper-case each letter that starts the text or follows a non-alphanumeric character,
-    lower-case the rest ('usd-coin' → 'Usd-Coin')."""
-    chars = F.split(F.lower(_col(c)), "")
-    titled = F.transform(
-        chars,
-        lambda ch, i: F.when(
-            (i == 0) | ~F.element_at(chars, i).rlike(r"^[\p{L}\p{N}]$"), F.upper(ch)
-        ).otherwise(ch),
-    )
+    lower-case the rest ('usd-coin' → 'Usd-Coin').
+
+    One regex split after every non-alphanumeric character gives the words; each word's first
+    character is upper-cased.
+    """
+    words = F.split(F.lower(_col(c)), r"(?<=[^\p{L}\p{N}])")
+    titled = F.transform(words, lambda w: F.concat(F.upper(F.substring(w, 1, 1)), F.substring(w, 2, 1 << 30)))
     return F.when(_col(c).isNotNull(), F.array_join(titled, ""))
 
 
