@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tierforge.functions.dates import parse_flexible_date, parse_iso_ts
 from tierforge.functions.mathx import numeric_text
 from tierforge.functions.text import blank_as_null
-from tierforge.operators.ranking import exact_quantiles
+from tierforge.operators.ranking import exact_quantiles_by_column
 
 QUANTILES = (0.01, 0.05, 0.25, 0.50, 0.75, 0.95, 0.99)
 QUANTILE_NAMES = ("p01", "p05", "p25", "p50", "p75", "p95", "p99")
@@ -62,8 +62,9 @@ def profile_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.min(F.col(c).cast("double")).alias(f"{c}__min"), F.max(F.col(c).cast("double")).alias(f"{c}__max"))]).first()
     rows = []
     fences = {}
+    quantiles = exact_quantiles_by_column(df, columns, QUANTILES)
     for c in columns:
-        q = exact_quantiles(df, c, QUANTILES)
+        q = quantiles[c]
         qv = [q[x] for x in QUANTILES]
         p25, p75 = q[0.25], q[0.75]
         iqr = None if p25 is None else p75 - p25

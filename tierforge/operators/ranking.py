@@ -130,3 +130,57 @@ def row_number_in_groups(df: DataFrame, groups: Sequence[str], order: Sequence[s
     cond = [ranged["_pid"] == offsets["_pid"]] + [ranged[c].eqNullSafe(offsets[c]) for c in groups]
     j = ranged.join(F.broadcast(offsets), cond).select(ranged["*"], offsets["_offset"])
     return j.withColumn(name, (F.col("_offset") + F.col("_local") + 1).cast("bigint")).drop("_mid", "_pid", "_local", "_offset")
+
+
+def exact_quantiles_by_column(df: DataFrame, columns: Sequence[str], qs: Sequence[float]) -> dict:
+    """``exact_quantiles`` for several columns in one pass: values are unpivoted into
+    (column, value, multiplicity), range-partitioned on (column, value) and offset per column.
+    Returns ``{column: {"n": n, q: value, …}}``."""
+    long = df.select(*[F.col(c).cast("double").alias(c) for c in columns]).unpivot([], list(columns), "_c", "v")
+    counts = long.where(F.col("v").isNotNull()).groupBy("_c", "v").agg(F.count(F.lit(1)).alias("w"))
+    ranged = _ranged(counts, ["_c", "v"])
+    sizes = ranged.groupBy("_pid", "_c").agg(F.sum("w").alias("_n")).collect()
+    running: dict = {}
+    rows = []
+    for r in sorted(sizes, key=lambda r: r["_pid"]):
+        rows.append((int(r["_pid"]), r["_c"], running.get(r["_c"], 0)))
+        running[r["_c"]] = running.get(r["_c"], 0) + int(r["_n"])
+    spark = ranged.sparkSession
+    offsets = spark.createDataFrame(rows or [(0, "", 0)], "_pid long, _c string, _offset long")
+    w = Window.partitionBy("_pid", "_c").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = ranged.join(F.broadcast(offsets), ["_pid", "_c"]).withColumn("_end", F.col("_offset") + F.sum("w").over(w))
+    cum = cum.withColumn("_start", F.col("_end") - F.col("w"))
+    plan = {}
+    cond = None
+    for c in columns:
+        n = running.get(c, 0)
+        plan[c] = {}
+        for q in qs:
+            if n == 0:
+                continue
+            pos = (n - 1) * q
+            lo = int(pos // 1)
+            plan[c][q] = (lo, min(lo + 1, n - 1), pos - lo)
+            for p in {lo, min(lo + 1, n - 1)}:
+                cc = (F.col("_c") == c) & (F.col("_start") <= p) & (F.col("_end") > p)
+                cond = cc if cond is None else cond | cc
+    hits = cum.where(cond).select("_c", "v", "_start", "_end").collect() if cond is not None else []
+    out = {}
+    for c in columns:
+        res = {"n": running.get(c, 0)}
+
+        def at(p, col=c):
+            for r in hits:
+                if r["_c"] == col and r["_start"] <= p < r["_end"]:
+                    return r["v"]
+            return None
+
+        for q in qs:
+            if q not in plan[c]:
+                res[q] = None
+                continue
+            lo, hi, frac = plan[c][q]
+            a, b = at(lo), at(hi)
+            res[q] = a + (b - a) * frac
+        out[c] = res
+    return out

@@ -248,8 +248,9 @@ def abt_frame(fact: DataFrame, glob: DataFrame) -> DataFrame:
         F.avg("spread_pct").alias("avg_spread_pct"),
         F.count(F.lit(1)).alias("n_snapshots"),
     )
+    # One row per asset, read by the main plan and by the total's subquery: computed once.
     per = per.select("id", *[F.col(f"_l._r.{c}").alias(c) for c in keep], "avg_price", "price_std", "avg_spread_pct",
-                     "n_snapshots")
+                     "n_snapshots").persist()
     cap_total = per.select(F.sum("market_cap")).scalar()
     global_cap = glob.orderBy(F.col("snapshot_ts").desc(), F.col("ingested_at").desc()).limit(1).select(
         "total_market_cap_usd").scalar()

@@ -118,7 +118,7 @@ def customer_features(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
         F.mode("product", deterministic=True).alias("favourite_product"),
         F.count_distinct("branch").alias("n_branches"),
         F.mode("branch", deterministic=True).alias("favourite_branch"),
-    )
+    ).persist()
     mean_ltv = feats.select(F.avg("lifetime_value")).scalar()
     return feats.select(
         "customer_id", "n_txns", "lifetime_value", "ticket_mean", "ticket_min", "ticket_max", "items_total",
@@ -272,7 +272,8 @@ def sales_fact(spark: SparkSession, root: str) -> DataFrame:
     The dimensions are bounded by distinct labels, not by rows; the joins stay sort-merge
     unless adaptive execution sees a small side at run time.
     """
-    sales = valid_sales(spark, root)
+    # The dimensions and the fact read the same silver rows; keep them once (spills to disk).
+    sales = valid_sales(spark, root).persist()
     products = dense_keys(sales, "product", "product_key")
     branches = dense_keys(sales, "branch", "branch_key")
     return sales.join(products, "product").join(branches, "branch").select(
