@@ -1,4 +1,4 @@
-"""Bike-share jobs against reference SQL at sf0.01; the zone join against a brute-force check."""
+"""Bike-share jobs against cross-check SQL at sf0.01; the zone join against a brute-force check."""
 
 from __future__ import annotations
 
@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, fn, sql, key):
+def test_matches_check_sql(spark, sf001, name, fn, sql, key):
     assert_matches(fn(spark, sf001), sql, sf001, key, rel=1e-9, abs_tol=1e-9)
 
 

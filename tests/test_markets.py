@@ -1,4 +1,4 @@
-"""Market jobs against their reference SQL at sf0.01, plus hand-built edge cases."""
+"""Market jobs against their cross-check SQL at sf0.01, plus hand-built edge cases."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, fn, sql, key):
+def test_matches_check_sql(spark, sf001, name, fn, sql, key):
     assert_matches(fn(spark, sf001), sql, sf001, key, rel=1e-9, abs_tol=1e-9)
 
 

@@ -6,7 +6,7 @@ import numpy as np
 
 from tests.oracle import assert_matches
 from tierforge.plans import quality
-from tierforge.plans.reference_sql import exact_mean
+from tierforge.plans.check_sql import exact_mean
 
 
 def _column(spark, root, col):

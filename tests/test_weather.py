@@ -1,4 +1,4 @@
-"""Weather jobs against reference SQL at sf0.01, plus hand-built payloads."""
+"""Weather jobs against cross-check SQL at sf0.01, plus hand-built payloads."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,fn,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, fn, sql, key):
+def test_matches_check_sql(spark, sf001, name, fn, sql, key):
     assert_matches(fn(spark, sf001), sql, sf001, key, rel=1e-9, abs_tol=1e-9)
 
 

@@ -17,7 +17,7 @@ from tierforge.functions.text import snake_label
 from tierforge.operators.contracts import Rule, TableContract, quarantine_by_rules
 from tierforge.operators.relational import earliest_passing_per_key, latest_per_key, ranked_list
 from tierforge.operators.spatial import spatial_join
-from tierforge.plans.reference_sql import exact_mean
+from tierforge.plans.check_sql import exact_mean
 from tierforge.sources.tables import read_table
 
 
@@ -369,7 +369,7 @@ def network_json_export(spark: SparkSession, root: str) -> DataFrame:
     return network_documents(latest_status(spark, root))
 
 
-# Reference SQL (DuckDB) for the bike-share jobs, used by the tests to cross-check them.
+# Cross-check SQL (DuckDB) for the bike-share jobs, used by the tests to cross-check them.
 _PARSED_SQL = """
 SELECT raw_id, station_id, network_id, network_name, city, country, ingested_at,
        json_extract_string(j, '$.name') AS station_name, json_extract_string(j, '$.timestamp') AS timestamp_api,

@@ -1,4 +1,4 @@
-"""Pieces of the DuckDB reference SQL shared by several marts' cross-checks."""
+"""Pieces of the DuckDB cross-check SQL shared by several marts."""
 
 from __future__ import annotations
 

@@ -367,7 +367,7 @@ def market_lag_panel(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the market jobs, used by the tests to cross-check them.
+# Cross-check SQL (DuckDB) for the market jobs, used by the tests to cross-check them.
 _WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 _DOUBLES = ["current_price", "market_cap", "fully_diluted_valuation", "total_volume", "high_24h", "low_24h",
             "price_change_24h", "price_change_percentage_24h", "market_cap_change_24h", "market_cap_change_percentage_24h",

@@ -282,7 +282,7 @@ def sales_fact(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the retail marts, used by the tests to cross-check the jobs above.
+# Cross-check SQL (DuckDB) for the retail marts, used by the tests to cross-check the jobs above.
 _WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
 RETAIL_CLEAN_SQL = rf"""
 WITH ranked AS (

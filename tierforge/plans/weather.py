@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tierforge.functions.dates import parse_iso_date, parse_minute_ts
 from tierforge.functions.ladders import first_match, ladder_lt
 from tierforge.functions.mathx import clamp, mean_rounded
-from tierforge.plans.reference_sql import exact_mean
+from tierforge.plans.check_sql import exact_mean
 from tierforge.operators.contracts import sorted_violations, split_quarantine
 from tierforge.operators.relational import latest_per_key
 from tierforge.sources.tables import read_table
@@ -309,7 +309,7 @@ def weather_pivot(spark: SparkSession, root: str, measure: str = "temp_mean_c")
     return daily.groupBy("date").pivot("place_id", places).agg(F.first(measure)).orderBy("date")
 
 
-# Reference SQL (DuckDB) for the weather jobs, used by the tests to cross-check them.
+# Cross-check SQL (DuckDB) for the weather jobs, used by the tests to cross-check them.
 _SPLIT_SQL = """
 SELECT w.raw_id, lower(trim(w.place_id)) AS place_id, w.payload, w.ingested_at, j,
        CASE WHEN json_type(j) IS DISTINCT FROM 'OBJECT' THEN 'malformed'
