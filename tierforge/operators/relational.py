@@ -62,6 +62,17 @@ def earliest_passing_per_key(df: DataFrame, keys: Sequence[str], order: Column |
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast only after counting the side: at most ``max_rows`` rows are shipped to
+    every task. A larger side is left to the planner (sort-merge, with adaptive skew splitting),
+    so a hot key on the big side never has to fit in one task either way."""
+    n = dim.limit(max_rows + 1).count()
+    return F.broadcast(dim) if n <= max_rows else dim
+
+
 def ranked_list(df: DataFrame, list_name: str, measure: Column | str, k: int | None, descending: bool,
                 id_col: str, value_name: str = "value", extra: Sequence[str] = ()) -> DataFrame:
     """Top (or bottom) ``k`` rows by ``measure``; NULL measures never qualify; ties by ``id_col``.

@@ -15,7 +15,7 @@ from tierforge.functions.dates import hour_key, iso_weekday, is_weekend
 from tierforge.functions.mathx import mean_rounded
 from tierforge.functions.text import snake_label
 from tierforge.operators.contracts import Rule, TableContract, quarantine_by_rules
-from tierforge.operators.relational import earliest_passing_per_key, latest_per_key, ranked_list
+from tierforge.operators.relational import broadcast_if_small, earliest_passing_per_key, latest_per_key, ranked_list
 from tierforge.operators.spatial import spatial_join
 from tierforge.plans.check_sql import exact_mean
 from tierforge.sources.tables import read_table
@@ -346,7 +346,7 @@ def station_ranking(spark: SparkSession, root: str, min_hours: int = 3, k: int =
 
 def city_comparison(spark: SparkSession, root: str) -> DataFrame:
     h = station_hourly(spark, root)
-    nets = read_table(spark, root, "bike_networks").select("network_id", "city", "country")
+    nets = broadcast_if_small(read_table(spark, root, "bike_networks").select("network_id", "city", "country"))
     return h.join(nets, "network_id").groupBy("city", "country").agg(
         F.avg("avg_occupancy").alias("avg_occupancy"), F.count_distinct("station_id").alias("n_stations"),
         F.count_distinct("network_id").alias("n_networks"))

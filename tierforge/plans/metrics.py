@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierforge.operators.relational import broadcast_if_small
 from tierforge.plans.customers import current_frame
 from tierforge.plans.retail import valid_sales
 from tierforge.sources.tables import read_table
@@ -43,7 +44,7 @@ class MetricsModel:
         f = self.fact
         for name in sorted({self.dimensions[d].needs for d in dims if self.dimensions[d].needs}):
             table, key = self.tables[name]
-            f = f.join(table, key, "left")
+            f = f.join(broadcast_if_small(table), key, "left")
         if filters is not None:
             f = f.where(filters)
         dim_cols = [self.dimensions[d].column.alias(f"_dim_{d}") for d in dims]

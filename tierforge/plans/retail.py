@@ -16,7 +16,7 @@ from tierforge.functions.dates import date_key, iso_weekday, is_weekend
 from tierforge.functions.ladders import bucketize
 from tierforge.functions.text import upper_key
 from tierforge.operators.ranking import dense_keys
-from tierforge.operators.relational import latest_per_key, top_n_per_group
+from tierforge.operators.relational import broadcast_if_small, latest_per_key, top_n_per_group
 from tierforge.sources.tables import read_table
 
 AS_OF = dt.date(2026, 9, 29)
@@ -229,15 +229,17 @@ def daily_mean_drift(spark: SparkSession, root: str, threshold: float = 20.0) ->
 
 def sales_orphan_check(spark: SparkSession, root: str) -> DataFrame:
     """Foreign-key check of sales against the customer master (NULL keys count as orphans)."""
-    s = valid_sales(spark, root).select("customer_id")
+    # Sales are reduced to one row per customer before the join, so the walk-in customer's
+    # tenth of all rows is a single row by the time it meets the customer master.
+    per = valid_sales(spark, root).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
     known = read_table(spark, root, "buyers").select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    tagged = s.join(known.withColumn("_known", F.lit(True)), "customer_id", "left")
+    tagged = per.join(known.withColumn("_known", F.lit(True)), "customer_id", "left")
     orphan = F.col("_known").isNull()
     return tagged.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(orphan).alias("orphan_rows"),
-        F.count_if(F.col("customer_id").isNull()).alias("null_key_rows"),
-        F.count_distinct(F.when(orphan, F.col("customer_id"))).alias("orphan_keys"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("n_rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint").alias("orphan_rows"),
+        F.coalesce(F.sum(F.when(F.col("customer_id").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_key_rows"),
+        F.count_if(orphan & F.col("customer_id").isNotNull()).alias("orphan_keys"),
     )
 
 
@@ -274,8 +276,8 @@ def sales_fact(spark: SparkSession, root: str) -> DataFrame:
     """
     # The dimensions and the fact read the same silver rows; keep them once (spills to disk).
     sales = valid_sales(spark, root).persist()
-    products = dense_keys(sales, "product", "product_key")
-    branches = dense_keys(sales, "branch", "branch_key")
+    products = broadcast_if_small(dense_keys(sales, "product", "product_key"))
+    branches = broadcast_if_small(dense_keys(sales, "branch", "branch_key"))
     return sales.join(products, "product").join(branches, "branch").select(
         "txn_id", "product_key", "branch_key", date_key("sale_date").alias("date_key"), "customer_id",
         "quantity", "unit_price", F.col("line_total").alias("amount"),

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.functions.text import upper_key
-from tierforge.operators.relational import latest_per_key
+from tierforge.operators.relational import broadcast_if_small, latest_per_key
 from tierforge.sources.tables import read_table
 
 UNKNOWN_PRODUCT = "DESCONOCIDO"
@@ -90,7 +90,7 @@ def rule_actions(spark: SparkSession, root: str) -> DataFrame:
         "sold_at", "customer_id", "loaded_at")
     rows = correct_labels(rows, "branch", branch_catalogue(rows))
     known = read_table(spark, root, "buyers").select("customer_id").distinct().withColumn("_known", F.lit(True))
-    rows = rows.join(known, "customer_id", "left")
+    rows = rows.join(broadcast_if_small(known), "customer_id", "left")
     rules = [
         ActionRule("txn_id_required", F.col("txn_id").isNull(), "critical", "fail"),
         ActionRule("quantity_positive", F.col("quantity").isNull() | (F.col("quantity") < 1), "error", "quarantine"),
