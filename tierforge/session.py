@@ -11,13 +11,15 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stored tables.
 
-    The cluster names it in ``spark.checkpoint.dir``; when that is unset (a local test
-    session) a private folder under the system temporary directory is created and set.
+    The cluster names it in ``spark.checkpoint.dir``. Only a local session without that setting
+    gets a private folder under the system temporary directory; on a cluster it must be set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="tierforge-ckpt-")
