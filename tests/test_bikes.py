@@ -104,3 +104,17 @@ def test_refresh_equals_full_rebuild_and_is_idempotent(spark, sf001):
     twice = b.refresh_hourly(once, status, hi)
     assert once.exceptAll(full).count() == 0 and full.exceptAll(once).count() == 0
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+def test_daily_network_availability_brute_force(spark, sf001):
+    hourly = b.station_hourly(spark, sf001).collect()
+    groups = {}
+    for r in hourly:
+        groups.setdefault((r.network_id, r.hour_bucket.date()), []).append(r)
+    got = {(r.network_id, r.date): r for r in b.daily_network_availability(spark, sf001).collect()}
+    assert set(got) == set(groups)
+    for k, rows in groups.items():
+        g = got[k]
+        snaps = sum(r.snapshots for r in rows)
+        assert g.n_station_hours == len(rows) and g.n_stations == len({r.station_id for r in rows})
+        assert abs(g.share_time_empty - sum(r.pct_time_empty * r.snapshots for r in rows) / snaps) < 1e-9

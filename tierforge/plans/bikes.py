@@ -504,3 +504,14 @@ SELECT n.city, n.country, avg(h.avg_occupancy) AS avg_occupancy, count(DISTINCT
        count(DISTINCT h.network_id) AS n_networks
 FROM ({STATION_HOURLY_SQL}) h JOIN bike_networks n USING (network_id) GROUP BY 1, 2
 """
+
+
+def daily_network_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Service level per network and UTC day from the hourly fact: station-hours observed, stations
+    seen, mean occupancy and the share of observed time stations spent empty or full."""
+    h = station_hourly(spark, root)
+    return h.groupBy("network_id", F.to_date("hour_bucket").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_station_hours"), F.count_distinct("station_id").alias("n_stations"),
+        F.avg("avg_occupancy").alias("mean_occupancy"),
+        (F.sum(F.col("pct_time_empty") * F.col("snapshots")) / F.sum("snapshots")).alias("share_time_empty"),
+        (F.sum(F.col("pct_time_full") * F.col("snapshots")) / F.sum("snapshots")).alias("share_time_full"))
