@@ -137,3 +137,19 @@ def test_importances_and_leaderboard(spark, sf001):
         assert board.count() == 8 and sorted(r.rank for r in board.collect()) == list(range(1, 9))
     finally:
         shutil.rmtree(store)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from tierforge.plans import rates
+
+    def run():
+        return (sorted(map(str, rates.rate_time_dim(spark, sf001).collect())),
+                sorted(map(str, quality.quality_scorecard(spark, sf001).collect())),
+                sorted(map(str, weather.weather_hourly_silver(spark, sf001).collect())))
+
+    before = run()
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert run() == before
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -111,3 +111,29 @@ def utc_instant(c) -> Column:
     x = _col(c)
     sec = F.date_format(x, "ss.SSSSSS").cast("decimal(16,6)")
     return F.make_timestamp(F.year(x), F.month(x), F.dayofmonth(x), F.hour(x), F.minute(x), sec, F.lit("UTC"))
+
+
+def ntz_lit(value) -> Column:
+    """A timestamp_ntz literal built from ISO text, so no session or process time zone shifts it.
+
+    (A Python ``datetime`` literal is a zoned timestamp; casting it to timestamp_ntz would move
+    it by the session offset.) Columns pass through unchanged.
+    """
+    import datetime as _dt
+
+    if isinstance(value, Column):
+        return value
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    if isinstance(value, _dt.datetime):
+        text = value.replace(tzinfo=None).isoformat(sep=" ")
+    elif isinstance(value, _dt.date):
+        text = value.isoformat() + " 00:00:00"
+    else:
+        text = str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
+def hours_between(start, end) -> Column:
+    """Hours from ``start`` to ``end`` (timestamp_ntz, UTC wall time), fractional."""
+    return (F.unix_micros(utc_instant(end)) - F.unix_micros(utc_instant(start))) / 3_600_000_000

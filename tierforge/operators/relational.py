@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tierforge.functions.dates import ntz_lit
+
 
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -171,7 +173,7 @@ def enrich(df: DataFrame, lookup: DataFrame, keys: Sequence[str], label: str, fa
 
 def snapshot_as_of(df: DataFrame, ts_col: str, at) -> DataFrame:
     """Rows of the newest snapshot at or before ``at``; the newest overall when none is."""
-    at_c = F.lit(at).cast("timestamp_ntz") if not isinstance(at, Column) else at
+    at_c = ntz_lit(at)
     s_before = df.where(F.col(ts_col) <= at_c).select(F.max(ts_col)).scalar()
     s_all = df.select(F.max(ts_col)).scalar()
     return df.where(F.col(ts_col) == F.coalesce(s_before, s_all))

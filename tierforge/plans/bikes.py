@@ -6,12 +6,10 @@ JSON types (``renting`` as 0, "0" or false) and malformed values never raise.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierforge.functions.dates import hour_key, iso_weekday, is_weekend
+from tierforge.functions.dates import hour_key, iso_weekday, is_weekend, ntz_lit
 from tierforge.functions.mathx import mean_rounded
 from tierforge.functions.text import snake_label
 from tierforge.operators.contracts import Rule, TableContract, quarantine_by_rules
@@ -90,7 +88,7 @@ def station_status_silver(spark: SparkSession, root: str) -> DataFrame:
 def status_since(spark: SparkSession, root: str, stored: DataFrame) -> DataFrame:
     """Incremental status: only raw rows ingested after the stored maximum snapshot (1970 when empty),
     and only keys not stored yet."""
-    high = stored.select(F.coalesce(F.max("snapshot_at"), F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"))).scalar()
+    high = stored.select(F.coalesce(F.max("snapshot_at"), ntz_lit("1970-01-01 00:00:00"))).scalar()
     raw = read_table(spark, root, "station_readings").where(F.col("ingested_at") > high)
     fresh = status_frame(raw).select(*STATUS_COLUMNS)
     return fresh.join(stored.select("station_id", "snapshot_at"), ["station_id", "snapshot_at"], "left_anti")
@@ -186,7 +184,7 @@ def station_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def refresh_hourly(stored: DataFrame, status: DataFrame, as_of, lookback_hours: int = 3) -> DataFrame:
     """Rebuild buckets from ``lookback_hours`` before the hour of ``as_of``; older buckets stay frozen."""
-    as_of_c = F.lit(as_of).cast("timestamp_ntz") if not hasattr(as_of, "_jc") else as_of
+    as_of_c = ntz_lit(as_of)
     bound = F.date_trunc("hour", as_of_c).cast("timestamp_ntz") - F.make_dt_interval(F.lit(0), F.lit(lookback_hours))
     frozen = stored.where(F.col("hour_bucket") < bound)
     fresh = hourly_frame(status.where(F.col("snapshot_at") >= bound))

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierforge.functions.dates import ntz_lit
 from tierforge.functions.text import collapse_ws
 from tierforge.operators.dimensions import row_hash_changes, scd2_versions, scd3_previous
 from tierforge.operators.relational import latest_per_key
@@ -61,7 +62,7 @@ def customer_scd3(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_changes(spark: SparkSession, root: str, cutoff=dt.datetime(2026, 9, 1)) -> DataFrame:
     buyers = read_table(spark, root, "buyers")
-    old = current_frame(buyers.where(F.col("updated_at") < F.lit(cutoff).cast("timestamp_ntz")))
+    old = current_frame(buyers.where(F.col("updated_at") < ntz_lit(cutoff)))
     new = current_frame(buyers)
     tracked = [F.lower("full_name").alias("full_name"), F.col("email"), F.col("city")]
     return row_hash_changes(old, new, ["customer_id"], tracked)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierforge.functions.dates import date_key, parse_iso_ts_strict
+from tierforge.functions.dates import date_key, ntz_lit, parse_iso_ts_strict
 from tierforge.functions.ladders import ladder_lt
 from tierforge.functions.mathx import safe_ratio
 from tierforge.functions.text import WHITE, blank_as_null, title_case
@@ -123,7 +123,7 @@ def run_market_silver_day(spark: SparkSession, bronze_path: str, silver_path: st
     ds = dt.date.fromisoformat(str(ds))
     day = spark.read.parquet(bronze_path).where(F.col("ds") == F.lit(ds))
     rows = market_silver_frame(day).persist()
-    at = F.lit(processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    at = ntz_lit(processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     audit = {"_processed_at": at, "_source_table": F.lit(source_table), "_contract_version": F.lit(CONTRACT_VERSION)}
     valid = rows.where("is_valid").drop("is_valid", "violations").withColumns(audit)
     reason = F.substring(F.array_join("violations", "; "), 1, 300)

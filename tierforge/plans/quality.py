@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierforge.functions.dates import hours_between, ntz_lit
 from tierforge.operators import profile as prof
 from tierforge.plans.retail import clean_retail
 from tierforge.sources.tables import RAW_TABLES, read_table, table_path
@@ -65,8 +66,7 @@ def quality_scorecard(spark: SparkSession, root: str, as_of=dt.datetime(2026, 10
         (sum(F.count(c) for c in cells) / (F.count(F.lit(1)) * len(cells)) * 100).alias("completeness"),
         (F.count_distinct("txn_id") / F.count(F.lit(1)) * 100).alias("uniqueness"),
         (F.count_if(F.col("sold_at") <= F.col("loaded_at")) / F.count("sold_at") * 100).alias("consistency"),
-        ((F.unix_micros(F.lit(as_of).cast("timestamp_ntz").cast("timestamp"))
-          - F.unix_micros(F.max("loaded_at").cast("timestamp"))) / 3_600_000_000).alias("freshness"))
+        hours_between(F.max("loaded_at"), ntz_lit(as_of)).alias("freshness"))
     # Accuracy joins one row per customer (with its row count) to the master, not every sale.
     per = raw.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
     known = read_table(spark, root, "buyers").select("customer_id").where(F.col("customer_id").isNotNull()).distinct()

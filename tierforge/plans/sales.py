@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierforge.functions.dates import parse_flexible_date
+from tierforge.functions.dates import ntz_lit, parse_flexible_date
 from tierforge.functions.text import blank_as_null
 from tierforge.operators.contracts import sorted_violations, split_quarantine
 from tierforge.operators.relational import latest_per_key
@@ -98,7 +98,7 @@ def write_sales_silver(validated: DataFrame, silver_path: str, quarantine_path:
                        source_table: str = "bronze.sales") -> None:
     """Valid rows to silver and rejected rows (reason ≤ 300 characters) to quarantine, each
     replacing the ``ds`` partitions the batch touches; an empty batch still clears them."""
-    at = F.lit(processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+    at = ntz_lit(processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     audit = {"_processed_at": at, "_source_table": F.lit(source_table), "_contract_version": F.lit(CONTRACT_VERSION)}
     valid, rejected = split_quarantine(validated)
     sinks.write_partitioned(valid.drop("violations").withColumns(audit), silver_path, "ds")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierforge.functions.dates import parse_iso_date, parse_minute_ts
+from tierforge.functions.dates import hours_between, parse_iso_date, parse_minute_ts
 from tierforge.functions.ladders import first_match, ladder_lt
 from tierforge.functions.mathx import clamp, mean_rounded
 from tierforge.plans.check_sql import exact_mean
@@ -142,8 +142,7 @@ def hourly_rows(usable: DataFrame) -> DataFrame:
         "place_id", "raw_id", "issued_at", "_obs", parse_minute_ts("_t").alias("hour_time"),
         F.get("_temp", F.col("_i")).alias("temperature_c"), F.get("_rain", F.col("_i")).alias("precipitation_mm"),
         F.get("_wind", F.col("_i")).alias("wind_kmh"))
-    lead = F.floor((F.unix_micros(F.col("hour_time").cast("timestamp")) - F.unix_micros(
-        F.date_trunc("hour", F.col("_obs")).cast("timestamp"))) / 3_600_000_000).cast("int")
+    lead = F.floor(hours_between(F.date_trunc("hour", F.col("_obs")).cast("timestamp_ntz"), F.col("hour_time"))).cast("int")
     rows = rows.withColumn("lead_hours", lead)
     ok = ~(_in_range(F.col("temperature_c"), -80, 60) | F.coalesce(F.col("precipitation_mm") < 0, F.lit(False))
            | F.coalesce(F.col("wind_kmh") < 0, F.lit(False))) & F.col("hour_time").isNotNull()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tierforge.functions.dates import utc_instant
+from tierforge.functions.dates import ntz_lit, utc_instant
 from tierforge.functions.mathx import mean_rounded
 from tierforge.operators.relational import earliest_per_key, latest_per_key
 from tierforge.plans import bikes
@@ -58,8 +58,8 @@ def dedupe_batch(spark: SparkSession, sink_path: str):
             first.unpersist()
             return
         stored = _read_sink(spark, sink_path, first.schema)
-        seen = stored.where(F.col("ds").between(F.to_date(F.lit(bounds["lo"])), F.to_date(F.lit(bounds["hi"])))
-                            & F.col("snapshot_at").between(F.lit(bounds["lo"]), F.lit(bounds["hi"])))
+        lo, hi = ntz_lit(bounds["lo"]), ntz_lit(bounds["hi"])
+        seen = stored.where(F.col("ds").between(F.to_date(lo), F.to_date(hi)) & F.col("snapshot_at").between(lo, hi))
         fresh = first.join(seen.select("station_id", "snapshot_at"), ["station_id", "snapshot_at"], "left_anti")
         sinks.append(fresh, sink_path, ["ds"])
         first.unpersist()
