@@ -86,3 +86,9 @@ def test_scd3_and_current(spark):
     assert s3[2].previous_email is None and s3[2].email_changed_at is None
     cur = {r.customer_id: r for r in c.current_frame(df).collect()}
     assert cur[1].city == "B"
+
+
+def test_current_matches_check_sql(spark, sf001):
+    from tests.oracle import assert_matches
+
+    assert_matches(c.customer_current(spark, sf001), c.CUSTOMER_CURRENT_SQL, sf001, ["customer_id"])

@@ -66,3 +66,20 @@ def customer_changes(spark: SparkSession, root: str, cutoff=dt.datetime(2026, 9,
     new = current_frame(buyers)
     tracked = [F.lower("full_name").alias("full_name"), F.col("email"), F.col("city")]
     return row_hash_changes(old, new, ["customer_id"], tracked)
+
+
+# Cross-check SQL (DuckDB) for the type 1 table, used by the tests.
+_WS = r"[\s\p{Z}\x{1C}-\x{1F}\x{85}]"
+
+
+def _collapse_sql(c: str) -> str:
+    return f"nullif(regexp_replace(regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g'), '{_WS}+', ' ', 'g'), '')"
+
+
+CUSTOMER_CURRENT_SQL = f"""
+WITH n AS (SELECT DISTINCT customer_id, {_collapse_sql('full_name')} AS full_name, lower({_collapse_sql('email')}) AS email,
+                  {_collapse_sql('city')} AS city, signup_date, updated_at FROM buyers)
+SELECT customer_id, full_name, email, city, signup_date, updated_at FROM n
+QUALIFY row_number() OVER (PARTITION BY customer_id
+                           ORDER BY updated_at DESC, email DESC NULLS LAST, city DESC NULLS LAST, full_name DESC NULLS LAST) = 1
+"""
