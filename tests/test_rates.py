@@ -84,3 +84,10 @@ def test_rate_movers_lists(spark, sf001):
     counts = {r.list: r["count"] for r in out.groupBy("list").count().collect()}
     assert counts.get("dearest", 0) <= 5 and counts.get("movers", 0) <= 15
     assert out.where((F.col("list") == "alert") & (F.abs("value") < 5)).count() == 0
+
+
+def test_rate_dimensions_match_check_sql(spark, sf001):
+    from tests.oracle import assert_matches
+
+    assert_matches(rates.currency_dim(spark, sf001), rates.CURRENCY_DIM_SQL, sf001, ["currency_code"])
+    assert_matches(rates.rate_time_dim(spark, sf001), rates.RATE_TIME_DIM_SQL, sf001, ["time_key"])
