@@ -32,6 +32,8 @@ from tierforge.sources.tables import read_table
 
 CAPACITY = 2048
 GROUPS = 32
+#: Pieces of up to one part in so many of a sequence are small; each split is tried.
+SPLITS = (2, 3, 4)
 
 #: (lengths in order, how many sequences are packed so)
 Pattern = tuple[tuple[int, ...], int]
@@ -80,10 +82,15 @@ def _draw(group: list[list[int]], n: int) -> list[list[int]]:
 
 
 def plan_sequences(counts: Mapping[int, int], capacity: int = CAPACITY, groups: int = GROUPS) -> list[Pattern]:
-    """Sequences that hold ``counts`` (pieces per length, each from 1 to ``capacity``)."""
+    """As few sequences as the scheme finds for ``counts`` (pieces per length, each from 1 to ``capacity``)."""
+    plans = [_plan(counts, capacity, groups, capacity // split) for split in SPLITS]
+    return min(plans, key=lambda plan: sum(n for _, n in plan))
+
+
+def _plan(counts: Mapping[int, int], capacity: int, groups: int, small: int) -> list[Pattern]:
     counts = {k: v for k, v in counts.items() if v}
     out: list[Pattern] = [((capacity,), counts.pop(capacity))] if counts.get(capacity) else []
-    large = _groups({k: v for k, v in counts.items() if k > capacity // 5}, groups)
+    large = _groups({k: v for k, v in counts.items() if k > small}, groups)
     sizes, left = [g[0][0] for g in large], [sum(c for _, c in g) for g in large]
 
     by_room: dict[int, list[Pattern]] = defaultdict(list)
@@ -104,7 +111,7 @@ def plan_sequences(counts: Mapping[int, int], capacity: int = CAPACITY, groups:
                         r.pop()
                 times -= n
 
-    for length in sorted((k for k in counts if k <= capacity // 5), reverse=True):
+    for length in sorted((k for k in counts if k <= small), reverse=True):
         todo = counts[length]
         rooms = sorted(r for r in by_room if r >= length and by_room[r])
         at = 0
