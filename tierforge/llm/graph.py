@@ -16,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     that grows with the logarithm of the longest chain. Minima are taken before rows move, so a
     node with very many links is no burden for one task. An empty table gives no rows.
     """
-    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct(), "links")
+    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
     mark = None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("a", "b")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,9 +44,10 @@ def _slices(data: bytes) -> Iterator[bytes]:
         at = end
 
 
-def word_hashes(text: str | None, fold: bool = True) -> np.ndarray:
-    """A 64-bit hash for each word between white space, A to Z read as lower case if ``fold``."""
-    out = []
+def words_by_line(text: str | None, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash for each word between white space, A to Z read as lower case if ``fold``, and the
+    number of the line it stands in."""
+    out, lines, before = [], [], 0
     for part in _slices((text or "").encode("utf-8", "surrogatepass")):
         b = np.frombuffer(part, "u1")
         gap = np.ones(len(b) + 2, "i1")
@@ -55,7 +57,15 @@ def word_hashes(text: str | None, fold: bool = True) -> np.ndarray:
         total = np.zeros(len(b) + 1, "u8")
         np.cumsum((_FOLDED if fold else BYTES)[b] * UP[:len(b)], out=total[1:])
         out.append(mix((total[ends] - total[starts]) * DOWN[starts]))
-    return np.concatenate(out) if out else np.empty(0, "u8")
+        breaks = np.flatnonzero(b == 10)
+        lines.append(np.searchsorted(breaks, starts) + before)
+        before += len(breaks)
+    return (np.concatenate(out), np.concatenate(lines)) if out else (np.empty(0, "u8"), np.empty(0, "i8"))
+
+
+def word_hashes(text: str | None, fold: bool = True) -> np.ndarray:
+    """The hashes of ``words_by_line`` alone."""
+    return words_by_line(text, fold)[0]
 
 
 def windows(words: np.ndarray, width: int) -> np.ndarray:
@@ -67,3 +77,8 @@ def windows(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         out += words[k:n - width + 1 + k] * UP[k + 1]
     return mix(out + np.uint64(width))
+
+
+def text_key(words: np.ndarray) -> int:
+    """One number for all texts with the same words, given the hashes of their words or shingles in order."""
+    return int.from_bytes(hashlib.blake2b(words.tobytes(), digest_size=8).digest(), "little", signed=True)

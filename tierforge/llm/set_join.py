@@ -16,7 +16,6 @@ documents. It only sets the order of shingles; any order gives the same links.
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 
@@ -27,15 +26,13 @@ from pyspark.sql import functions as F
 
 from tierforge.llm.common import stored
 from tierforge.llm.filters import filter_of, passes
-from tierforge.llm.graph import components
-from tierforge.llm.hashing import windows, word_hashes
+from tierforge.llm.hashing import text_key, windows, word_hashes
+from tierforge.llm.linking import exact_links, link_groups
 from tierforge.sources.tables import read_table
 
 WIDTH = 4
 PERCENT = 85
 _COUNT_BITS, _CHUNK = 21, 1 << 16
-#: Rounds in which list members are compared with a leader, each with other leaders.
-_LEADER_ROUNDS = 3
 
 
 def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
@@ -43,11 +40,6 @@ def shingle_set(words: np.ndarray, width: int) -> np.ndarray:
     return np.unique(windows(words, width))
 
 
-def text_key(words: np.ndarray) -> int:
-    """One number for all texts with the same words."""
-    return int.from_bytes(hashlib.blake2b(words.tobytes(), digest_size=8).digest(), "little", signed=True)
-
-
 def parity_bits(shingles: np.ndarray) -> np.ndarray:
     """For each slot whether an odd number of shingles falls into it, as packed bits.
 
@@ -108,32 +100,28 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): node (equal for texts of the same words), n (size of
+    """For each row of ``docs`` (doc_id, source, text): source, node (equal for texts of the same words), n (size of
     its set), parity table and prefix, the rarest shingles first."""
     counts = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs, width))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             rows = []
-            for doc, text in zip(pdf["doc_id"].astype("Int64"), pdf["text"], strict=True):
+            for doc, source, text in zip(pdf["doc_id"].astype("Int64"), pdf["source"], pdf["text"], strict=True):
                 words = word_hashes(text)
                 s = shingle_set(words, width)
                 n = len(s)
                 rare = np.argsort(counts.value[(s >> np.uint64(64 - _COUNT_BITS)).astype("i8")], kind="stable")
                 prefix = s[rare[:n - -(-percent * n // 100) + 1]] if n else s
-                rows.append((doc, text_key(words), n, parity_bits(s).tobytes(), prefix.view("i8")))
-            out = pd.DataFrame(rows, columns=["doc_id", "node", "n", "parity", "prefix"])
+                rows.append((doc, source, text_key(words), n, parity_bits(s).tobytes(), prefix.view("i8")))
+            out = pd.DataFrame(rows, columns=["doc_id", "source", "node", "n", "parity", "prefix"])
             yield out.astype({"doc_id": "Int64"})
 
-    return docs.mapInPandas(describe, "doc_id bigint, node bigint, n int, parity binary, prefix array<bigint>")
+    return docs.mapInPandas(describe, "doc_id bigint, source bigint, node bigint, n int, parity binary, prefix array<bigint>")
 
 
 def shared_lists(sets: DataFrame) -> DataFrame:
-    """Lists of the inverted index with two different texts or more: token, node, n, place, block.
-
-    Blocks hold sets whose sizes differ little; sets that can be linked lie in the same or in
-    neighbouring blocks.
-    """
+    """Lists of the inverted index with two different texts or more: token, node, n, place."""
     tokens = sets.select("node", F.explode("prefix").alias("token")).groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
     shared = stored(tokens.where("lo <> hi").select("token"), "shared-shingles")
     # Most shingles stand in one text only. A filter of fixed size drops nearly all of them before the join.
@@ -156,41 +144,16 @@ def shared_lists(sets: DataFrame) -> DataFrame:
     return stored(lists.join(shared, "token").distinct(), "index-lists")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold. Parity tables rule most others out; the sets
-    of the rest are taken from the texts anew, as keeping all sets would need more room than the texts."""
+def possible_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that parity tables don't rule out."""
     @F.pandas_udf("boolean")
     def possible(a: pd.Series, b: pd.Series, n_a: pd.Series, n_b: pd.Series) -> pd.Series:
         return pd.Series([may_link(*x, percent) for x in zip(a, b, n_a.tolist(), n_b.tolist(), strict=True)], dtype=bool)
 
-    texts = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    parity = sets.select("node", "doc_id", "n", "parity").join(texts, ["node", "doc_id"]).dropDuplicates(["node"])
-    a = parity.select(F.col("node").alias("a"), F.col("parity").alias("p_a"), F.col("n").alias("n_a"), F.col("doc_id").alias("d_a"))
-    b = parity.select(F.col("node").alias("b"), F.col("parity").alias("p_b"), F.col("n").alias("n_b"), F.col("doc_id").alias("d_b"))
-    close = stored(pairs.join(a, "a").join(b, "b").where(possible("p_a", "p_b", "n_a", "n_b")).select("a", "b", "d_a", "d_b"), "close-pairs")
-    wanted = docs.sparkSession.sparkContext.broadcast(filter_of(close.select(F.explode(F.array("d_a", "d_b")).alias("d")), "d"))
-
-    def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            pdf = pdf[passes(wanted.value, pdf["doc_id"].to_numpy("i8"))]
-            for i in range(0, len(pdf), 500):
-                words = [word_hashes(t) for t in pdf["text"][i:i + 500]]
-                yield pd.DataFrame({"node": [text_key(w) for w in words], "s": [shingle_set(w, width).view("i8") for w in words]})
-
-    nodes = close.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    found = docs.where("doc_id is not null").mapInPandas(shingled, "node bigint, s array<bigint>")
-    found = stored(found.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "shingle-sets")
-
-    @F.pandas_udf("boolean")
-    def linked(x: pd.Series, y: pd.Series) -> pd.Series:
-        out = []
-        for s, t in zip(x, y, strict=True):
-            both = len(np.intersect1d(s, t, assume_unique=True))
-            out.append(100 * both >= percent * (len(s) + len(t) - both))
-        return pd.Series(out, dtype=bool)
-
-    joined = close.select("a", "b").join(found.toDF("a", "s_a"), "a").join(found.toDF("b", "s_b"), "b")
-    return stored(joined.where(linked("s_a", "s_b")).select("a", "b"), "links")
+    one = sets.groupBy("node").agg(F.min("source").alias("source"))
+    parity = sets.select("node", "source", "n", "parity").join(one, ["node", "source"]).dropDuplicates(["node"]).drop("source")
+    return pairs.join(parity.toDF("a", "n_a", "p_a"), "a").join(parity.toDF("b", "n_b", "p_b"), "b").where(
+        possible("p_a", "p_b", "n_a", "n_b")).select("a", "b")
 
 
 def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
@@ -202,42 +165,20 @@ def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     are linked with each other. Rows without a doc_id get the component of their text, NULL if no
     linked row has an id.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text", F.xxhash64("text").alias("source"))
     sets = stored(describe_sets(docs, width, percent), "shingle-prefixes")
     full = sets.where("n > 0")
-    lists = shared_lists(full)
-
-    def near(x: Column, y: Column) -> Column:
-        return 100 * F.least(x, y) >= percent * F.greatest(x, y)
-
-    links = None
-    grouped = lists.withColumn("group", F.col("node"))
-    for turn in range(_LEADER_ROUNDS):
-        # The member that leads a list differs from turn to turn.
-        leaders = grouped.groupBy("token").agg(
-            F.min_by(F.struct("node", "n", "group"), F.xxhash64("node", F.lit(turn))).alias("l"), F.min("group").alias("lo"), F.max("group").alias("hi"))
-        met = grouped.join(leaders.where("lo <> hi"), "token").where(F.col("group") != F.col("l.group")).where(near(F.col("n"), F.col("l.n")))
-        met = met.groupBy(F.col("node").alias("a"), F.col("l.node").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
-        pairs = met.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b"))
-        found = verified(pairs, full, docs, width, percent)
-        links = found if links is None else links.union(found)
-        groups = stored(components(links), "groups")
-        grouped = stored(lists.join(groups, "node", "left").select(*lists.columns, F.coalesce("component", "node").alias("group")), "index-lists")
-
-    # Whatever may still be linked lies in different groups.
-    mixed = grouped.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi").select("token")
-    rest = grouped.join(mixed, "token").withColumn("block", F.floor(F.log("n") / -math.log(percent / 100) + 1e-9).cast("int"))
-    x = rest.select("token", "block", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "place", "group")])
-    y = rest.select("token", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block"),
-                    *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "place", "group")])
-    follow = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    pairs = x.join(y, ["token", "block"]).where(
-        (F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & near(F.col("n_a"), F.col("n_b"))
-        & ((100 + percent) * follow >= percent * (F.col("n_a") + F.col("n_b"))))
-    pairs = pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()
-    links = links.union(verified(pairs, full, docs, width, percent))
-
-    per_text = full.groupBy("node").agg(F.min("doc_id").alias("first")).join(components(links), "node", "left")
+
+    def shingled(text: str) -> list[tuple[int, np.ndarray]]:
+        words = word_hashes(text)
+        return [(text_key(words), shingle_set(words, width))]
+
+    def links(pairs: DataFrame) -> DataFrame:
+        return exact_links(possible_links(pairs, full, percent), full, docs, shingled, percent)
+
+    groups = link_groups(shared_lists(full), links, percent)
+
+    per_text = full.groupBy("node").agg(F.min("doc_id").alias("first")).join(groups, "node", "left")
     per_text = stored(per_text.withColumn("component", F.coalesce("component", "node")), "text-groups")
     smallest = per_text.groupBy("component").agg(F.min("first").alias("component_id"))
     per_text = per_text.join(smallest, "component").select("node", "component_id")
