@@ -27,6 +27,15 @@ def shuffle_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
+def where_computed(df: DataFrame, condition: Column) -> DataFrame:
+    """Filter by computed columns as they are.
+
+    A plain filter is pushed below the projections that compute them, which copies their expressions
+    into it once per use. The row number is not deterministic to the optimizer, so it stays above.
+    """
+    return df.withColumn("_row", F.monotonically_increasing_id()).where(condition & (F.col("_row") >= 0)).drop("_row")
+
+
 def whole_text(text: Column | str) -> Column:
     """The text, with NULL read as an empty one."""
     return F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))

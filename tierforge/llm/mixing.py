@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierforge.llm.common import shuffle_partitions, stored, whole_text
+from tierforge.llm.common import shuffle_partitions, stored, where_computed, whole_text
 from tierforge.sources.tables import read_table
 
 _MINE = ("_size", "_key")
@@ -102,7 +102,7 @@ def mix_to_weights(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0),
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (5.0, 2.0, 1.0), max_epochs: float = 3.0, seed: int = 17) -> DataFrame:
     """The documents of the mix itself, with the columns of ``docs``: one row per epoch in which a
     document is taken, and the document at a source's cut shortened to the words it still gives."""
-    mixed = mix_to_weights(docs, weights, max_epochs, seed).where(F.col("taken") > 0)
+    mixed = where_computed(mix_to_weights(docs, weights, max_epochs, seed), F.col("taken") > 0)
     epochs = F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))
     mixed = mixed.withColumn("_epoch", F.explode(epochs))
     words_left = (F.col("taken") - (F.col("_epoch") - 1) * F.col("size")).cast("int")

@@ -95,6 +95,11 @@ def _holds(rule: Rule) -> Column:
     return out
 
 
+def _binned(rule: Rule, cuts: dict[str, list[float]]) -> Rule:
+    """The rule on bin numbers: a value's bin is the number of thresholds below it."""
+    return tuple(Condition(c.feature, c.above, cuts[c.feature].index(c.threshold)) for c in rule)
+
+
 def _gain(p: float, n: float, p0: float, n0: float) -> float:
     """Information gained for the covered positives when a rule narrows from (p0, n0) to (p, n)."""
     if p <= 0:
@@ -105,15 +110,10 @@ def _gain(p: float, n: float, p0: float, n0: float) -> float:
 def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Condition | None, float]:
     """The threshold with the highest gain. One aggregate counts both classes per (feature, bin);
     running sums over the bins give the counts on either side of every threshold."""
-    usable = [f for f in cuts if cuts[f]]
-    if not usable:
-        return None, 0.0
-    bins = [F.struct(F.lit(f).alias("f"), sum((F.when(F.col(f) > t, 1).otherwise(0) for t in cuts[f]), F.lit(0)).alias("b")) for f in usable]
-    counted = rows.select("bad", F.explode(F.array(*bins)).alias("x")).groupBy("x.f", "x.b").agg(
-        F.sum("bad").alias("p"), F.sum(1 - F.col("bad")).alias("n")).collect()
+    counted = rows.unpivot(["bad"], list(FEATURES), "f", "b").groupBy("f", "b").agg(F.sum("bad").alias("p"), F.sum(1 - F.col("bad")).alias("n")).collect()
     per = {(r["f"], r["b"]): (r["p"], r["n"]) for r in counted}
     best, top = None, 0.0
-    for f in usable:
+    for f in cuts:
         side = [per.get((f, b), (0, 0)) for b in range(len(cuts[f]) + 1)]
         p0, n0 = sum(x[0] for x in side), sum(x[1] for x in side)
         if not p0:
@@ -145,18 +145,21 @@ def learn_rules(labelled: DataFrame, bins: int = 24, max_rules: int = 8, max_con
     if some[0] is None or rest[0] is None:
         return []
     cuts = {f: _between(sorted({*some[f], *rest[f]})) for f in FEATURES}
+    # Bin numbers are worked out once; every later step only compares small numbers.
+    bins = [F.size(F.filter(F.array(*[F.lit(float(t)) for t in cuts[f]]).cast("array<double>"), lambda t, f=f: t < F.col(f))).alias(f) for f in FEATURES]
+    rows = stored(rows.select("bad", "prune", *bins), "binned-statistics")
     rules: list[Rule] = []
     while len(rules) < max_rules:
         rule: Rule = ()
         grow = rows.where(~F.col("prune"))
         while len(rule) < max_conditions:
-            found, gain = _best_condition(grow.where(_holds(rule)), cuts)
+            found, gain = _best_condition(grow.where(_holds(_binned(rule, cuts))), cuts)
             if found is None or gain <= 0:
                 break
             rule = (*rule, found)
         if not rule:
             break
-        held = rows.where("prune").agg(*[F.count_if(_holds(rule[:k]) & (F.col("bad") == b)).alias(f"c{k}_{b}")
+        held = rows.where("prune").agg(*[F.count_if(_holds(_binned(rule[:k], cuts)) & (F.col("bad") == b)).alias(f"c{k}_{b}")
                                          for k in range(1, len(rule) + 1) for b in (0, 1)]).first()
         worth = {k: (held[f"c{k}_1"] - held[f"c{k}_0"]) / max(1, held[f"c{k}_1"] + held[f"c{k}_0"]) for k in range(1, len(rule) + 1)}
         k = max(worth, key=lambda j: (round(worth[j], 3), -j))
@@ -164,7 +167,7 @@ def learn_rules(labelled: DataFrame, bins: int = 24, max_rules: int = 8, max_con
         if p < min_covered or p < min_precision * (p + n):
             break
         rules.append(rule[:k])
-        rows = rows.where(~_holds(rule[:k]))
+        rows = rows.where(~_holds(_binned(rule[:k], cuts)))
     return rules
 
 
