@@ -127,6 +127,12 @@ def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Cond
     return best, top
 
 
+def _below(feature: str, cuts: list[float]) -> Column:
+    """How many of the thresholds lie below the value."""
+    thresholds = F.array(*[F.lit(float(t)) for t in cuts]).cast("array<double>")
+    return F.size(F.filter(thresholds, lambda t: t < F.col(feature)))
+
+
 def _between(values: list[float]) -> list[float]:
     """Thresholds halfway between neighbouring values, so a rule keeps its distance from both classes."""
     return [(a + b) / 2 for a, b in zip(values, values[1:], strict=False)]
@@ -146,7 +152,7 @@ def learn_rules(labelled: DataFrame, bins: int = 24, max_rules: int = 8, max_con
         return []
     cuts = {f: _between(sorted({*some[f], *rest[f]})) for f in FEATURES}
     # Bin numbers are worked out once; every later step only compares small numbers.
-    bins = [F.size(F.filter(F.array(*[F.lit(float(t)) for t in cuts[f]]).cast("array<double>"), lambda t, f=f: t < F.col(f))).alias(f) for f in FEATURES]
+    bins = [_below(f, cuts[f]).alias(f) for f in FEATURES]
     rows = stored(rows.select("bad", "prune", *bins), "binned-statistics")
     rules: list[Rule] = []
     while len(rules) < max_rules:
