@@ -51,7 +51,7 @@ def exact_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, sets_of: Ca
     def chosen(some: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
         keep = passes(names.value, np.array([n for n, _ in some], "i8"))
         some = [x for x, k in zip(some, keep, strict=True) if k]
-        return pd.DataFrame({"node": [n for n, _ in some], "s": [s.view("i8") for _, s in some]}).astype({"node": "i8"})
+        return pd.DataFrame({"node": pd.Series([n for n, _ in some], dtype="i8"), "s": pd.Series([s.view("i8") for _, s in some], dtype=object)})
 
     found = docs.select("source", "text").mapInPandas(make, "node bigint, s array<bigint>")
     found = stored(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "sets")
