@@ -214,7 +214,7 @@ def json_records(text: str | None, fmt: str | None) -> list | None:
     try:
         if fmt == "jsonl":
             out = []
-            for line in text.splitlines():
+            for line in text.split("\n"):
                 if not line.strip():
                     continue
                 node = _document(line)

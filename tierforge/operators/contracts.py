@@ -75,7 +75,7 @@ def quarantine_by_rules(df: DataFrame, rules: Sequence[Rule], key_cols: Sequence
     """One row per (row, broken rule) with the rule's description and the record as JSON text."""
     tagged = df.select(
         *key_cols,
-        F.to_json(F.struct(*[F.col(c) for c in record_cols])).alias("record"),
+        F.to_json(F.struct(*[F.col(c) for c in record_cols]), {"ignoreNullFields": "false"}).alias("record"),
         F.explode(F.filter(
             F.array(*[F.when(F.coalesce(F.expr(r.quarantine_if), F.lit(False)),
                              F.struct(F.lit(r.name).alias("rule"), F.lit(r.description).alias("description")))

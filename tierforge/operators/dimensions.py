@@ -50,26 +50,20 @@ def scd2_versions(rows: DataFrame, key: str, tracked: Sequence[str], at: str, or
 
 def merge_scd2(history: DataFrame, batch: DataFrame, key: str, tracked: Sequence[str], at: str,
                order_cols: Sequence[str], compare: dict | None = None) -> DataFrame:
-    """Merge new change rows into a stored history, closing each open version it supersedes.
+    """Merge new change rows into a stored history, in whatever order they arrive.
 
-    Closed versions stay as stored. The open version of each touched key is re-derived together
-    with the key's new rows, so at most one current row per key remains.
+    The versions of each touched key are derived anew from its stored versions and the new rows, so a
+    late row splits the version that covers it, intervals never overlap and one version stays current.
     """
     touched = batch.select(key).distinct()
-    stored_open = history.where("is_current").join(touched, key, "left_semi")
     untouched = history.join(touched, key, "left_anti")
-    closed = history.where(~F.col("is_current")).join(touched, key, "left_semi")
-    reopened = stored_open.select(key, *tracked, F.col("valid_from").alias(at))
+    stored = history.join(touched, key, "left_semi").select(key, *tracked, F.col("valid_from").alias(at))
     extra = [c for c in order_cols if c not in tracked and c != at]
     for c in extra:
-        reopened = reopened.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
-    fresh_rows = reopened.unionByName(batch.select(key, *tracked, at, *extra))
-    order = [F.col(c) for c in order_cols]
-    fresh = scd2_versions(fresh_rows, key, tracked, at, order, compare)
-    base = closed.groupBy(key).agg(F.max("version").alias("_base"))
-    fresh = fresh.join(base, key, "left").withColumn(
-        "version", (F.col("version") + F.coalesce("_base", F.lit(0))).cast("int")).drop("_base")
-    return untouched.unionByName(closed).unionByName(fresh.select(*history.columns))
+        stored = stored.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
+    rows = stored.unionByName(batch.select(key, *tracked, at, *extra))
+    fresh = scd2_versions(rows, key, tracked, at, [F.col(c) for c in order_cols], compare)
+    return untouched.unionByName(fresh.select(*history.columns))
 
 
 def scd3_previous(versions: DataFrame, key: str, col: str, at: str = "valid_from") -> DataFrame:

@@ -63,18 +63,18 @@ def quality_scorecard(spark: SparkSession, root: str, as_of=dt.datetime(2026, 10
     cells = ["product", "branch", "quantity", "unit_price", "sold_at", "customer_id"]
     a = raw.agg(
         F.count(F.lit(1)).alias("rows"),
-        (sum(F.count(c) for c in cells) / (F.count(F.lit(1)) * len(cells)) * 100).alias("completeness"),
-        (F.count_distinct("txn_id") / F.count(F.lit(1)) * 100).alias("uniqueness"),
-        (F.count_if(F.col("sold_at") <= F.col("loaded_at")) / F.count("sold_at") * 100).alias("consistency"),
+        (F.try_divide(sum(F.count(c) for c in cells), F.count(F.lit(1)) * len(cells)) * 100).alias("completeness"),
+        (F.try_divide(F.count_distinct("txn_id"), F.count(F.lit(1))) * 100).alias("uniqueness"),
+        (F.try_divide(F.count_if(F.col("sold_at") <= F.col("loaded_at")), F.count("sold_at")) * 100).alias("consistency"),
         hours_between(F.max("loaded_at"), ntz_lit(as_of)).alias("freshness"))
     # Accuracy joins one row per customer (with its row count) to the master, not every sale.
     per = raw.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
     known = read_table(spark, root, "buyers").select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     acc = per.join(known.withColumn("_known", F.lit(True)), "customer_id", "left").select(
-        (F.sum(F.when(F.col("_known"), F.col("_n"))) / F.sum("_n") * 100).alias("accuracy"))
+        (F.try_divide(F.sum(F.when(F.col("_known"), F.col("_n"))), F.sum("_n")) * 100).alias("accuracy"))
     a = a.join(acc, how="left")
     validity = clean_retail(read_table(spark, root, "retail_txns")).select(
-        (F.count_if("is_valid") / F.count(F.lit(1)) * 100).alias("validity"))
+        (F.try_divide(F.count_if("is_valid"), F.count(F.lit(1))) * 100).alias("validity"))
     j = a.join(validity, how="left")
     dims = [("completeness", 95.0, ">="), ("uniqueness", 100.0, "=="), ("validity", 100.0, "=="),
             ("consistency", 98.0, ">="), ("accuracy", 99.0, ">="), ("freshness", 24.0, "<")]

@@ -15,6 +15,7 @@ keeps the nearest catalogue entry by edit distance — an equi-join, never a cro
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,9 @@ from tierforge.sources.tables import read_table
 UNKNOWN_PRODUCT = "DESCONOCIDO"
 UNKNOWN_CUSTOMER = -1
 
+#: Branches of the chain. A label that isn't one of them may be a typo, however many sales carry it.
+BRANCHES = ("ALAMEDA", "CENTRO", "ESTACIÓN", "LA LOMA", "LOS TILOS", "MERCADO", "MIRADOR", "NORTE", "PARQUE SOL", "PUERTO VIEJO", "RIBERA", "SUR")
+
 
 class RuleFailure(RuntimeError):
     """A rule with action 'fail' was violated; nothing is written."""
@@ -42,13 +46,6 @@ class ActionRule:
     fix: Column | None = None
 
 
-def branch_catalogue(rows: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Known branches: labels that carry at least ``min_share`` of all rows."""
-    total = rows.select(F.count(F.lit(1))).scalar()
-    counts = rows.where(F.col("branch").isNotNull()).groupBy("branch").agg(F.count(F.lit(1)).alias("n"))
-    return counts.where(F.col("n") >= total * min_share).select(F.col("branch").alias("entry"))
-
-
 def correct_labels(rows: DataFrame, col: str, catalogue: DataFrame, max_distance: int = 2) -> DataFrame:
     """Replace labels missing from the catalogue by the nearest entry of the same soundex block."""
     labels = rows.select(col).where(F.col(col).isNotNull()).distinct().join(
@@ -83,12 +80,14 @@ def apply_rule_actions(rows: DataFrame, rules: list[ActionRule]) -> DataFrame:
     return out.withColumn("disposition", F.when(quarantined, "quarantine").otherwise("keep"))
 
 
-def rule_actions(spark: SparkSession, root: str) -> DataFrame:
+def rule_actions(spark: SparkSession, root: str, branches: Sequence[str] = BRANCHES) -> DataFrame:
+    """Sales with the actions of their broken rules applied; branch typos are corrected from ``branches``."""
+    catalogue = spark.createDataFrame([(b,) for b in branches], "entry string")
     txns = read_table(spark, root, "retail_txns")
     rows = latest_per_key(txns, ["txn_id"], [F.col("loaded_at")]).select(
         "txn_id", upper_key("product").alias("product"), upper_key("branch").alias("branch"), "quantity", "unit_price",
         "sold_at", "customer_id", "loaded_at")
-    rows = correct_labels(rows, "branch", branch_catalogue(rows))
+    rows = correct_labels(rows, "branch", catalogue)
     known = read_table(spark, root, "buyers").select("customer_id").distinct().withColumn("_known", F.lit(True))
     rows = rows.join(broadcast_if_small(known), "customer_id", "left")
     rules = [

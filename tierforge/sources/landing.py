@@ -63,12 +63,11 @@ def inspect_files(files: DataFrame) -> DataFrame:
                           lambda line: F.length(trim_ws(line)) > 0)
     f = f.withColumn("_data_lines", F.when(is_csv, data_lines))
     missing = F.size(F.array_except(F.array(*[F.lit(c) for c in REQUIRED]), F.col("columns"))) > 0
-    empty = F.length(F.coalesce(trim_ws(F.col("_text")), F.lit(""))) == 0
     error = (
         F.when(~ext.isin(*FORMATS), "extension")
         .when(~utf8, "encoding")
-        .when((F.length("content") == 0) | empty, "parse")
-        .when(is_csv & ~F.col("_header_line").contains(","), "delimiter")
+        .when(F.length("content") == 0, "parse")
+        .when(is_csv & ~F.coalesce(F.col("_header_line"), F.lit("")).contains(","), "delimiter")
         .when(is_json & F.col("_records").isNull(), "parse")
         .when(missing, "missing_column")
     )

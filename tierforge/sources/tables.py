@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 RAW_TABLES = (
     "market_snapshots",
@@ -23,6 +25,21 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def missing_path(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def stream_table(spark: SparkSession, root: str, name: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
+    """One raw table as a stream of its files, whether it is a single file or a folder of part files.
+
+    A stream can't start from a plain file path; a pattern that matches only this name works for both.
+    """
+    path = table_path(root, name)
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", "false")
+            .parquet(f"{path[:-1]}[{path[-1]}]"))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(root, name))

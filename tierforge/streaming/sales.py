@@ -9,10 +9,12 @@ the stream checkpoint; the manifest marks every taken file (the landing data is
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierforge.sources.tables import missing_path, stream_table
 from tierforge.plans.sales import SILVER_COLUMNS, bronze_rows, validate_sales
 from tierforge.session import scratch_dir
 from tierforge.sources import landing
@@ -26,8 +28,10 @@ FILES_SCHEMA = T.StructType([
 def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
     try:
         return spark.read.parquet(path).where(F.col("batch_id") < batch_id)
-    except Exception:
-        return None
+    except AnalysisException as e:
+        if missing_path(e):
+            return None
+        raise
 
 
 def ingest_batch(spark: SparkSession, out: str):
@@ -52,18 +56,14 @@ def run_sales_ingest(spark: SparkSession, source: DataFrame, out: str, checkpoin
     q.trigger(**(trigger or {"availableNow": True})).start().awaitTermination()
 
 
-def files_stream(spark: SparkSession, folder: str, glob: str, files_per_trigger: int = 1) -> DataFrame:
-    return (spark.readStream.schema(FILES_SCHEMA).option("pathGlobFilter", glob)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
-
-
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
     parts = []
     for side in ("silver", "quarantine"):
         try:
             parts.append(spark.read.parquet(f"{out}/{side}").select(*SILVER_COLUMNS))
-        except Exception:
-            continue
+        except AnalysisException as e:
+            if not missing_path(e):
+                raise
     if not parts:
         return spark.createDataFrame([], validate_sales(spark.createDataFrame([], bronze_schema(spark))).select(*SILVER_COLUMNS).schema)
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
@@ -75,5 +75,5 @@ def bronze_schema(spark: SparkSession) -> T.StructType:
 
 def stream_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_dir(spark, "stream-sales")
-    run_sales_ingest(spark, files_stream(spark, root, "sales_files.parquet"), f"{work}/out", f"{work}/ckpt")
+    run_sales_ingest(spark, stream_table(spark, root, "sales_files", FILES_SCHEMA), f"{work}/out", f"{work}/ckpt")
     return ingested_rows(spark, f"{work}/out")

@@ -11,10 +11,12 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tierforge.sources.tables import missing_path, stream_table
 from tierforge.functions.dates import ntz_lit, utc_instant
 from tierforge.functions.mathx import mean_rounded
 from tierforge.operators.relational import earliest_per_key, latest_per_key
@@ -29,12 +31,6 @@ CURRENT_COLUMNS = ["station_id", "snapshot_at", "network_id", "station_name", "l
 SILVER_STREAM_COLUMNS = ["raw_id", *bikes.STATUS_COLUMNS]
 
 
-def raw_stream(spark: SparkSession, folder: str, glob: str, schema: T.StructType, files_per_trigger: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` matching ``glob`` as a stream, oldest files first."""
-    return (spark.readStream.schema(schema).option("pathGlobFilter", glob).option("maxFilesPerTrigger", files_per_trigger)
-            .option("latestFirst", "false").parquet(folder))
-
-
 def status_rows(raw: DataFrame) -> DataFrame:
     """Stateless part of the status silver: parse, filter operational readings, derive."""
     rows = bikes.derive_status(bikes.operational(bikes.parse_readings(raw)))
@@ -44,8 +40,10 @@ def status_rows(raw: DataFrame) -> DataFrame:
 def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as e:
+        if missing_path(e):
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def dedupe_batch(spark: SparkSession, sink_path: str):
@@ -142,7 +140,7 @@ def run_station_current(spark: SparkSession, silver_path: str, table_path: str,
 
 def _dedupe_into(spark: SparkSession, root: str, work: str) -> str:
     silver = f"{work}/silver"
-    run_station_dedupe(spark, raw_stream(spark, root, "station_readings.parquet", RAW_SCHEMA), silver, f"{work}/ckpt-dedupe")
+    run_station_dedupe(spark, stream_table(spark, root, "station_readings", RAW_SCHEMA), silver, f"{work}/ckpt-dedupe")
     return silver
 
 
