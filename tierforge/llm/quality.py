@@ -5,7 +5,8 @@ threshold at a time by information gain on two thirds of the labelled documents,
 rest, and leaves the documents it covers out of the search for the next rule. The finished list is
 an ordered Spark ``CASE WHEN`` expression that anyone can read.
 
-Growing needs only counts per (statistic, bin), so each step is one small aggregate.
+Spark computes the statistics and counts the labelled documents per combination of bins. The search
+reads only those counts: at most one for each of the ``max_labels`` documents that rules are fitted on.
 """
 
 from __future__ import annotations
@@ -95,9 +96,21 @@ def _holds(rule: Rule) -> Column:
     return out
 
 
-def _binned(rule: Rule, cuts: dict[str, list[float]]) -> Rule:
-    """The rule on bin numbers: a value's bin is the number of thresholds below it."""
-    return tuple(Condition(c.feature, c.above, cuts[c.feature].index(c.threshold)) for c in rule)
+#: A threshold while rules are searched for: number of the statistic, whether values above it are
+#: covered, number of the threshold.
+Step = tuple[int, bool, int]
+#: Labelled documents with the same statistics: bad, held back for pruning, bin of each statistic, how many.
+Cell = tuple[int, bool, tuple[int, ...], int]
+
+
+def _covered(steps: list[Step], cells: list[Cell]) -> list[Cell]:
+    return [c for c in cells if all((c[2][f] > t) == above for f, above, t in steps)]
+
+
+def _classes(cells: list[Cell]) -> tuple[int, int]:
+    """How many bad and other documents the cells hold."""
+    bad = sum(c[3] for c in cells if c[0])
+    return bad, sum(c[3] for c in cells) - bad
 
 
 def _gain(p: float, n: float, p0: float, n0: float) -> float:
@@ -107,24 +120,22 @@ def _gain(p: float, n: float, p0: float, n0: float) -> float:
     return p * (math.log2(p / (p + n)) - math.log2(p0 / (p0 + n0)))
 
 
-def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> tuple[Condition | None, float]:
-    """The threshold with the highest gain. One aggregate counts both classes per (feature, bin);
-    running sums over the bins give the counts on either side of every threshold."""
-    counted = rows.unpivot(["bad"], list(FEATURES), "f", "b").groupBy("f", "b").agg(F.sum("bad").alias("p"), F.sum(1 - F.col("bad")).alias("n")).collect()
-    per = {(r["f"], r["b"]): (r["p"], r["n"]) for r in counted}
+def _best_step(cells: list[Cell], n_cuts: list[int]) -> Step | None:
+    """The threshold with the highest gain: running sums over the bins of a statistic give the
+    counts on either side of each of its thresholds."""
+    p0, n0 = _classes(cells)
     best, top = None, 0.0
-    for f in cuts:
-        side = [per.get((f, b), (0, 0)) for b in range(len(cuts[f]) + 1)]
-        p0, n0 = sum(x[0] for x in side), sum(x[1] for x in side)
-        if not p0:
-            return None, 0.0
+    for f, cuts in enumerate(n_cuts):
+        good, bad = [0] * (cuts + 1), [0] * (cuts + 1)
+        for c in cells:
+            (bad if c[0] else good)[c[2][f]] += c[3]
         p = n = 0
-        for b, t in enumerate(cuts[f]):
-            p, n = p + side[b][0], n + side[b][1]
+        for t in range(cuts):
+            p, n = p + bad[t], n + good[t]
             for above, (pp, nn) in ((False, (p, n)), (True, (p0 - p, n0 - n))):
                 if (g := _gain(pp, nn, p0, n0)) > top + 1e-9:
-                    best, top = Condition(f, above, t), g
-    return best, top
+                    best, top = (f, above, t), g
+    return best
 
 
 def _below(feature: str, cuts: list[float]) -> Column:
@@ -140,40 +151,38 @@ def _between(values: list[float]) -> list[float]:
 
 def learn_rules(labelled: DataFrame, bins: int = 24, max_rules: int = 8, max_conditions: int = 4, min_precision: float = 0.9,
                 min_covered: int = 5) -> list[Rule]:
-    """Ordered rules that pick the documents with ``bad`` = 1 from a table of ``FEATURES``.
+    """Ordered rules that pick the documents with ``bad`` = 1 from a table of ``FEATURES``, which
+    ``labelled_statistics`` keeps to a bounded number of rows.
 
     A rule is kept if at least ``min_precision`` of the documents it covers in the pruning part
     are bad and it covers ``min_covered`` there. No labelled row, or one class only, gives no rule.
     """
     rows = labelled.select(*FEATURES, F.col("bad").cast("int").alias("bad"), (F.pmod(F.xxhash64(*FEATURES), F.lit(3)) == 0).alias("prune"))
-    some = rows.where("bad = 1").agg(*[F.percentile_approx(f, [i / bins for i in range(bins)], 10000).alias(f) for f in FEATURES]).first()
-    rest = rows.where("bad = 0").agg(*[F.percentile_approx(f, [i / bins for i in range(1, bins)] + [0.995, 1.0], 10000).alias(f) for f in FEATURES]).first()
-    if some[0] is None or rest[0] is None:
+    points = {1: [i / bins for i in range(bins)], 0: [i / bins for i in range(1, bins)] + [0.995, 1.0]}
+    marks = rows.agg(*[F.percentile_approx(F.when(F.col("bad") == b, F.col(f)), points[b], 10000).alias(f"{f}_{b}") for f in FEATURES for b in (0, 1)]).first()
+    if any(m is None for m in marks):
         return []
-    cuts = {f: _between(sorted({*some[f], *rest[f]})) for f in FEATURES}
-    # Bin numbers are worked out once; every later step only compares small numbers.
-    bins = [_below(f, cuts[f]).alias(f) for f in FEATURES]
-    rows = stored(rows.select("bad", "prune", *bins), "binned-statistics")
+    cuts = {f: _between(sorted({*marks[f"{f}_0"], *marks[f"{f}_1"]})) for f in FEATURES}
+    counted = rows.groupBy("bad", "prune", *[_below(f, cuts[f]).alias(f"{f}_bin") for f in FEATURES]).count()
+    cells: list[Cell] = [(r[0], r[1], tuple(r[2:-1]), r[-1]) for r in counted.collect()]
+
+    n_cuts = [len(cuts[f]) for f in FEATURES]
     rules: list[Rule] = []
     while len(rules) < max_rules:
-        rule: Rule = ()
-        grow = rows.where(~F.col("prune"))
-        while len(rule) < max_conditions:
-            found, gain = _best_condition(grow.where(_holds(_binned(rule, cuts))), cuts)
-            if found is None or gain <= 0:
-                break
-            rule = (*rule, found)
-        if not rule:
+        steps: list[Step] = []
+        grow, held = [c for c in cells if not c[1]], [c for c in cells if c[1]]
+        while len(steps) < max_conditions and (step := _best_step(_covered(steps, grow), n_cuts)):
+            steps.append(step)
+        if not steps:
             break
-        held = rows.where("prune").agg(*[F.count_if(_holds(_binned(rule[:k], cuts)) & (F.col("bad") == b)).alias(f"c{k}_{b}")
-                                         for k in range(1, len(rule) + 1) for b in (0, 1)]).first()
-        worth = {k: (held[f"c{k}_1"] - held[f"c{k}_0"]) / max(1, held[f"c{k}_1"] + held[f"c{k}_0"]) for k in range(1, len(rule) + 1)}
-        k = max(worth, key=lambda j: (round(worth[j], 3), -j))
-        p, n = held[f"c{k}_1"], held[f"c{k}_0"]
+        kept = {k: _classes(_covered(steps[:k], held)) for k in range(1, len(steps) + 1)}
+        k = max(kept, key=lambda j: (round((kept[j][0] - kept[j][1]) / max(1, sum(kept[j])), 3), -j))
+        p, n = kept[k]
         if p < min_covered or p < min_precision * (p + n):
             break
-        rules.append(rule[:k])
-        rows = rows.where(~_holds(_binned(rule[:k], cuts)))
+        rules.append(tuple(Condition(FEATURES[f], above, cuts[FEATURES[f]][t]) for f, above, t in steps[:k]))
+        gone = set(_covered(steps[:k], cells))
+        cells = [c for c in cells if c not in gone]
     return rules
 
 
