@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 from tierforge.llm.common import stored
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether every node of distinct ``edges`` (a, b), a > b, is a centre or hangs on one centre only."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("hangs")).union(edges.select("b", F.lit(0)))
+    per_node = ends.groupBy("node").agg(F.sum("hangs").alias("centres"), F.min("hangs").alias("hangs_only"))
+    return per_node.where("centres > 1 or (centres = 1 and hangs_only = 0)").isEmpty()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b); component is the smallest node reached.
 
@@ -17,7 +24,6 @@ def components(links: DataFrame) -> DataFrame:
     node with very many links is no burden for one task. An empty table gives no rows.
     """
     edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b")
-    mark = None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("a", "b")
         least = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
@@ -26,7 +32,5 @@ def components(links: DataFrame) -> DataFrame:
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a > b").distinct()
         edges = stored(small, "links")
-        now = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
-        if mark == now:
+        if are_stars(edges):
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())
-        mark = now
