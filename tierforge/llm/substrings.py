@@ -133,8 +133,9 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             yield pdf[passes(shared.value, pdf["gram"].to_numpy())]
 
     found = stored(found.mapInPandas(keep, found.schema).join(grams, "gram"), "shared-places")
-    alike = found.groupBy("gram", "around", "mixed").agg(F.count(F.lit(1)).alias("n"))
-    alone = stored(alike.where("mixed and n = 1").select("gram", "around"), "single-places")
+    alike = found.where("mixed").groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"))
+    alike = stored(alike, "mixed-places")
+    alone = alike.where("n = 1").select("gram", "around")
     whole = found.join(alone, ["gram", "around"], "left_anti").select("text_id", "start", "stop")
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -147,8 +148,9 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
                                         "bytes": [data[first[i]:last[i] + length] for i in at]})
 
     schema = "gram bigint, around bigint, before int, bytes binary"
-    variants = docs.mapInPandas(_joined(surroundings), schema).join(grams.where("mixed").select("gram"), "gram")
-    variants = stored(variants.dropDuplicates(["gram", "around"]), "surroundings")
+    # Copies go before rows move, and both keys deal them out: one common anchor may have most places.
+    variants = docs.mapInPandas(_joined(surroundings), schema).dropDuplicates(["gram", "around"])
+    variants = stored(variants.join(alike.select("gram", "around"), ["gram", "around"]), "surroundings")
     many = variants.groupBy("gram").count().where(F.col("count") > MAX_SORTED).select("gram")
     many = stored(many, "frequent-anchors")
     parts = _sorted_repeats(variants.join(many, "gram", "left_anti"), length).union(_counted_repeats(variants.join(many, "gram"), length))
