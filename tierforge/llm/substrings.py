@@ -136,7 +136,14 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     alike = found.where("mixed").groupBy("gram", "around").agg(F.count(F.lit(1)).alias("n"))
     alike = stored(alike, "mixed-places")
     alone = alike.where("n = 1").select("gram", "around")
-    whole = found.join(alone, ["gram", "around"], "left_anti").select("text_id", "start", "stop")
+    # Places that hold a large share of all rows are repeated for certain and skip the joins by place.
+    # Fewer than eight for each partition can be that large, so their list is safe to broadcast.
+    total = alike.agg(F.sum("n")).first()[0] or 0
+    large = (F.col("n") > 1) & (F.col("n") * 8 * shuffle_partitions(docs) > total)
+    frequent = F.broadcast(alike.where(large).select("gram", "around"))
+    rest = found.where("mixed").join(frequent, ["gram", "around"], "left_anti")
+    whole = (found.where("not mixed").union(found.where("mixed").join(frequent, ["gram", "around"], "left_semi").select(*found.columns))
+             .union(rest.join(alone, ["gram", "around"], "left_anti").select(*found.columns)).select("text_id", "start", "stop"))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -154,7 +161,7 @@ def repeated_stretches(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     many = variants.groupBy("gram").count().where(F.col("count") > MAX_SORTED).select("gram")
     many = stored(many, "frequent-anchors")
     parts = _sorted_repeats(variants.join(many, "gram", "left_anti"), length).union(_counted_repeats(variants.join(many, "gram"), length))
-    partly = found.join(alone, ["gram", "around"]).join(parts, ["gram", "around"]).select(
+    partly = rest.join(alone, ["gram", "around"]).join(parts, ["gram", "around"]).select(
         "text_id", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("stop"))
     return whole.union(partly).groupBy("text_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
 
