@@ -78,7 +78,7 @@ def link_groups(lists: DataFrame, links: Callable[[DataFrame], DataFrame], perce
     def near(x: Column, y: Column) -> Column:
         return 100 * F.least(x, y) >= percent * F.greatest(x, y)
 
-    found, grouped = None, lists.withColumn("group", F.col("node"))
+    groups, grouped = None, lists.withColumn("group", F.col("node"))
     for turn in range(LEADER_ROUNDS):
         # Another member leads a list each time.
         leaders = grouped.groupBy("token").agg(
@@ -86,8 +86,8 @@ def link_groups(lists: DataFrame, links: Callable[[DataFrame], DataFrame], perce
         met = grouped.join(leaders.where("lo <> hi"), "token").where((F.col("group") != F.col("l.group")) & near(F.col("n"), F.col("l.n")))
         met = met.groupBy(F.col("node").alias("a"), F.col("l.node").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
         new = links(met.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
-        found = new if found is None else found.union(new)
-        groups = components(found)
+        # Groups found so far stand for the links behind them: one short link each to their smallest node.
+        groups = components(new if groups is None else new.union(groups))
         grouped = stored(lists.join(groups, "node", "left").select(*lists.columns, F.coalesce("component", "node").alias("group")), "index-lists")
 
     # Whatever may still be linked lies in different groups. Lists are cut into blocks by set size, and
@@ -101,4 +101,4 @@ def link_groups(lists: DataFrame, links: Callable[[DataFrame], DataFrame], perce
     pairs = x.join(y, ["token", "block"]).where(
         (F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & near(F.col("n_a"), F.col("n_b"))
         & ((100 + percent) * follow >= percent * (F.col("n_a") + F.col("n_b"))))
-    return components(found.union(links(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())))
+    return components(links(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()).union(groups))
