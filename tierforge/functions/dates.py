@@ -100,12 +100,6 @@ def is_weekend(c) -> Column:
     return F.weekday(_col(c)) >= 5
 
 
-def to_local(ts, zone) -> Column:
-    """UTC wall time → wall time in ``zone`` (an IANA name, literal or column)."""
-    z = F.lit(zone) if isinstance(zone, str) and not zone.startswith("col:") else F.col(zone[4:])
-    return F.convert_timezone(F.lit("UTC"), z, _col(ts))
-
-
 def utc_instant(c) -> Column:
     """timestamp_ntz read as UTC wall time → TIMESTAMP instant (event-time columns need one)."""
     x = _col(c)

@@ -21,15 +21,6 @@ def ladder_lt(c, edges: Sequence[float], labels: Sequence[str]) -> Column:
     return expr.otherwise(F.lit(labels[-1]))
 
 
-def ladder_le(c, edges: Sequence[float], labels: Sequence[str]) -> Column:
-    """Right-closed: ``<= edges[i]`` → labels[i], else labels[-1]."""
-    x = _col(c)
-    expr = None
-    for e, lab in zip(edges, labels):
-        expr = F.when(x <= e, F.lit(lab)) if expr is None else expr.when(x <= e, F.lit(lab))
-    return expr.otherwise(F.lit(labels[-1]))
-
-
 def bucketize(c, edges: Sequence[float], labels: Sequence[str], closed: str = "right") -> Column:
     """Interval labels over ``edges`` (len(labels) == len(edges) - 1); out of range → NULL.
 

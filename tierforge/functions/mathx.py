@@ -16,11 +16,6 @@ def safe_ratio(num, den) -> Column:
     return F.when(d != 0, F.try_divide(n.cast("double"), d.cast("double")))
 
 
-def pct_change(cur, prev) -> Column:
-    """(cur − prev) / prev × 100; NULL when prev is NULL or 0."""
-    return safe_ratio(_col(cur) - _col(prev), prev) * 100
-
-
 def clamp(c, lo, hi) -> Column:
     return F.least(F.greatest(_col(c), F.lit(lo)), F.lit(hi))
 
@@ -31,12 +26,6 @@ def numeric_text(c) -> Column:
     return F.when(s.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"), s.try_cast("double"))
 
 
-def integer_text(c) -> Column:
-    """Text that reads as an integer (optionally with a zero fraction) → bigint."""
-    s = F.trim(_col(c))
-    return F.when(s.rlike(r"^[+-]?\d+(\.0*)?$"), F.regexp_replace(s, r"\.0*$", "").try_cast("bigint"))
-
-
 def mean_rounded(c, digits: int, in_scale: int = 6) -> Column:
     """Mean rounded half away from zero, computed in decimal so exact ties round as written
     (a double mean of 0.8611 and 0.9444 lands just below 0.90275 and would round down)."""

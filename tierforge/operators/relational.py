@@ -64,17 +64,6 @@ def earliest_passing_per_key(df: DataFrame, keys: Sequence[str], order: Column |
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after counting the side: at most ``max_rows`` rows are shipped to
-    every task. A larger side is left to the planner (sort-merge, with adaptive skew splitting),
-    so a hot key on the big side never has to fit in one task either way."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
 def ranked_list(df: DataFrame, list_name: str, measure: Column | str, k: int | None, descending: bool,
                 id_col: str, value_name: str = "value", extra: Sequence[str] = ()) -> DataFrame:
     """Top (or bottom) ``k`` rows by ``measure``; NULL measures never qualify; ties by ``id_col``.
@@ -98,43 +87,6 @@ def ranked_list(df: DataFrame, list_name: str, measure: Column | str, k: int | N
     )
 
 
-def share_of_total(df: DataFrame, col: str, name: str = "share_pct", scale: float = 100.0) -> DataFrame:
-    """``col / SUM(col) × scale`` with the total as a scalar subquery; a zero total gives NULL."""
-    total = df.select(F.sum(F.col(col)).alias("t")).scalar()
-    return df.withColumn(name, F.when(total != 0, F.try_divide(F.col(col).cast("double"), total) * scale))
-
-
-def value_counts(df: DataFrame, cols: Sequence[str], levels: DataFrame | None = None, name: str = "n") -> DataFrame:
-    """Row counts per value combination; listed ``levels`` without rows show 0."""
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(name))
-    if levels is None:
-        return counts
-    return levels.join(counts, on=list(cols), how="left").withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("bigint"))
-
-
-def summarize(df: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Global count, sum, mean, min and max of each measure."""
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for m in measures:
-        aggs += [F.sum(m).alias(f"{m}_sum"), F.avg(m).alias(f"{m}_mean"), F.min(m).alias(f"{m}_min"), F.max(m).alias(f"{m}_max")]
-    return df.agg(*aggs)
-
-
-def aggregate(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """Per-key count, sum, mean, min, max and sample standard deviation (0 for one row)."""
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
-    for m in measures:
-        aggs += [
-            F.sum(m).alias(f"{m}_sum"), F.avg(m).alias(f"{m}_mean"), F.min(m).alias(f"{m}_min"), F.max(m).alias(f"{m}_max"),
-            F.coalesce(F.stddev_samp(m), F.lit(0.0)).alias(f"{m}_std"),
-        ]
-    return df.groupBy(*keys).agg(*aggs)
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    return df.orderBy(*order).limit(k)
-
-
 def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column], n: int, ties: str = "rank",
                     rank_name: str = "rank") -> DataFrame:
     """Rows ranked ≤ n within each group; ``ties='rank'`` keeps ties (competition ranking),
@@ -144,41 +96,9 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(rank_name, fn.over(w).cast("int")).where(F.col(rank_name) <= n)
 
 
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def union_distinct(frames: Sequence[DataFrame]) -> DataFrame:
-    return union_all(frames).distinct()
-
-
-def semi_join(df: DataFrame, other: DataFrame, on) -> DataFrame:
-    return df.join(other, on=on, how="left_semi")
-
-
-def anti_join(df: DataFrame, other: DataFrame, on) -> DataFrame:
-    return df.join(other, on=on, how="left_anti")
-
-
-def enrich(df: DataFrame, lookup: DataFrame, keys: Sequence[str], label: str, fallback: str | None = None) -> DataFrame:
-    """Left lookup; a missing label falls back to ``fallback`` column as text when given."""
-    out = df.join(lookup, on=list(keys), how="left")
-    if fallback:
-        out = out.withColumn(label, F.coalesce(F.col(label), F.col(fallback).cast("string")))
-    return out
-
-
 def snapshot_as_of(df: DataFrame, ts_col: str, at) -> DataFrame:
     """Rows of the newest snapshot at or before ``at``; the newest overall when none is."""
     at_c = ntz_lit(at)
     s_before = df.where(F.col(ts_col) <= at_c).select(F.max(ts_col)).scalar()
     s_all = df.select(F.max(ts_col)).scalar()
     return df.where(F.col(ts_col) == F.coalesce(s_before, s_all))
-
-
-def mode_by(df: DataFrame, keys: Sequence[str], col: str, name: str | None = None) -> DataFrame:
-    """Most frequent value per key; ties go to the smallest value."""
-    return df.where(F.col(col).isNotNull()).groupBy(*keys).agg(F.mode(col, deterministic=True).alias(name or col))

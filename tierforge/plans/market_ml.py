@@ -7,7 +7,6 @@ comes back to the driver.
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.ml import PipelineModel
@@ -199,7 +198,3 @@ def market_pca_projection(spark: SparkSession, root: str) -> DataFrame:
     e = [float(x) for x in explained] + [0.0] * (2 - len(explained))
     return data.select("id", ml.dot(FEATURES, comps[:, 0]).alias("pc1"), ml.dot(FEATURES, comps[:, 1]).alias("pc2"),
                        F.lit(e[0]).alias("explained_1"), F.lit(e[1]).alias("explained_2"))
-
-
-def runs_as_json(runs: list) -> str:
-    return json.dumps(runs, sort_keys=True)

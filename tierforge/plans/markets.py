@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tierforge.functions.dates import date_key, ntz_lit, parse_iso_ts_strict
 from tierforge.functions.ladders import ladder_lt
 from tierforge.functions.mathx import safe_ratio
-from tierforge.functions.text import WHITE, blank_as_null, title_case
+from tierforge.functions.text import blank_as_null, title_case
 from tierforge.operators.contracts import sorted_violations
 from tierforge.operators.relational import latest_per_key, ranked_list, snapshot_as_of
 from tierforge.sources import sinks

@@ -16,7 +16,9 @@ from tierforge.functions.dates import date_key, iso_weekday, is_weekend
 from tierforge.functions.ladders import bucketize
 from tierforge.functions.text import upper_key
 from tierforge.operators.ranking import dense_keys
-from tierforge.operators.relational import broadcast_if_small, latest_per_key, top_n_per_group
+from tierforge.operators.relational import latest_per_key, top_n_per_group
+from tierforge.session import checkpoint_root
+from tierforge.sources import sinks
 from tierforge.sources.tables import read_table
 
 AS_OF = dt.date(2026, 9, 29)
@@ -243,10 +245,19 @@ def sales_orphan_check(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def line_counts(sales: DataFrame, *labels: str) -> DataFrame:
+    """Lines per combination of labels: the few rows from which the label dimensions are built."""
+    checkpoint_root(sales.sparkSession)
+    return sales.groupBy(*labels).agg(F.count(F.lit(1)).alias("n_lines")).checkpoint()
+
+
+def numbered_products(counts: DataFrame) -> DataFrame:
+    lines = counts.groupBy("product").agg(F.sum("n_lines").alias("n_lines"))
+    return dense_keys(counts, "product", "product_key").join(lines, "product").select("product_key", "product", "n_lines")
+
+
 def product_dim(sales: DataFrame) -> DataFrame:
-    keys = dense_keys(sales, "product", "product_key")
-    lines = sales.groupBy("product").agg(F.count(F.lit(1)).alias("n_lines"))
-    return keys.join(lines, "product").select("product_key", "product", "n_lines")
+    return numbered_products(line_counts(sales, "product"))
 
 
 def sales_product_dim(spark: SparkSession, root: str) -> DataFrame:
@@ -268,20 +279,32 @@ def sales_date_dim(spark: SparkSession, root: str) -> DataFrame:
     return date_dim(valid_sales(spark, root), "sale_date")
 
 
+def fact_rows(sales: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:
+    return sales.join(products.select("product_key", "product"), "product").join(branches, "branch").select(
+        "txn_id", "product_key", "branch_key", date_key("sale_date").alias("date_key"), "customer_id",
+        "quantity", "unit_price", F.col("line_total").alias("amount"),
+    )
+
+
 def sales_fact(spark: SparkSession, root: str) -> DataFrame:
     """Line-grain fact with product, branch and date keys.
 
-    The dimensions are bounded by distinct labels, not by rows; the joins stay sort-merge
-    unless adaptive execution sees a small side at run time.
+    The dimensions are bounded by distinct labels, not by rows, so the planner can broadcast them.
     """
-    # The dimensions and the fact read the same silver rows; keep them once (spills to disk).
-    sales = valid_sales(spark, root).persist()
-    products = broadcast_if_small(dense_keys(sales, "product", "product_key"))
-    branches = broadcast_if_small(dense_keys(sales, "branch", "branch_key"))
-    return sales.join(products, "product").join(branches, "branch").select(
-        "txn_id", "product_key", "branch_key", date_key("sale_date").alias("date_key"), "customer_id",
-        "quantity", "unit_price", F.col("line_total").alias("amount"),
-    )
+    sales = valid_sales(spark, root)
+    labels = line_counts(sales, "product", "branch")
+    return fact_rows(sales, dense_keys(labels, "product", "product_key"), dense_keys(labels, "branch", "branch_key"))
+
+
+def write_sales_star(spark: SparkSession, root: str, folder: str) -> None:
+    """Write the sales star as versioned tables below ``folder``: dim_product, dim_branch, dim_date
+    and then fact_sales, whose keys are those of the dimensions written with it."""
+    sales = valid_sales(spark, root)
+    labels = line_counts(sales, "product", "branch")
+    products, branches = numbered_products(labels), dense_keys(labels, "branch", "branch_key")
+    for name, table in [("dim_product", products), ("dim_branch", branches), ("dim_date", date_dim(sales, "sale_date")),
+                        ("fact_sales", fact_rows(sales, products, branches))]:
+        sinks.commit_table(table, f"{folder}/{name}")
 
 
 # Cross-check SQL (DuckDB) for the retail marts, used by the tests to cross-check the jobs above.

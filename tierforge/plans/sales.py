@@ -7,6 +7,7 @@ against the sales contract and reports every violated rule, so valid + rejected
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,14 +96,17 @@ def sales_silver_contract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_sales_silver(validated: DataFrame, silver_path: str, quarantine_path: str, processed_at=None,
-                       source_table: str = "bronze.sales") -> None:
-    """Valid rows to silver and rejected rows (reason ≤ 300 characters) to quarantine, each
-    replacing the ``ds`` partitions the batch touches; an empty batch still clears them."""
+                       source_table: str = "bronze.sales", days: Sequence[dt.date] = ()) -> None:
+    """Valid rows to silver and rejected rows (reason ≤ 300 characters) to quarantine.
+
+    Both tables replace the ``ds`` partitions of the batch, also where one side has no rows. ``days``
+    names further ones that the run covers, so that a day whose batch is empty is cleared."""
     at = ntz_lit(processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
     audit = {"_processed_at": at, "_source_table": F.lit(source_table), "_contract_version": F.lit(CONTRACT_VERSION)}
     valid, rejected = split_quarantine(validated)
-    sinks.write_partitioned(valid.drop("violations").withColumns(audit), silver_path, "ds")
-    sinks.write_partitioned(rejected.withColumns(audit), quarantine_path, "ds")
+    touched = {*days, *[r["ds"] for r in validated.select("ds").distinct().collect()]} - {None}
+    sinks.write_partitioned(valid.drop("violations").withColumns(audit), silver_path, "ds", touched)
+    sinks.write_partitioned(rejected.withColumns(audit), quarantine_path, "ds", touched)
 
 
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tierforge.functions.mathx import clamp, mean_rounded
 from tierforge.plans.check_sql import exact_mean
 from tierforge.operators.contracts import sorted_violations, split_quarantine
 from tierforge.operators.relational import latest_per_key
+from tierforge.sources import sinks
 from tierforge.sources.tables import read_table
 
 
@@ -124,6 +125,24 @@ def weather_forecast_silver(spark: SparkSession, root: str) -> DataFrame:
     return latest_per_key(valid.select(*FORECAST_COLUMNS), ["place_id", "forecast_date"], [F.col("issued_at"), F.col("raw_id")])
 
 
+def store_weather(spark: SparkSession, root: str, folder: str) -> None:
+    """Merge the usable payloads into ``folder``'s versioned tables ``current`` and ``forecast``.
+
+    A stored row gives way only to one that is as new or newer. Rows that break a rule go to
+    ``current_rejected`` and ``forecast_rejected``, where a payload read again replaces its own rows.
+    """
+    usable = usable_payloads(spark, root)
+    for name, rows, columns, keys, version in [
+            ("current", current_rows(usable), CURRENT_COLUMNS, ["place_id", "obs_time"], "ingested_at"),
+            ("forecast", forecast_rows(usable), FORECAST_COLUMNS, ["place_id", "forecast_date"], "issued_at")]:
+        valid, rejected = split_quarantine(rows)
+        last = latest_per_key(valid.select(*columns), keys, [F.col(version), F.col("raw_id")])
+        stored = sinks.read_or_empty(spark, f"{folder}/{name}", last.schema)
+        sinks.commit_table(sinks.upsert_if_newer(stored, last, keys, version), f"{folder}/{name}")
+        known = sinks.read_or_empty(spark, f"{folder}/{name}_rejected", rejected.schema)
+        sinks.commit_table(sinks.replace_by_hash(known, rejected, "raw_id"), f"{folder}/{name}_rejected")
+
+
 HOURLY_COLUMNS = ["place_id", "hour_time", "temperature_c", "precipitation_mm", "wind_kmh", "issued_at", "lead_hours",
                   "local_date", "local_hour"]
 
