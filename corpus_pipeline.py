@@ -28,8 +28,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; rows without an id stay."""
-    groups = set_join.link_documents(docs)
+    """Keep the document with the smallest id of each group of near copies; rows without an id stay.
+
+    Near copies share 80% of their five-word shingles, as paragraphs do in the stage after this one.
+    """
+    groups = set_join.link_documents(docs, width=5, percent=80)
     kept = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").union(docs.where("doc_id is null")).dropDuplicates(["doc_id", "text"]).select(*docs.columns)
 

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tierforge.llm import fingerprints, html, licenses, mixing, packing, quality, set_join, spans, substrings, token_files
 
 SCHEMA = "doc_id long, text string, source string, size string, node string"
@@ -105,6 +106,17 @@ def test_linked_documents(docs, none):
     assert set_join.link_documents(none).count() == 0
 
 
+def test_corpus_keeps_one_of_two_texts_that_share_80_percent_of_five_word_shingles(spark):
+    # Made-up words. Two changes in 96 words leave 80.4% of the five-word shingles and 84.2% of the four-word ones.
+    text = [f"w{i}" for i in range(96)]
+    near = ["changed" if i in (30, 60) else w for i, w in enumerate(text)]
+    far = ["changed" if i in (20, 45, 70) else w for i, w in enumerate(text)]
+    pair = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(near))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.keep_one_of_each_group(spark, pair, "").collect()] == [1]
+    pair = spark.createDataFrame([(1, " ".join(text)), (2, " ".join(far))], "doc_id long, text string")
+    assert corpus_pipeline.keep_one_of_each_group(spark, pair, "").count() == 2
+
+
 def test_repeated_paragraphs_stay_once(docs, none):
     rows = {r["doc_id"]: r for r in spans.dedup_paragraphs(docs).collect()}
     assert rows[0]["text"] == texts()[0] and rows[8]["text"] == "" and rows[8]["kept_in"] == [0]
