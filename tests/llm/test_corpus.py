@@ -124,6 +124,19 @@ def test_repeated_paragraphs_stay_once(docs, none):
     assert spans.dedup_paragraphs(none).count() == 0
 
 
+def test_repeated_passages_of_short_lines_stay_once(spark):
+    # Made-up words. The passage starts after a different number of short lines each time.
+    passage = [" ".join(f"w{i}" for i in range(k, k + 4)) for k in range(0, 60, 4)]
+    few = ["a b c d", "e f g h", "i j k l"]
+    rows = [(1, ["own start", *passage, "own end"]), (2, ["other", "lines first", *passage, "and last"]), (3, [*few, "x"]), (4, ["y", *few]),
+            (5, ["a b c d", "alone here", "not the lines before or after it"]), (6, ["one two"]), (7, ["one two"]),
+            (8, [" ".join(f"v{i}" for i in range(30)), "tail"]), (9, ["z", " ".join(f"v{i}" for i in range(30)), "tail"])]
+    docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in rows], "doc_id long, text string")
+    got = {r["doc_id"]: (r["text"].split("\n"), r["n_removed"], r["kept_in"]) for r in spans.dedup_paragraphs(docs).collect()}
+    changed = {2: (["other", "lines first", "and last"], 15, [1]), 4: (["y"], 3, [3]), 9: (["z"], 2, [8])}
+    assert got == {i: changed.get(i, (t, 0, None)) for i, t in rows}
+
+
 def test_repeated_strings_go_everywhere(docs, none):
     data = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.select("doc_id", "text").collect()]
     seen = Counter(b[i:i + 200] for _, b in data for i in range(len(b) - 199))

@@ -3,6 +3,11 @@
 Each paragraph (a line) gets a MinHash signature of its five-word shingles. Paragraphs that agree in
 a band of the signature are candidates, and their exact Jaccard similarity decides. Linked paragraphs
 form components; the first occurrence of each component stays and all others are removed.
+
+Lines with too few words for that, as in lists, verse and code, are judged with their neighbours: such
+a line is repeated if a run of ten words that it lies in stands elsewhere too, with the line at the
+same place in it. Every run around the line counts, so it does not matter where a repeated passage
+begins. Ten words have six shingles, and sets of that size reach a similarity of 0.8 only if they are equal.
 """
 
 from __future__ import annotations
@@ -15,22 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.llm.common import stored
+from tierforge.llm.filters import filter_of, passes
+from tierforge.llm.graph import components
 from tierforge.llm.hashing import mix, text_key, windows, words_by_line
 from tierforge.llm.linking import exact_links, link_groups
 from tierforge.sources.tables import read_table
 
 WIDTH = 5
 PERCENT = 80
-#: Shorter paragraphs always stay.
+#: Shorter lines are judged with their neighbours.
 MIN_WORDS = 10
 #: Paragraphs with a similarity of 0.8 agree in one of nine bands of three with probability 0.998.
 BANDS, ROWS = 9, 3
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype="u8") << np.uint64(20))
 
 
-def paragraphs(text: str | None, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+def paragraphs(words: np.ndarray, line: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """The paragraphs of at least ``min_words`` words: line number, a hash of all words, shingles."""
-    words, line = words_by_line(text)
     first = np.flatnonzero(np.diff(line, prepend=-1))
     size = np.diff(first, append=len(line))
     first, size = first[size >= max(min_words, WIDTH)], size[size >= max(min_words, WIDTH)]
@@ -41,6 +47,22 @@ def paragraphs(text: str | None, min_words: int = MIN_WORDS) -> tuple[np.ndarray
     return line[first], np.array([text_key(s) for s in shingles]), shingles
 
 
+def short_lines(words: np.ndarray, line: np.ndarray, min_words: int = MIN_WORDS) -> list[tuple[int, np.ndarray]]:
+    """The lines of fewer words: line number, and a hash for each run of ``min_words`` words around the
+    line and the line's place in it. None for a text that has fewer words in all."""
+    width = max(min_words, WIDTH)
+    first = np.flatnonzero(np.diff(line, prepend=-1))
+    size = np.diff(first, append=len(line))
+    first, size = first[size < width], size[size < width]
+    if not len(first) or len(words) < width:
+        return []
+    runs, out = windows(words, width), []
+    for a, n in zip(first.tolist(), size.tolist(), strict=True):
+        start = np.arange(max(0, a + n - width), min(a, len(words) - width) + 1)
+        out.append((int(line[a]), mix(runs[start] + ((a - start) * width + n).astype("u8")).view("i8")))
+    return out
+
+
 def bands(shingles: list[np.ndarray]) -> np.ndarray:
     """A hash for each band of each paragraph's MinHash signature."""
     w = np.concatenate(shingles)
@@ -53,46 +75,70 @@ def bands(shingles: list[np.ndarray]) -> np.ndarray:
 
 
 def paragraph_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every paragraph of ``docs`` (doc_id, source, text): doc_id, source, line, node (equal for equal
-    words) and bands."""
+    """Every line with words of ``docs`` (doc_id, source, text): doc_id, source and line; for paragraphs
+    node (equal for equal words) and bands, for shorter lines the runs around them."""
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def frame(rows: list, shingles: list[np.ndarray]) -> pd.DataFrame:
-            out = pd.DataFrame(rows, columns=["doc_id", "source", "line", "node"]).astype({"doc_id": "Int64"})
-            return out.assign(bands=list(bands(shingles)))
+        def frame(rows: list, shingles: list[np.ndarray], short: list) -> pd.DataFrame:
+            signed = list(bands(shingles)) if shingles else []
+            rows = [(*r, b, None) for r, b in zip(rows, signed, strict=True)] + short
+            return pd.DataFrame(rows, columns=["doc_id", "source", "line", "node", "bands", "runs"]).astype({"doc_id": "Int64", "node": object})
 
         for pdf in batches:
-            rows, some, size = [], [], 0
+            rows, some, short, size = [], [], [], 0
             for doc, source, text in zip(pdf["doc_id"].astype("Int64"), pdf["source"], pdf["text"], strict=True):
-                lines, nodes, shingles = paragraphs(text, min_words)
+                words, line_of = words_by_line(text)
+                lines, nodes, shingles = paragraphs(words, line_of, min_words)
+                around = short_lines(words, line_of, min_words)
+                short += [(doc, source, line, None, None, runs) for line, runs in around]
                 rows += [(doc, source, line, node) for line, node in zip(lines.tolist(), nodes.tolist(), strict=True)]
                 some += shingles
-                size += sum(map(len, shingles))
+                size += sum(map(len, shingles)) + sum(len(runs) for _, runs in around)
                 if size > 200_000:
-                    yield frame(rows, some)
-                    rows, some, size = [], [], 0
-            if rows:
-                yield frame(rows, some)
+                    yield frame(rows, some, short)
+                    rows, some, short, size = [], [], [], 0
+            if rows or short:
+                yield frame(rows, some, short)
+
+    return docs.mapInPandas(split, "doc_id bigint, source bigint, line int, node bigint, bands array<bigint>, runs array<bigint>")
+
+
+def repeated_short_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of ``lines`` (doc_id, source, line, runs), those with a run that stands elsewhere too, each with one
+    of its runs as node; and the groups (node, component) of runs that lie around the same lines."""
+    runs = lines.select(F.explode("runs").alias("node"), F.xxhash64("source", "line").alias("place"))
+    shared = runs.groupBy("node").agg(F.min("place").alias("lo"), F.max("place").alias("hi")).where("lo <> hi").select("node")
+    table = lines.sparkSession.sparkContext.broadcast(filter_of(shared, "node"))
+
+    # The few other runs that pass belong to one line only, so they link it with no other.
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            pdf["runs"] = [r[passes(table.value, r)] for r in pdf["runs"]]
+            yield pdf[pdf["runs"].map(len) > 0].astype({"doc_id": "Int64"})
 
-    return docs.mapInPandas(split, "doc_id bigint, source bigint, line int, node bigint, bands array<bigint>")
+    found = stored(lines.mapInPandas(keep, lines.schema), "short-lines").withColumn("node", F.array_min("runs"))
+    same = found.select(F.explode("runs").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
+    return found.select("doc_id", "source", "line", "node"), components(same)
 
 
 def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
     """(source, lines, kept_in): the lines to remove from each text of ``docs`` (doc_id, source, text),
     and the documents that keep a copy. The smallest (doc_id, line) of each component is kept."""
-    table = stored(paragraph_table(docs, min_words), "paragraphs")
+    lines = stored(paragraph_table(docs, min_words), "paragraphs")
+    table = lines.where("node is not null")
     buckets = table.select("node", F.posexplode("bands").alias("band", "hash")).select("node", F.xxhash64("band", "hash").alias("token"))
     shared = buckets.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("token")
     lists = stored(buckets.join(shared, "token").distinct().select("token", "node", F.lit(1).alias("n"), F.lit(0).alias("place")), "band-lists")
 
     def shingled(text: str) -> list[tuple[int, np.ndarray]]:
-        _, nodes, shingles = paragraphs(text, min_words)
+        _, nodes, shingles = paragraphs(*words_by_line(text), min_words)
         return [(n, np.unique(s)) for n, s in zip(nodes.tolist(), shingles, strict=True)]
 
     def links(pairs: DataFrame) -> DataFrame:
         return exact_links(pairs, table.select("node", "source"), docs, shingled, percent)
 
-    groups = link_groups(lists, links, percent)
-    placed = table.select("doc_id", "source", "line", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    short, same = repeated_short_lines(lines.where("node is null").select("doc_id", "source", "line", "runs"))
+    groups = link_groups(lists, links, percent).union(same)
+    placed = table.select("doc_id", "source", "line", "node").union(short).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     # A NULL id sorts after all others, so a document with an id keeps the paragraph.
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "source", "line")
     first = placed.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("component", "first")
@@ -104,9 +150,10 @@ def dedup_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int = M
     """``docs`` (doc_id, text and any other columns) without repeated paragraphs.
 
     text loses every paragraph of at least ``min_words`` words whose shingles have a Jaccard similarity
-    of ``percent`` with one that stays elsewhere, directly or through others. New columns: n_removed,
-    and kept_in, the documents that keep the removed paragraphs. Rows that repeat as a whole count as
-    one document and are cut alike. NULL and empty texts, and shorter paragraphs, stay as they are.
+    of ``percent`` with one that stays elsewhere, directly or through others, and every shorter line in
+    a run of ``min_words`` words that stands elsewhere too. New columns: n_removed, the number of lines
+    removed, and kept_in, the documents that keep them. Rows that repeat as a whole count as one document
+    and are cut alike. NULL and empty texts, and texts of fewer words in all, stay as they are.
     Columns named n_removed or kept_in are replaced.
     """
     docs = docs.drop("n_removed", "kept_in", "_source").withColumn("_source", F.xxhash64("doc_id", "text"))
