@@ -192,3 +192,11 @@ def test_page_text():
             "<div class=comments><p>Reader says</p></div></article><aside>More</aside><footer>&copy; me</footer></body></html>")
     assert html.extract_text(page) == "A & B\nFirst bold line of the text, long enough to count.\nSecond one."
     assert html.extract_text(None) == html.extract_text("") == html.extract_text("<p></p>") == ""
+
+
+def test_page_text_does_not_depend_on_article_tags(spark, sf001):
+    pages = [r["html"] for r in spark.read.parquet(f"{sf001}/pages.parquet").select("html").where("html rlike '<(article|main)'").collect()]
+    assert pages
+    for page in pages:
+        text = html.extract_text(page)
+        assert text and html.extract_text(re.sub(r"<(/?)(article|main)\b", r"<\1div", page)) == text
