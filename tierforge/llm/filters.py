@@ -7,19 +7,39 @@ shuffled.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BITS = 26
+#: The table travels in this many parts, each a 32nd of it.
+_PARTS = 32
 
 
 def filter_of(df: DataFrame, column: str) -> np.ndarray:
-    """The filter for all values of a bigint column. NULL is left out."""
+    """The filter for all values of a bigint column. NULL is left out.
+
+    Tasks set the bits, so the driver receives a few binary parts and never a row for each value.
+    """
+    size = (1 << (BITS - 5)) // _PARTS
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            for part, rows in pdf.groupby("part"):
+                parts.setdefault(part, np.zeros(size, "u4"))[rows["k"].to_numpy("i8") % size] = rows["v"].to_numpy("i8")
+        for part, bits in parts.items():
+            yield pd.DataFrame({"part": [part], "bits": [bits.tobytes()]})
+
     slots = df.select(F.pmod(column, F.lit(1 << BITS)).alias("s")).where("s is not null")
-    rows = slots.groupBy(F.shiftright("s", 5).alias("k")).agg(F.expr("bit_or(shiftleft(1L, int(s & 31)))").alias("v")).toPandas()
+    words = slots.groupBy(F.shiftright("s", 5).alias("k")).agg(F.expr("bit_or(shiftleft(1L, int(s & 31)))").alias("v"))
+    words = words.withColumn("part", F.expr(f"k div {size}")).repartition(_PARTS, "part")
     table = np.zeros(1 << (BITS - 5), "u4")
-    table[rows["k"].to_numpy("i8")] = rows["v"].to_numpy("i8")
+    for r in words.mapInPandas(pack, "part bigint, bits binary").collect():
+        table[r["part"] * size:(r["part"] + 1) * size] = np.frombuffer(r["bits"], "u4")
     return table
 
 

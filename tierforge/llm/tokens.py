@@ -14,10 +14,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 from pyspark.sql import SparkSession
 
-#: Encoded pieces that a worker remembers before it starts afresh; about 200 MB.
-MAX_PIECES = 1_000_000
+#: Encoded pieces that a worker remembers before it starts afresh; about 30 MB.
+MAX_PIECES = 150_000
 #: Characters of text for which new pieces are encoded together.
-_TOGETHER = 2_000_000
+_TOGETHER = 500_000
 _LONGEST = 60
 _CUT = "\x1e"
 _UNEVEN = re.compile(r"\s\s|\s\Z|\A\s|\x1e")
