@@ -24,14 +24,14 @@ FILTERS = "ABCDE"
 MIN_WORDS, MIN_DISTINCT, MAX_CAPITALS = 200, 50, 2
 _CAPITALS, _SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 
-#: Orders of the filters, built by one unused letter per level. Each level joins the mask cells and
+#: Orders of the filters, built by one unused letter per level. Each level takes the mask cells along and
 #: tells for each whether its filter removes it or another one has before.
 STEPS_SQL = """
 WITH RECURSIVE steps (prefix, step, bit, before, applied, mask) AS (
     SELECT '', 0, 0, 0, 0, mask FROM {cells}
     UNION ALL
-    SELECT concat(s.prefix, f.letter), s.step + 1, f.bit, s.applied, s.applied | f.bit, s.mask
-    FROM steps s JOIN {filters} f ON s.applied & f.bit = 0
+    SELECT concat(prefix, substring(:filters, k, 1)), step + 1, shiftleft(1, k - 1), applied, applied | shiftleft(1, k - 1), mask
+    FROM steps LATERAL VIEW explode(filter(sequence(1, length(:filters)), k -> applied & shiftleft(1, k - 1) = 0)) AS k
 )
 SELECT prefix, step, substring(prefix, step, 1) AS letter, mask,
        mask & applied = 0 AS kept,
@@ -78,10 +78,9 @@ def audit_orders(cells: DataFrame, filters: str = FILTERS) -> DataFrame:
     Bit k of a mask stands for the k-th letter of ``filters``. See ``audit_filters`` for the columns.
     """
     spark = cells.sparkSession
-    letters = spark.createDataFrame([(x, 1 << k) for k, x in enumerate(filters)], "letter string, bit int")
     # All masks there can be, so that the query behind the orders does not grow with the parts.
     masks = spark.range(1 << len(filters)).select(F.col("id").cast("int").alias("mask"))
-    steps = stored(spark.sql(STEPS_SQL, cells=masks, filters=letters), "filter-steps")
+    steps = stored(spark.sql(STEPS_SQL, {"filters": filters}, cells=masks), "filter-steps")
 
     def total(values: str, flag: str) -> F.Column:
         return F.coalesce(F.sum(F.when(F.col(flag), F.col(values))), F.lit(0)).alias({"n": flag, "good": "good_lost", "toxic": "toxic_lost"}[values])
