@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tierforge.llm.common import stored
-from tierforge.llm.tokens import encoder, share_tokenizer, tokenizer_file
+from tierforge.llm.tokens import encoder, load_tokenizer, share_tokenizer, tokenizer_file
 from tierforge.sources.tables import read_table
 
 LIMIT = 512
@@ -29,15 +29,6 @@ _WIDEN = 8
 _TOGETHER = 400_000
 
 
-def _load(definition: str):
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
-
-
 def _lots(texts: pd.Series) -> Iterator[list[str]]:
     some, size = [], 0
     for text in texts:
@@ -80,7 +71,7 @@ def spliced_counts(docs: DataFrame, definition, overlap: int) -> DataFrame:
                         some = []
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _load(definition.value)
+        tokenizer = load_tokenizer(definition.value)
         # Nearer to the end of a chunk, a special string or a contraction may be cut.
         margin = max([3, *[len(t.content) for t in tokenizer.get_added_tokens_decoder().values()]])
         for pdf in batches:
@@ -117,7 +108,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = LIMIT, overlap: i
 
     @F.pandas_udf("bigint")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokenizer, encode = _load(definition.value), encoder(definition.value, drops_spaces=False)
+        tokenizer, encode = load_tokenizer(definition.value), encoder(definition.value, drops_spaces=False)
         special = re.compile("|".join(re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()) or r"\Z.")
         for texts in batches:
             # Words are encoded once per worker, but special strings need the library's own reading.

@@ -14,8 +14,8 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 from pyspark.sql import SparkSession
 
-#: Encoded pieces that a worker remembers before it starts afresh; about 30 MB.
-MAX_PIECES = 150_000
+#: Encoded pieces that a worker remembers before it starts afresh; about 50 MB.
+MAX_PIECES = 400_000
 #: Characters of text for which new pieces are encoded together.
 _TOGETHER = 500_000
 _LONGEST = 60
@@ -35,15 +35,25 @@ def share_tokenizer(spark: SparkSession, path: str):
         return spark.sparkContext.broadcast(f.read())
 
 
+def load_tokenizer(definition: str):
+    """The tokenizer, without threads of its own: Spark's tasks already use all cores, and each thread
+    would hold memory in every worker."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def encoder(definition: str, drops_spaces: bool) -> Callable[[Iterable[str | None]], Iterator[bytes]]:
     """A function from texts to their ids as little-endian unsigned 32-bit integers.
 
     ``drops_spaces``: the tokenizer ignores white space; else a word's space belongs to it. A None
     counts as an empty text.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(definition)
+    tokenizer = load_tokenizer(definition)
     tokenizer.encode_special_tokens = True
     # Many pieces are encoded as one text, with a separator that stays a token of its own.
     separator = " \x00 " if drops_spaces else "\n"
