@@ -57,6 +57,8 @@ def brute_collocations(rows, longest, least, top):
 
 @pytest.mark.parametrize(("least", "top"), [(4, 50), (30, 2000)])
 def test_collocations(spark, rows, least, top):
+    # One text of several slices.
+    rows = [*rows, (99, " ".join(random.Random(1).choices(["ab", "c"], k=900_000)), None, "xx")]
     got = sorted(map(tuple, collocations.collocations(table(spark, rows), 5, least, top).collect()))
     assert got and got == brute_collocations(rows, 5, least, top)
 
@@ -64,16 +66,16 @@ def test_collocations(spark, rows, least, top):
 def test_words_and_phrases_across_slices(monkeypatch):
     words = [b"w%d" % (i % 7) for i in range(1000)]
     monkeypatch.setattr(slices, "SLICE", 20)
-    lists = list(collocations.word_lists([b" ".join(words)], 2))
-    assert len(lists) > 50 and lists[0] + [w for x in lists[1:] for w in x[2:]] == words
+    lists = list(collocations.word_lists([b" ".join(words)], 3))
+    assert len(lists) > 50 and [w for before, x in lists for w in x[before:]] == words
+    assert all(before == 2 and x[:2] == y[-2:] for (_, y), (before, x) in zip(lists, lists[1:], strict=False))
     assert b"".join(slices.word_slices(b"a" * 100 + b" b", size=3)) == b"a" * 100 + b" b"
 
 
 def test_scores_stay_exact_beyond_64_bits(spark):
     big = 3 * 10 ** 12
-    got = spark.createDataFrame([(big, big * 9, [big + 1], [big + 2])], "a long, n long, lefts array<long>, rights array<long>").select(
-        collocations.lowest_cut()).first()[0]
-    assert got["score"] == 1000 * big * big * 9 // ((big + 1) * (big + 2))
+    got = spark.createDataFrame([(big, big * 9, big + 1, big + 2)], "a long, n long, l long, r long").select(collocations.cut_score()).first()[0]
+    assert got == 1000 * big * big * 9 // ((big + 1) * (big + 2))
 
 
 def brute_audit(rows, labels):

@@ -6,9 +6,10 @@ needed: its entries are the counts of the phrases one word longer, the total of
 entry of its own prefix's stripe, and the largest entry tells whether the phrase ever stands
 without a longer one around it.
 
-Stripes are built a word longer at a time. A phrase can only be frequent if the phrases without its
-first and without its last word are, so each pass counts only those. A filter of fixed size carries
-this to the tasks; the few others that it lets through fall to the exact threshold.
+Before that, the texts are read once for each length to find out which phrases are frequent at all,
+as sums of 64-bit keys. A phrase can only be frequent if the phrases without its first and without
+its last word are, so each pass leaves out most longer ones. Keys that fall together let a phrase
+through too many, never one too few, and the exact threshold on the stripes drops those.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tierforge.llm import slices
 from tierforge.llm.common import stored
 from tierforge.llm.filters import filter_of, passes
 from tierforge.llm.hashing import windows
@@ -40,10 +41,10 @@ SUBSUMED = 100
 _BREAK = b"."
 _FOLD = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\rABCDEFGHIJKLMNOPQRSTUVWXYZ", b" .........abcdefghijklmnopqrstuvwxyz")
 _GAP = re.compile(rb"[ .]")
-#: Entries that a task adds up before it sends its stripes on.
-_ENTRIES = 300_000
-#: A very common phrase's stripe travels in so many parts.
-_PARTS = 64
+#: Entries and keys that a task adds up before it sends them on.
+_ENTRIES, _KEYS = 100_000, 1_000_000
+#: The phrases that share a very common part travel in so many lots.
+_LOTS = 64
 
 
 class _Hashes(dict):
@@ -57,40 +58,95 @@ class _Hashes(dict):
         return value
 
 
-def _seed(lang: str) -> np.uint64:
-    return np.uint64(_Hashes()[lang.encode()])
-
-
-def word_lists(texts: list[bytes], overlap: int) -> Iterator[list[bytes]]:
-    """The words of all texts in order, with a full stop between pieces, in lists of bounded size.
-    Each list begins with the last ``overlap`` words of the one before."""
+def word_lists(texts: list[bytes], longest: int) -> Iterator[tuple[int, list[bytes]]]:
+    """The words of all texts in order, with a full stop between pieces, in lists of bounded size. Each
+    begins with the last words of the one before, as many as a phrase of ``longest`` words can have
+    there; their number comes first."""
     before: list[bytes] = []
     for part in word_slices(_BREAK.join(texts).translate(_FOLD), _GAP):
         words = before + part.replace(_BREAK, b" . ").split()
-        yield words
-        before = words[len(words) - overlap:] if overlap else []
-
-
-def count_phrases(words: list[bytes], width: int, hashes: _Hashes, seed: np.uint64, frequent: np.ndarray | None) -> Iterator[tuple[int, int]]:
-    """(place of the first occurrence, count) of each phrase of ``width`` words within pieces whose
-    parts of one word less both pass the filter ``frequent``."""
-    h = np.fromiter(map(hashes.__getitem__, words), "u8", len(words))
-    if len(h) < width:
-        return iter(())
-    ends = np.cumsum(np.append(False, h == 0))
-    wanted = ends[width:] == ends[:-width]
-    if frequent is not None:
-        known = passes(frequent, windows(h, width - 1) ^ seed)
-        wanted &= known[1:] & known[:-1]
-    places = np.flatnonzero(wanted)
-    _, first, counts = np.unique(windows(h, width)[places], return_index=True, return_counts=True)
-    return zip(places[first].tolist(), counts.tolist(), strict=True)
-
-
-def stripes(docs: DataFrame, width: int, frequent: np.ndarray | None) -> DataFrame:
-    """Counts of the phrases of ``width`` words in ``docs`` (lang, text): lang, prefix, word (the last
-    one) and n."""
-    table = docs.sparkSession.sparkContext.broadcast(frequent)
+        yield len(before), words
+        before = words[max(0, len(words) - longest + 1):]
+
+
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """Texts of one language together, a few megabytes at a time."""
+    waiting, size = defaultdict(list), 0
+    for rows in batches:
+        for at in range(0, rows.num_rows, 256):
+            some = rows.slice(at, 256)
+            for lang, text in zip(some.column(0).to_pylist(), some.column(1).cast(pa.binary()).to_pylist(), strict=True):
+                waiting[lang].append(text)
+                size += len(text)
+            if size > slices.SLICE:
+                yield from waiting.items()
+                waiting, size = defaultdict(list), 0
+    yield from waiting.items()
+
+
+def phrase_keys(hashes: np.ndarray, seed: int, width: int) -> np.ndarray:
+    """A key for the phrase of ``width`` words at each place, different for each language."""
+    return windows(hashes, width) ^ np.uint64(seed) if len(hashes) >= width else hashes[:0]
+
+
+def _countable(hashes: np.ndarray, width: int, before: int) -> np.ndarray:
+    """Whether the phrase of ``width`` words at each place lies in one piece, and not in the ``before``
+    words that the list before this one had too."""
+    ends = np.cumsum(np.append(False, hashes == 0))
+    out = ends[width:] == ends[:-width]
+    out[:max(0, before - width + 1)] = False
+    return out
+
+
+def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(at, np.concatenate(counts), len(found)).astype("i8")
+
+
+def frequent_keys(docs: DataFrame, widths: tuple[int, ...], known: np.ndarray | None, min_count: int) -> DataFrame:
+    """The keys of phrases of these widths that occur ``min_count`` times or more in ``docs`` (lang, text).
+    With the filter ``known``, only phrases whose parts of one word less pass it are counted."""
+    table = docs.sparkSession.sparkContext.broadcast(known)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, keys, counts = _Hashes(), [], []
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(keys[0].view("i8")), pa.array(counts[0])], ["key", "n"])
+
+        for lang, texts in _by_language(batches):
+            seed = hashes[lang.encode()]
+            for before, words in word_lists(texts, max(widths)):
+                h = np.fromiter(map(hashes.__getitem__, words), "u8", len(words))
+                for width in widths:
+                    if len(h) < width:
+                        continue
+                    wanted = _countable(h, width, before)
+                    if table.value is not None:
+                        part = passes(table.value, phrase_keys(h, seed, width - 1))
+                        wanted &= part[1:] & part[:-1]
+                    found, n = np.unique(phrase_keys(h, seed, width)[wanted], return_counts=True)
+                    keys.append(found)
+                    counts.append(n)
+            if sum(map(len, keys)) > _KEYS:
+                keys, counts = map(lambda x: [x], _summed(keys, counts))
+                if len(keys[0]) > _KEYS // 2:
+                    yield batch()
+                    keys, counts = [], []
+        if keys:
+            keys, counts = map(lambda x: [x], _summed(keys, counts))
+            yield batch()
+
+    return docs.mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("key")
+
+
+def stripes(docs: DataFrame, longest: int, known: np.ndarray) -> DataFrame:
+    """The words that follow each phrase of fewer than ``longest`` words in ``docs`` (lang, text), as far
+    as the longer phrase passes the filter ``known``: lang, prefix, word, n.
+
+    The empty prefix counts single words; its entry for the empty word is the number of all words.
+    """
+    table = docs.sparkSession.sparkContext.broadcast(known)
 
     def batch(counters: dict[tuple[str, bytes], dict[bytes, int]]) -> pa.RecordBatch:
         sizes = np.cumsum([0, *map(len, counters.values())])
@@ -101,77 +157,60 @@ def stripes(docs: DataFrame, width: int, frequent: np.ndarray | None) -> DataFra
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counters, size = _Hashes(), defaultdict(dict), 0
-        for rows in batches:
-            by_lang = defaultdict(list)
-            for lang, text in zip(rows.column(0).to_pylist(), rows.column(1).cast(pa.binary()).to_pylist(), strict=True):
-                by_lang[lang].append(text)
-            for lang, texts in by_lang.items():
-                seed = _seed(lang)
-                for words in word_lists(texts, width - 1):
-                    for at, n in count_phrases(words, width, hashes, seed, table.value):
+        for lang, texts in _by_language(batches):
+            seed = hashes[lang.encode()]
+            for before, words in word_lists(texts, longest):
+                h = np.fromiter(map(hashes.__getitem__, words), "u8", len(words))
+                total = counters[lang, b""]
+                total[b""] = total.get(b"", 0) + int(_countable(h, 1, before).sum())
+                for width in range(1, min(longest, len(h)) + 1):
+                    keys = phrase_keys(h, seed, width)
+                    places = np.flatnonzero(_countable(h, width, before) & passes(table.value, keys))
+                    _, first, counts = np.unique(keys[places], return_index=True, return_counts=True)
+                    for at, n in zip(places[first].tolist(), counts.tolist(), strict=True):
                         counter, word = counters[lang, b" ".join(words[at:at + width - 1])], words[at + width - 1]
                         counter[word] = counter.get(word, 0) + n
-                        size += 1
-                    if size > _ENTRIES:
-                        yield batch(counters)
-                        counters.clear()
-                        size = 0
+                    size += len(first)
+                if size > _ENTRIES:
+                    yield batch(counters)
+                    counters.clear()
+                    size = 0
         if counters:
             yield batch(counters)
 
-    partial = docs.select("lang", "text").mapInArrow(fill, "lang string, prefix string, words map<string, bigint>")
+    partial = docs.mapInArrow(fill, "lang string, prefix string, words map<string, bigint>")
     return partial.select("lang", "prefix", F.explode("words").alias("word", "n")).groupBy("lang", "prefix", "word").agg(F.sum("n").alias("n"))
 
 
-def frequent_filter(phrases: DataFrame) -> np.ndarray:
-    """A filter that every row of ``phrases`` (lang, phrase) passes."""
-    @F.pandas_udf("bigint")
-    def key(lang: pd.Series, phrase: pd.Series) -> pd.Series:
-        hashes, out = _Hashes(), np.empty(len(phrase), "u8")
-        for i, (x, p) in enumerate(zip(lang, phrase, strict=True)):
-            h = np.array([hashes[w] for w in p.encode().split(b" ")], "u8")
-            out[i] = windows(h, len(h))[0] ^ _seed(x)
-        return pd.Series(out.view("i8"))
+def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> DataFrame:
+    """Phrases of up to ``longest`` words with at least ``min_count`` occurrences in ``docs`` (lang, text):
+    lang, phrase, n_words, a (its count). The empty phrase counts all words."""
+    docs, known = docs.select("lang", "text"), None
+    for widths in ((1, 2), *[(k,) for k in range(3, longest + 1)]):
+        more = filter_of(stored(frequent_keys(docs, widths, known, min_count), "frequent-keys"), "key")
+        known = more if known is None else known | more
+        if not more.any():
+            break
+    found = stripes(docs, longest, known).where((F.col("n") >= min_count) | (F.col("word") == ""))
+    phrase = F.when(F.col("prefix") == "", F.col("word")).otherwise(F.concat_ws(" ", "prefix", "word"))
+    n_words = F.when(F.col("word") == "", 0).otherwise(F.size(F.split(phrase, " ")))
+    return stored(found.select("lang", phrase.alias("phrase"), n_words.alias("n_words"), F.col("n").alias("a")), "frequent-phrases")
 
-    return filter_of(phrases.select(key("lang", "phrase").alias("key")), "key")
 
+def _with_count(phrases: DataFrame, known: DataFrame, part: str, name: str) -> DataFrame:
+    """``phrases`` with the count of their ``part`` as ``name``.
 
-def _with_part(phrases: DataFrame, known: DataFrame, part: str, values: dict[str, str]) -> DataFrame:
-    """``phrases`` with ``values`` of the row of ``known`` for their ``part``.
-
-    Phrases that share a part travel together, so a very common one meets its row a few times only.
+    Phrases that share a part travel together, so a very common one meets its count a few times only.
     """
     rest = [c for c in phrases.columns if c not in ("lang", part)]
-    together = phrases.groupBy("lang", part, F.pmod(F.hash(*rest), F.lit(_PARTS)).alias("slice")).agg(F.collect_list(F.struct(*rest)).alias("rows"))
-    known = known.select("lang", F.col("phrase").alias(part), *[F.col(c).alias(name) for name, c in values.items()])
-    return together.join(known, ["lang", part]).select("lang", part, *values, F.inline("rows"))
-
-
-def phrase_counts(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT) -> tuple[DataFrame, DataFrame]:
-    """Phrases of 2 to ``longest`` words with at least ``min_count`` occurrences: lang, phrase, prefix
-    and suffix (without its last and first word), a (its count), lefts and rights (the counts of its
-    first k words and of the rest, for each k). And lang, n: all words."""
-    words = stored(stripes(docs, 1, None), "words")
-    totals = words.groupBy("lang").agg(F.sum("n").alias("n"))
-    none = F.array().cast("array<bigint>")
-    known = words.where(F.col("n") >= min_count).select("lang", F.col("word").alias("phrase"), F.col("n").alias("a"), none.alias("lefts"), none.alias("rights"))
-    found = None
-    for width in range(2, longest + 1):
-        longer = stripes(docs, width, frequent_filter(known)).where(F.col("n") >= min_count)
-        longer = _with_part(longer.withColumnRenamed("n", "a"), known, "prefix", {"l": "a", "ls": "lefts"})
-        longer = longer.withColumn("phrase", F.concat_ws(" ", "prefix", "word")).withColumn("suffix", F.expr("substring(phrase, instr(phrase, ' ') + 1)"))
-        longer = _with_part(longer.drop("word"), known, "suffix", {"r": "a", "rs": "rights"})
-        known = stored(longer.select("lang", "phrase", "prefix", "suffix", "a", F.concat("ls", F.array("l")).alias("lefts"),
-                                     F.concat(F.array("r"), "rs").alias("rights")), "phrases")
-        found = known if found is None else found.union(known)
-    return found, totals
-
-
-def lowest_cut() -> Column:
-    """The cut with the lowest score, as (score, i, l, r). Products of counts pass 64 bits; decimals keep them exact."""
-    return F.expr("""array_min(transform(lefts, (l, i) -> struct(
-        1000BD * cast(a as decimal(19, 0)) * cast(n as decimal(19, 0)) div (cast(l as decimal(19, 0)) * cast(rights[i] as decimal(19, 0))) as score,
-        i as i, l as l, rights[i] as r)))""")
+    together = phrases.groupBy("lang", part, F.pmod(F.hash(*rest), F.lit(_LOTS)).alias("lot")).agg(F.collect_list(F.struct(*rest)).alias("rows"))
+    counts = known.select("lang", F.col("phrase").alias(part), F.col("a").alias(name))
+    return together.join(counts, ["lang", part]).select("lang", name, F.inline("rows"))
+
+
+def cut_score() -> Column:
+    """``floor(1000 * a * n / (l * r))``. The products pass 64 bits; decimals keep them exact."""
+    return F.expr("1000BD * cast(a as decimal(19, 0)) * cast(n as decimal(19, 0)) div (cast(l as decimal(19, 0)) * cast(r as decimal(19, 0)))")
 
 
 def collocations(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_COUNT, top: int = TOP, subsumed: int = SUBSUMED) -> DataFrame:
@@ -188,14 +227,22 @@ def collocations(docs: DataFrame, longest: int = LONGEST, min_count: int = MIN_C
     empty table gives no rows. Texts of any length are read whole.
     """
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    found, totals = phrase_counts(docs, longest, min_count)
+    counts = frequent_phrases(docs, longest, min_count)
+    known, totals = counts.where("n_words > 0"), counts.where("n_words = 0").select("lang", F.col("a").alias("n"))
     # If any longer phrase subsumes this one, one that is a single word longer does.
-    longer = found.select("lang", F.explode(F.array("prefix", "suffix")).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("most"))
+    found = known.where("n_words > 1").withColumn("w", F.split("phrase", " "))
+    inner = F.array(*[F.concat_ws(" ", F.slice("w", F.lit(k), F.col("n_words") - 1)) for k in (1, 2)])
+    longer = found.select("lang", F.explode(inner).alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("most"))
     alone = found.join(longer, ["lang", "phrase"], "left").where(F.coalesce(100 * F.col("most") < subsumed * F.col("a"), F.lit(True)))
-    scored = alone.join(totals, "lang").withColumn("cut", lowest_cut()).select("lang", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    cuts = alone.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("n_words") - 1))).select(
+        "lang", "phrase", "a", "k", F.concat_ws(" ", F.slice("w", F.lit(1), F.col("k"))).alias("left"),
+        F.concat_ws(" ", F.slice("w", F.col("k") + 1, F.col("n_words"))).alias("right"))
+    cuts = _with_count(_with_count(cuts, known, "left", "l"), known, "right", "r").join(totals, "lang")
+    lowest = cuts.groupBy("lang", "phrase").agg(F.min(F.struct(cut_score().alias("score"), "k", "a", "l", "r", "n")).alias("cut"))
+    scored = lowest.select("lang", "phrase", "cut.*")
     # Two steps, so that no task sorts all phrases of one language.
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    part = F.pmod(F.hash("phrase"), F.lit(_PARTS))
+    part = F.pmod(F.hash("phrase"), F.lit(_LOTS))
     scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang", part).orderBy(*order))).where(F.col("rank") <= top)
     scored = scored.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order)).cast("bigint")).where(F.col("rank") <= top)
     return scored.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")

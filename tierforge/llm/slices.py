@@ -6,7 +6,7 @@ import re
 from collections.abc import Iterator
 
 #: Bytes after which a slice ends at the next gap.
-SLICE = 1 << 22
+SLICE = 1 << 21
 WHITE_SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
 
