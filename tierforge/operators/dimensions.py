@@ -48,21 +48,46 @@ def scd2_versions(rows: DataFrame, key: str, tracked: Sequence[str], at: str, or
         nxt.alias("valid_to"), nxt.isNull().alias("is_current"))
 
 
+def scd2_history(rows: DataFrame, key: str, tracked: Sequence[str], at: str, order_cols: Sequence[str],
+                 compare: dict | None = None) -> DataFrame:
+    """``scd2_versions`` for a stored history: each version also keeps the ``deliveries`` behind it.
+
+    A change that arrives late can split a version in two, and the second half then begins with the
+    delivery that next confirmed the old values. Only the deliveries tell when that was.
+    """
+    order = [F.col(c) for c in order_cols]
+    versions = scd2_versions(rows, key, tracked, at, order, compare)
+    starts = versions.select(key, "version", F.struct(*[F.col("valid_from").alias(c) if c == at else F.col(c) for c in order_cols]).alias("_from"))
+    # Each delivery belongs to the last version that does not start after it.
+    per_key = starts.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_from", "version"))).alias("_starts"))
+    delivery = F.struct(*dict.fromkeys([at, *tracked, *order_cols]))
+    place = F.struct(*order_cols)
+    owned = rows.join(per_key, key).select(
+        key, delivery.alias("_d"), F.element_at(F.filter("_starts", lambda s: s["_from"] <= place), -1)["version"].alias("version"))
+    return versions.join(owned.groupBy(key, "version").agg(F.sort_array(F.collect_set("_d")).alias("deliveries")), [key, "version"])
+
+
 def merge_scd2(history: DataFrame, batch: DataFrame, key: str, tracked: Sequence[str], at: str,
                order_cols: Sequence[str], compare: dict | None = None) -> DataFrame:
     """Merge new change rows into a stored history, in whatever order they arrive.
 
-    The versions of each touched key are derived anew from its stored versions and the new rows, so a
-    late row splits the version that covers it, intervals never overlap and one version stays current.
+    The versions of each touched key are derived anew from its stored deliveries and the new rows, so
+    any order of arrival gives the history that one build over all rows gives. A history without
+    ``deliveries`` (see ``scd2_history``) knows only when its versions began: late rows then split
+    versions, but a later confirmation of the old values is lost.
     """
     touched = batch.select(key).distinct()
     untouched = history.join(touched, key, "left_anti")
-    stored = history.join(touched, key, "left_semi").select(key, *tracked, F.col("valid_from").alias(at))
-    extra = [c for c in order_cols if c not in tracked and c != at]
-    for c in extra:
-        stored = stored.withColumn(c, F.lit(None).cast(batch.schema[c].dataType))
-    rows = stored.unionByName(batch.select(key, *tracked, at, *extra))
-    fresh = scd2_versions(rows, key, tracked, at, [F.col(c) for c in order_cols], compare)
+    stored = history.join(touched, key, "left_semi")
+    columns = [key, *dict.fromkeys([at, *tracked, *order_cols])]
+    if "deliveries" in history.columns:
+        rows = stored.select(key, F.inline("deliveries")).select(*columns).unionByName(batch.select(*columns))
+        fresh = scd2_history(rows, key, tracked, at, order_cols, compare)
+    else:
+        known = [F.col("valid_from").alias(c) if c == at else F.col(c) if c in history.columns else F.lit(None).cast(batch.schema[c].dataType).alias(c)
+                 for c in columns]
+        rows = stored.select(*known).unionByName(batch.select(*columns))
+        fresh = scd2_versions(rows, key, tracked, at, [F.col(c) for c in order_cols], compare)
     return untouched.unionByName(fresh.select(*history.columns))
 
 

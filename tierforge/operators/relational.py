@@ -96,6 +96,23 @@ def top_n_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     return df.withColumn(rank_name, fn.over(w).cast("int")).where(F.col(rank_name) <= n)
 
 
+def as_of_join(rows: DataFrame, versions: DataFrame, key: str, at: str, values: dict[str, str], start: str = "valid_from",
+               end: str = "valid_to", spread: int = 16) -> DataFrame:
+    """``rows`` with ``values`` (new name → column of ``versions``) of the version of the same ``key`` that
+    held at the time ``at``: ``start <= at`` and ``at < end``, or no ``end``. NULL where none did.
+
+    The few versions of a key become one array that is searched for each row, so rows never multiply.
+    Rows of one key are dealt over ``spread`` tasks, each with its own copy of the array, so a key with
+    a large share of all rows is no burden for one of them.
+    """
+    packed = versions.groupBy(key).agg(F.collect_list(F.struct(
+        F.col(start).alias("start"), F.col(end).alias("end"), *[F.col(c).alias(name) for name, c in values.items()])).alias("_versions"))
+    packed = packed.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(at), F.lit(spread)).cast("int")).join(packed, [key, "_part"], "left")
+    held = F.get(F.filter("_versions", lambda v: (v["start"] <= F.col(at)) & (v["end"].isNull() | (F.col(at) < v["end"]))), F.lit(0))
+    return dealt.withColumn("_held", held).select(*rows.columns, *[F.col(f"_held.{name}") for name in values])
+
+
 def snapshot_as_of(df: DataFrame, ts_col: str, at) -> DataFrame:
     """Rows of the newest snapshot at or before ``at``; the newest overall when none is."""
     at_c = ntz_lit(at)

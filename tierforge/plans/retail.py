@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from tierforge.functions.dates import date_key, iso_weekday, is_weekend
 from tierforge.functions.ladders import bucketize
 from tierforge.functions.text import upper_key
-from tierforge.operators.ranking import dense_keys
-from tierforge.operators.relational import latest_per_key, top_n_per_group
+from tierforge.operators.baskets import affinity
+from tierforge.operators.ranking import dense_keys, extend_keys
+from tierforge.operators.relational import as_of_join, latest_per_key, top_n_per_group
+from tierforge.plans.customers import customer_scd2
 from tierforge.session import checkpoint_root
 from tierforge.sources import sinks
 from tierforge.sources.tables import read_table
@@ -279,9 +281,9 @@ def sales_date_dim(spark: SparkSession, root: str) -> DataFrame:
     return date_dim(valid_sales(spark, root), "sale_date")
 
 
-def fact_rows(sales: DataFrame, products: DataFrame, branches: DataFrame) -> DataFrame:
-    return sales.join(products.select("product_key", "product"), "product").join(branches, "branch").select(
-        "txn_id", "product_key", "branch_key", date_key("sale_date").alias("date_key"), "customer_id",
+def fact_rows(sales: DataFrame, products: DataFrame, branches: DataFrame, *more: str) -> DataFrame:
+    return sales.join(products.select("product_key", "product"), "product").join(branches.select("branch_key", "branch"), "branch").select(
+        "txn_id", "product_key", "branch_key", date_key("sale_date").alias("date_key"), "customer_id", *more,
         "quantity", "unit_price", F.col("line_total").alias("amount"),
     )
 
@@ -296,15 +298,53 @@ def sales_fact(spark: SparkSession, root: str) -> DataFrame:
     return fact_rows(sales, dense_keys(labels, "product", "product_key"), dense_keys(labels, "branch", "branch_key"))
 
 
+def with_customer_version(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Sales with the version and city of their customer at the time of the sale."""
+    return as_of_join(sales, history, "customer_id", "sold_at", {"customer_version": "version", "customer_city": "city"})
+
+
+def sales_star_asof(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact with the customer version in force at each sale. A customer who moves later keeps
+    the old city on earlier sales; sales without a known customer stay, with NULLs."""
+    sales = valid_sales(spark, root)
+    labels = line_counts(sales, "product", "branch")
+    sales = with_customer_version(sales, customer_scd2(spark, root))
+    return fact_rows(sales, dense_keys(labels, "product", "product_key"), dense_keys(labels, "branch", "branch_key"),
+                     "customer_version", "customer_city")
+
+
+def _kept_keys(labels: DataFrame, name: str, folder: str) -> DataFrame:
+    """Keys for the values of column ``name``; those of the stored dimension stay as they are."""
+    spark, key = labels.sparkSession, f"{name}_key"
+    stored = sinks.current_version(f"{folder}/dim_{name}")
+    lines = labels.groupBy(name).agg(F.sum("n_lines").alias("n_lines"))
+    keys = dense_keys(labels, name, key) if stored is None else extend_keys(spark.read.parquet(stored), labels, name, key)
+    return keys.join(lines, name, "left").select(key, name, F.coalesce("n_lines", F.lit(0)).cast("bigint").alias("n_lines"))
+
+
 def write_sales_star(spark: SparkSession, root: str, folder: str) -> None:
-    """Write the sales star as versioned tables below ``folder``: dim_product, dim_branch, dim_date
-    and then fact_sales, whose keys are those of the dimensions written with it."""
+    """Write the sales star as versioned tables below ``folder``: dim_product, dim_branch, dim_date,
+    dim_customer (one row per customer version) and then fact_sales, which refers to them.
+
+    Products and branches that an earlier run numbered keep their keys, new ones get the next.
+    """
     sales = valid_sales(spark, root)
     labels = line_counts(sales, "product", "branch")
-    products, branches = numbered_products(labels), dense_keys(labels, "branch", "branch_key")
-    for name, table in [("dim_product", products), ("dim_branch", branches), ("dim_date", date_dim(sales, "sale_date")),
-                        ("fact_sales", fact_rows(sales, products, branches))]:
-        sinks.commit_table(table, f"{folder}/{name}")
+    tables = {"dim_product": _kept_keys(labels, "product", folder), "dim_branch": _kept_keys(labels, "branch", folder),
+              "dim_date": date_dim(sales, "sale_date"), "dim_customer": customer_scd2(spark, root)}
+    # The fact reads the dimensions as they were written, so their keys agree whatever is recomputed.
+    written = {name: spark.read.parquet(sinks.commit_table(table, f"{folder}/{name}")) for name, table in tables.items()}
+    fact = fact_rows(with_customer_version(sales, written["dim_customer"]), written["dim_product"], written["dim_branch"], "customer_version", "customer_city")
+    sinks.commit_table(fact, f"{folder}/fact_sales")
+
+
+WALK_IN = 1
+
+
+def product_affinity(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of products that the same customers bought, with lift. The walk-in customer is many people
+    and left out."""
+    return affinity(valid_sales(spark, root).where(F.col("customer_id") != WALK_IN), "customer_id", "product")
 
 
 # Cross-check SQL (DuckDB) for the retail marts, used by the tests to cross-check the jobs above.
