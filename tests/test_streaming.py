@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
-from tierforge.plans import bikes
+from tierforge.plans import bikes, customers
 from tierforge.sources import sinks
+from tierforge.streaming import customers as customer_stream
 from tierforge.streaming import stations as st
 
 
@@ -27,11 +31,45 @@ def test_station_streams_equal_batch(spark, sf001, tmp_path):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
     st.run_station_current(spark, silver, str(tmp_path / "current"), str(tmp_path / "ckpt-current"))
-    cur = spark.read.parquet(sinks.current_version(str(tmp_path / "current"))).select(*st.CURRENT_COLUMNS)
+    cur = sinks.read_buckets(spark, str(tmp_path / "current"), st.silver_schema(spark)).select(*st.CURRENT_COLUMNS)
     want_cur = bikes.latest_status(spark, sf001).select(*st.CURRENT_COLUMNS)
     assert cur.exceptAll(want_cur).count() == 0 and want_cur.exceptAll(cur).count() == 0
 
     st.run_station_hourly(spark, silver, str(tmp_path / "hourly"), str(tmp_path / "ckpt-hourly"))
-    hourly = spark.read.parquet(sinks.current_version(str(tmp_path / "hourly")))
     full = bikes.station_hourly(spark, sf001)
+    hourly = sinks.read_buckets(spark, str(tmp_path / "hourly"), full.schema)
     assert hourly.exceptAll(full.select(*hourly.columns)).count() == 0
+
+
+def test_a_batch_writes_only_the_buckets_it_touches(spark, tmp_path):
+    path, schema, made = str(tmp_path / "t"), "k long, v long", []
+    rows = {k: 0 for k in range(200)}
+    for turn, keys in enumerate([range(200), [5], [5, 6], [5], [7], [5]]):
+        batch = spark.createDataFrame([(k, turn) for k in keys], schema)
+        sinks.merge_buckets(batch, path, "k", schema, lambda old, new: sinks.upsert(old, new, ["k"]), made)
+        rows.update({k: turn for k in keys})
+        assert dict(map(tuple, sinks.read_buckets(spark, path, schema).collect())) == rows
+        assert turn == 0 or len([n for n in os.listdir(made[-1]) if n.startswith("bucket=")]) <= len(keys)
+    # Versions that nothing refers to are gone, but for the last two.
+    assert len([n for n in os.listdir(path) if n.startswith("v-")]) < 6
+
+
+@pytest.mark.parametrize("latest_first", [False, True])
+def test_customer_history_from_a_stream_equals_one_build(spark, sf001, tmp_path, latest_first):
+    raw = customers.read_table(spark, sf001, "buyers")
+    source, table, ckpt = tmp_path / "feed", str(tmp_path / "history"), str(tmp_path / "ckpt")
+    days = F.abs(F.date_diff("updated_at", F.lit("2026-09-01"))) % 3
+
+    def run():
+        feed = spark.readStream.schema(raw.schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(str(source))
+        customer_stream.run_customer_history(spark, feed, table, ckpt)
+
+    # Changes of each customer are spread over all parts, some of them come twice, and the stream stops in between.
+    for part in ([2, 0] if latest_first else [0, 2]):
+        raw.where(days == part).coalesce(1).write.parquet(str(source / f"part{part}"))
+        run()
+    raw.where(days <= 1).coalesce(1).write.parquet(str(source / "rest"))
+    run()
+    run()
+    got, want = customer_stream.stored_history(spark, table), customers.customer_scd2(spark, sf001)
+    assert got.columns == want.columns and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierforge.functions.dates import hours_between, parse_iso_date, parse_minute_ts
+from tierforge.functions.dates import date_key, hours_between, parse_iso_date, parse_minute_ts
 from tierforge.functions.ladders import first_match, ladder_lt
 from tierforge.functions.mathx import clamp, mean_rounded
 from tierforge.plans.check_sql import exact_mean
@@ -110,7 +110,7 @@ def forecast_rows(usable: DataFrame) -> DataFrame:
                          _g("$.daily.time", "array<string>").alias("_times"), *arrays.values())
     ex = base.select("*", F.posexplode("_times").alias("_i", "_t"))
     rows = ex.select("place_id", parse_iso_date("_t").alias("forecast_date"),
-                     *[F.get(F.col(k), F.col("_i")).alias(k) for k in DAILY_ARRAYS], "issued_at", "raw_id")
+                     *[F.get(F.col(k), F.col("_i")).alias(k) for k in DAILY_ARRAYS], "issued_at", "raw_id", F.col("_i").alias("item"))
     checks = [
         *[(f"{c}_range", _in_range(F.col(c), -80, 60)) for c in ("temp_max_c", "temp_min_c", "apparent_max_c", "apparent_min_c")],
         ("precipitation_non_negative", F.col("precipitation_mm") < 0),
@@ -147,7 +147,8 @@ HOURLY_COLUMNS = ["place_id", "hour_time", "temperature_c", "precipitation_mm",
                   "local_date", "local_hour"]
 
 
-def hourly_rows(usable: DataFrame) -> DataFrame:
+def hourly_records(usable: DataFrame) -> DataFrame:
+    """Every hour of every forecast, checked or not, with its place in the payload as item."""
     base = usable.select(
         "place_id", "raw_id", F.col("ingested_at").alias("issued_at"),
         parse_minute_ts(_g("$.current.time", "string")).alias("_obs"),
@@ -160,9 +161,13 @@ def hourly_rows(usable: DataFrame) -> DataFrame:
     rows = ex.select(
         "place_id", "raw_id", "issued_at", "_obs", parse_minute_ts("_t").alias("hour_time"),
         F.get("_temp", F.col("_i")).alias("temperature_c"), F.get("_rain", F.col("_i")).alias("precipitation_mm"),
-        F.get("_wind", F.col("_i")).alias("wind_kmh"))
+        F.get("_wind", F.col("_i")).alias("wind_kmh"), F.col("_i").alias("item"))
     lead = F.floor(hours_between(F.date_trunc("hour", F.col("_obs")).cast("timestamp_ntz"), F.col("hour_time"))).cast("int")
-    rows = rows.withColumn("lead_hours", lead)
+    return rows.withColumn("lead_hours", lead)
+
+
+def hourly_rows(usable: DataFrame) -> DataFrame:
+    rows = hourly_records(usable).drop("item")
     ok = ~(_in_range(F.col("temperature_c"), -80, 60) | F.coalesce(F.col("precipitation_mm") < 0, F.lit(False))
            | F.coalesce(F.col("wind_kmh") < 0, F.lit(False))) & F.col("hour_time").isNotNull()
     return rows.where(F.coalesce(ok, F.lit(False)))
@@ -178,6 +183,64 @@ def weather_hourly_silver(spark: SparkSession, root: str) -> DataFrame:
         F.to_date(local).alias("local_date"), F.hour(local).cast("int").alias("local_hour"))
 
 
+#: Fields that the silver tables check: temperatures lie between -80 and 60, rain and wind are not negative.
+TEMPERATURES = ["temperature_c", "temp_max_c", "temp_min_c", "apparent_max_c", "apparent_min_c"]
+AMOUNTS = ["precipitation_mm", "wind_kmh", "wind_max_kmh"]
+
+
+def failing_values(records: DataFrame, source: str, valid_time: Column) -> DataFrame:
+    """One row per record and checked field whose value is out of range."""
+    fails = [(c, _in_range(F.col(c), -80, 60)) for c in TEMPERATURES if c in records.columns]
+    fails += [(c, F.col(c) < 0) for c in AMOUNTS if c in records.columns]
+    found = F.filter(F.array(*[F.when(bad, F.struct(F.lit(c).alias("field"), F.col(c).cast("double").alias("value"))) for c, bad in fails]), lambda x: x.isNotNull())
+    return records.select(F.lit(source).alias("source"), "raw_id", F.col("item").cast("int").alias("item"), "place_id",
+                          valid_time.cast("timestamp_ntz").alias("valid_time"), F.explode(found).alias("_f")).select(
+        "source", "raw_id", "item", "_f.field", "place_id", "valid_time", "_f.value")
+
+
+def quarantined_values(usable: DataFrame) -> DataFrame:
+    return (failing_values(current_rows(usable).withColumn("item", F.lit(0)), "current", F.col("obs_time"))
+            .unionByName(failing_values(forecast_rows(usable), "daily", F.col("forecast_date")))
+            .unionByName(failing_values(hourly_records(usable), "hourly", F.col("hour_time"))))
+
+
+def weather_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every weather value that the range checks hold back, with its place in the payload."""
+    return quarantined_values(usable_payloads(spark, root))
+
+
+def store_weather_quarantine(spark: SparkSession, root: str, path: str) -> None:
+    """Merge the held-back values into the versioned table at ``path``. A payload read again replaces its own rows."""
+    rows = weather_quarantine(spark, root)
+    sinks.commit_table(sinks.replace_by_hash(sinks.read_or_empty(spark, path, rows.schema), rows, "raw_id"), path)
+
+
+MONTHS = ["Enero", "Febrero", "Marzo", "Abril", "Mayo", "Junio", "Julio", "Agosto", "Septiembre", "Octubre", "Noviembre", "Diciembre"]
+DAYS = ["Lunes", "Martes", "Miércoles", "Jueves", "Viernes", "Sábado", "Domingo"]
+
+
+def calendar(dates: DataFrame) -> DataFrame:
+    """Every day from the first to the last of ``dates`` (date), with Spanish names whatever the machine's language."""
+    span = dates.agg(F.min("date").alias("a"), F.max("date").alias("b")).where("a is not null")
+    day = F.weekday("date")
+    return span.select(F.explode(F.sequence("a", "b")).alias("date")).select(
+        date_key("date").alias("date_key"), "date", F.year("date").alias("year"), F.quarter("date").alias("quarter"), F.month("date").alias("month"),
+        F.dayofmonth("date").alias("day"), F.get(F.array(*map(F.lit, MONTHS)), F.month("date") - 1).alias("month_name"),
+        F.get(F.array(*map(F.lit, DAYS)), day).alias("day_name"), (day >= 5).alias("is_weekend"))
+
+
+def weather_date_dim(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar of the weather star, from the first to the last observed or forecast day."""
+    seen = weather_current_silver(spark, root).select(F.to_date("obs_time").alias("date"))
+    return calendar(seen.union(weather_forecast_silver(spark, root).select("forecast_date")))
+
+
+def store_weather_dates(dates: DataFrame, path: str) -> None:
+    """Add the dates that the versioned table at ``path`` does not have; stored rows stay as they are."""
+    stored = sinks.read_or_empty(dates.sparkSession, path, dates.schema)
+    sinks.commit_table(sinks.insert_if_absent(stored, dates, ["date_key"]), path)
+
+
 COMFORT = ["Frío extremo", "Frío", "Fresco", "Confortable", "Cálido", "Calor extremo"]
 
 

@@ -100,16 +100,12 @@ def hourly_stream(silver: DataFrame, late: str = "3 hours") -> DataFrame:
         "avg_empty_slots", "avg_occupancy", "pct_time_empty", "pct_time_full")
 
 
-def upsert_batch(spark: SparkSession, table_path: str, keys, order=None):
-    """foreachBatch body: merge updated rows into a versioned table, last value per key."""
+def upsert_batch(spark: SparkSession, table_path: str, keys):
+    """foreachBatch body: merge updated rows into a table bucketed by station, last value per key."""
+    made: list[str] = []
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        stored = sinks.read_or_empty(spark, table_path, batch.schema)
-        if order is None:
-            merged = sinks.upsert(stored, batch, keys)
-        else:
-            merged = sinks.upsert_if_newer(stored, batch, keys, order)
-        sinks.commit_table(merged, table_path)
+        sinks.merge_buckets(batch, table_path, "station_id", batch.schema, lambda stored, rows: sinks.upsert(stored, rows, keys), made)
 
     return run
 
@@ -123,11 +119,12 @@ def run_station_hourly(spark: SparkSession, silver_path: str, sink_path: str, ch
 
 def current_batch(spark: SparkSession, table_path: str):
     """foreachBatch body: a stored station is replaced when the incoming poll is not older."""
+    made: list[str] = []
 
     def run(batch: DataFrame, batch_id: int) -> None:
         latest = latest_per_key(batch.select(*CURRENT_COLUMNS), ["station_id"], [F.col("snapshot_at")])
-        stored = sinks.read_or_empty(spark, table_path, latest.schema)
-        sinks.commit_table(sinks.upsert_if_newer(stored, latest, ["station_id"], "snapshot_at"), table_path)
+        sinks.merge_buckets(latest, table_path, "station_id", latest.schema,
+                            lambda stored, rows: sinks.upsert_if_newer(stored, rows, ["station_id"], "snapshot_at"), made)
 
     return run
 
@@ -155,11 +152,11 @@ def stream_station_hourly(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_dir(spark, "stream-hourly")
     silver = _dedupe_into(spark, root, work)
     run_station_hourly(spark, silver, f"{work}/hourly", f"{work}/ckpt-hourly")
-    return spark.read.parquet(sinks.current_version(f"{work}/hourly"))
+    return sinks.read_buckets(spark, f"{work}/hourly", hourly_stream(spark.createDataFrame([], silver_schema(spark))).schema)
 
 
 def stream_station_current(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_dir(spark, "stream-current")
     silver = _dedupe_into(spark, root, work)
     run_station_current(spark, silver, f"{work}/current", f"{work}/ckpt-current")
-    return spark.read.parquet(sinks.current_version(f"{work}/current")).select(*CURRENT_COLUMNS)
+    return sinks.read_buckets(spark, f"{work}/current", silver_schema(spark)).select(*CURRENT_COLUMNS)
