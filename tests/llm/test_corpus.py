@@ -200,3 +200,28 @@ def test_page_text_does_not_depend_on_article_tags(spark, sf001):
     for page in pages:
         text = html.extract_text(page)
         assert text and html.extract_text(re.sub(r"<(/?)(article|main)\b", r"<\1div", page)) == text
+
+
+def test_names_of_a_page_state_do_not_hide_its_text(spark, sf001):
+    pages = [r["html"] for r in spark.read.parquet(f"{sf001}/pages.parquet").select("html").where("html rlike '<body'").collect()]
+    for name in ("page no-sidebar", "with-sidebar", "has-comments", "layout banner-top"):
+        for page in pages[:60]:
+            wrapped = re.sub(r"(<body[^>]*>)", rf'\1<div class="{name}">', page, count=1)
+            assert wrapped != page and html.extract_text(wrapped) == html.extract_text(page)
+
+
+def test_adverts_in_a_line_go_and_named_sections_stay():
+    long = "Earlier studies looked at the same question with other means, and found less than this one did, as the tables in the appendix show in detail."
+    page = (f"<body><article><h1>Title</h1><p>Some words <span class='ad-label'>Buy <span>this</span> now</span>and more of them, enough to count as text.</p>"
+            f"<section class='related-work'><p>{long}</p></section><div class='related'><a href=x>Other</a> <a href=y>News</a></div>"
+            "<div class='comments'><p>A reader says a lot here, more than the article does.</p></div></article></body>")
+    assert html.extract_text(page) == f"Title\nSome words and more of them, enough to count as text.\n{long}"
+    assert html.extract_text("<body><div class='comments'><p>All there is.</p></div></body>") == "All there is."
+
+
+def test_pages_as_a_table(spark):
+    rows = [(1, "<body><p>One &amp; two</p></body>", "own"), (1, "<body><p>One &amp; two</p></body>", "own"), (2, None, "own"), (None, "", None)]
+    df = spark.createDataFrame(rows, "page_id long, html string, text string")
+    got = html.extract_pages(df)
+    assert sorted(map(str, got.collect())) == sorted(map(str, [type(got.first())(page_id=i, text=t, n_chars=len(t)) for i, t in ((1, "One & two"), (1, "One & two"), (2, ""), (None, ""))]))
+    assert html.extract_pages(df.limit(0)).count() == 0

@@ -26,10 +26,18 @@ _MARKS = re.compile(r"(?:^|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg"}
 #: Elements around the article.
 AROUND = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
-#: Words in a class, id or role that mark something around the article.
-MARKED = re.compile(
+#: Words in a class, id or role that mark adverts, notices and readers' comments.
+FOREIGN = re.compile(
     r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"nav|navbar|navigation|menu|breadcrumbs?|sidebar|footer|masthead|comments?|disqus|replies|share|social|related|search|complementary|contentinfo)(?:$|[\s_-])", re.I)
+    r"footer|masthead|comments?|disqus|replies|contentinfo)(?:$|[\s_-])", re.I)
+#: Words that mark lists of links. A part of the article may have such a name too, so these need the links as well.
+LINKING = re.compile(r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|sidebar|share|social|related|search|complementary)(?:$|[\s_-])", re.I)
+#: Adverts inside a line of text.
+ADVERT = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*)(?:$|[\s_-])", re.I)
+#: Names that tell what a page has or lacks, such as no-sidebar, say nothing about the element itself.
+_STATE = re.compile(r"(?:^|(?<=\s))(?:no|not|with|without|has|have|is|show|hide)[-_]\S+", re.I)
+#: Shorter parts with a linking name go even without links.
+_SHORT = 140
 VOID = {"br", "img", "hr", "meta", "link", "input", "area", "base", "col", "embed", "source", "track", "wbr"}
 #: Elements inside a line of text; all others begin a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
@@ -41,14 +49,38 @@ ITEMS = ({"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"})
 class Block:
     """A block element: its text runs and child blocks in page order, and counts over its subtree."""
 
-    __slots__ = ("around", "chars", "density", "link_chars", "links", "name", "parent", "parts", "tags")
+    __slots__ = ("around", "chars", "density", "link_chars", "links", "marks", "name", "parent", "parts", "tags")
 
-    def __init__(self, name: str, parent: Block | None, around: bool = False):
-        self.name, self.parent, self.around, self.parts = name, parent, around, []
+    def __init__(self, name: str, parent: Block | None, around: bool = False, marks: str = ""):
+        self.name, self.parent, self.around, self.marks, self.parts = name, parent, around, marks, []
         self.chars = self.link_chars = self.links = 0
         self.tags, self.density = 1, 0.0
 
 
+def _names(attributes: str) -> str:
+    """The class, id and role of a tag, without names of a page's state."""
+    if "=" not in attributes:
+        return ""
+    return _STATE.sub("", " ".join(filter(None, (x for t in _MARKS.findall(attributes) for x in t))))
+
+
+def leave_out_marked(blocks: list[Block]) -> None:
+    """Mark blocks as around the article by their names, and all blocks inside them.
+
+    A block that holds the page's heading and most of its text is no advert, whatever its name.
+    """
+    size, links, heads = ({id(b): v for b, v in zip(blocks, values, strict=True)} for values in (
+        [b.chars for b in blocks], [b.link_chars for b in blocks], [b.name in ("h1", "main") for b in blocks]))
+    for b in reversed(blocks[1:]):
+        for totals in (size, links, heads):
+            totals[id(b.parent)] += totals[id(b)]
+    for b in blocks[1:]:
+        n = size[id(b)]
+        marked = FOREIGN.search(b.marks) or (LINKING.search(b.marks) and (n < _SHORT or 3 * links[id(b)] > n))
+        wraps = heads[id(b)] and 2 * n > size[id(blocks[0])]
+        b.around = b.around or b.parent.around or bool(marked and not wraps and b.name not in ("article", "main"))
+
+
 def parse(page: str) -> tuple[Block, list[Block]]:
     """The tree of blocks below the body, and its blocks in page order."""
     root = node = Block("body", None)
@@ -77,6 +109,17 @@ def parse(page: str) -> tuple[Block, list[Block]]:
                 node.links += in_link
             elif name == "br":
                 node.parts.append(" ")
+            # An advert within a line is cut out of it, with all that it holds.
+            if m[1]:
+                up = node
+                while up.name in INLINE and up.name != name:
+                    up = up.parent
+                node = up.parent if up.name in INLINE else node
+            elif name not in VOID and (node.name in INLINE or ADVERT.search(_names(m[3]))):
+                new = Block(name, node, True)
+                node.parts.append(new)
+                blocks.append(new)
+                node = new
         elif m[1]:
             up = node
             while up is not root and up.name != name:
@@ -94,9 +137,7 @@ def parse(page: str) -> tuple[Block, list[Block]]:
                     break
                 up = up.parent
             in_article = name == "header" and _inside(node, ("article", "main"))
-            marks = " ".join(filter(None, (x for t in _MARKS.findall(m[3]) for x in t))) if "=" in m[3] else ""
-            around = node.around or name in AROUND or (name == "header" and not in_article) or bool(MARKED.search(marks) and name not in ("article", "main"))
-            new = Block(name, node, around)
+            new = Block(name, node, node.around or name in AROUND or (name == "header" and not in_article), _names(m[3]))
             node.parts.append(new)
             blocks.append(new)
             if name not in VOID:
@@ -144,6 +185,15 @@ def extract_text(page: str | None) -> str:
     if not page:
         return ""
     root, blocks = parse(page)
+    leave_out_marked(blocks)
+    text = _text_of(article_root(root, blocks))
+    if not text and any(b.marks for b in blocks):
+        # The names took everything, so they can't mean what they usually do.
+        text = _text_of(article_root(*parse(page)))
+    return text
+
+
+def _text_of(block: Block) -> str:
     lines: list[str] = []
     run: list[str] = []
 
@@ -152,12 +202,14 @@ def extract_text(page: str | None) -> str:
             lines.append(line)
         run.clear()
 
-    todo: list = [article_root(root, blocks)]
+    todo: list = [block]
     while todo:
         x = todo.pop()
         if isinstance(x, str):
             run.append(x)
             continue
+        if x is not None and x.around and x.name in INLINE:
+            continue
         flush()
         if x is not None and not x.around:
             todo.append(None)
@@ -169,8 +221,8 @@ def extract_text(page: str | None) -> str:
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``pages`` (html and any other columns) with ``text`` instead of html, and its ``n_chars``.
 
-    NULL, empty and text-free pages give an empty text; repeated rows give equal ones. Columns
-    named text or n_chars are replaced.
+    NULL, empty and text-free pages give an empty text; repeated rows give equal ones; an empty table
+    gives no rows; pages of any length are read whole. Columns named text or n_chars are replaced.
     """
     @F.pandas_udf("string")
     def main_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
