@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tierforge.llm import fingerprints, html, licenses, mixing, packing, quality, set_join, spans, substrings, token_files
+from tierforge.llm.hashing import words_by_line
 
 SCHEMA = "doc_id long, text string, source string, size string, node string"
 
@@ -132,11 +133,76 @@ def test_repeated_passages_of_short_lines_stay_once(spark):
             (5, ["a b c d", "alone here", "not the lines before or after it"]), (6, ["one two"]), (7, ["one two"]),
             (8, [" ".join(f"v{i}" for i in range(30)), "tail"]), (9, ["z", " ".join(f"v{i}" for i in range(30)), "tail"])]
     docs = spark.createDataFrame([(i, "\n".join(t)) for i, t in rows], "doc_id long, text string")
-    got = {r["doc_id"]: (r["text"].split("\n"), r["n_removed"], r["kept_in"]) for r in spans.dedup_paragraphs(docs).collect()}
-    changed = {2: (["other", "lines first", "and last"], 15, [1]), 4: (["y"], 3, [3]), 9: (["z"], 2, [8])}
+    got = {r["doc_id"]: (r["text"].split("\n"), r["n_removed"], r["kept_in"]) for r in spans.dedup_paragraphs(docs, min_words=10).collect()}
+    changed = {2: (["other", "lines first", "and last"], 60, [1]), 4: (["y"], 12, [3]), 9: (["z"], 31, [8])}
     assert got == {i: changed.get(i, (t, 0, None)) for i, t in rows}
 
 
+def test_passages_go_by_brute_force(spark):
+    # Made-up words. Copied runs of 30 to 160 words begin and end anywhere, and lines break anew in each copy.
+    r = random.Random(5)
+    docs: list[list[str]] = []
+    for i in range(60):
+        own = [f"d{i}w{k}" for k in range(r.randint(0, 300))]
+        for _ in range(r.randint(0, 2) if i else 0):
+            other, at = r.choice(docs), r.randint(0, len(own))
+            begin = r.randint(0, len(other))
+            own[at:at] = [f"x{i}y{at}", *other[begin:begin + r.randint(30, 160)], f"z{i}y{at}"]
+        docs.append(own)
+    docs.append(docs[7] + ["between"] + docs[7])
+    docs.append(["ha"] * 500)
+
+    def repeated(texts: list[list[str]], width: int) -> list[set[int]]:
+        """The words in runs of ``width`` words that stand further ahead too."""
+        seen: set[tuple[str, ...]] = set()
+        out = []
+        for d in texts:
+            gone: set[int] = set()
+            for i in range(len(d) - width + 1):
+                if (run := tuple(d[i:i + width])) in seen:
+                    gone.update(range(i, i + width))
+                seen.add(run)
+            out.append(gone)
+        return out
+
+    rows = [(i, "".join(w + r.choice("   \t\n") for w in d), f"own {i}", i, -i) for i, d in enumerate(docs)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lines string, size long, start long")
+    got = {x["doc_id"]: x for x in spans.dedup_paragraphs(df).collect()}
+    left = [words(got[i]["text"]) for i in range(len(docs))]
+    assert not any(repeated(left[:-1], 50))
+    # A last paragraph may differ in up to four words from the one that stays, so runs from 46 words on can go.
+    for d, text, sure, possible in zip(docs[:-1], left, repeated(docs[:-1], 50), repeated(docs[:-1], 46), strict=False):
+        if not possible:
+            assert text == d
+        gone = Counter(d) - Counter(text)
+        assert sum((gone - Counter(d[i] for i in possible)).values()) <= 4 * (1 + len(possible) // 46)
+        assert sum((Counter(d[i] for i in sure) - gone).values()) < 15
+    assert all(got[i]["n_removed"] == len(d) - len(words(got[i]["text"])) for i, d in enumerate(docs))
+    assert all((x["lines"], x["size"], x["start"]) == (f"own {i}", i, -i) for i, x in got.items())
+    # A text that repeats one word on and on keeps its first passage.
+    assert 36 <= len(left[-1]) < 86
+
+
+def test_near_copies_of_a_paragraph_go(spark):
+    # Made-up words. One changed word in 80 leaves 88% of the five-word shingles, four leave 58%.
+    line = [f"w{i}" for i in range(80)]
+    near = ["changed" if i == 40 else w for i, w in enumerate(line)]
+    far = [f"c{i}" if i in (15, 32, 48, 64) else w for i, w in enumerate(line)]
+    df = spark.createDataFrame([(k, f"start {k}\n{' '.join(t)}\n{k} end") for k, t in enumerate((line, near, far))], "doc_id long, text string")
+    got = {r["doc_id"]: r["text"] for r in spans.dedup_paragraphs(df).collect()}
+    assert got[1] == "start 1\n1 end" and len(words(got[0])) == len(words(got[2])) == 84
+
+
+def test_words_of_texts_over_a_mebibyte_are_whole():
+    for gap in (" ", "\t", "\n"):
+        text = gap.join(f"word{i}" for i in range(150_000))
+        assert len(text) > 1 << 20
+        got, line = words_by_line(text)
+        assert (got == np.concatenate([words_by_line(f"word{i}")[0] for i in range(150_000)])).all()
+        assert line[-1] == (149_999 if gap == "\n" else 0)
+    assert len(words_by_line("a " + "b" * (3 << 20) + " c")[0]) == 3
+
+
 def test_repeated_strings_go_everywhere(docs, none):
     data = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.select("doc_id", "text").collect()]
     seen = Counter(b[i:i + 200] for _, b in data for i in range(len(b) - 199))

@@ -23,6 +23,16 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def carried(docs: DataFrame, *needed: Column | str) -> DataFrame:
+    """The ``needed`` columns, and all columns of ``docs`` within one, where no computed column can clash with them."""
+    return docs.select(*needed, F.struct("*").alias("_own"))
+
+
+def restored(docs: DataFrame, *changed: str) -> list[Column]:
+    """The columns of ``docs`` out of a table that carries them; those ``changed`` come from the table itself."""
+    return [F.col(c) if c in changed else F.col("_own").getField(c).alias(c) for c in docs.columns]
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 
+from tierforge.llm.slices import word_slices
+
 SLICE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
@@ -32,31 +33,21 @@ _FOLDED = BYTES.copy()
 _FOLDED[65:91] = BYTES[97:123]
 
 
-def _slices(data: bytes) -> Iterator[bytes]:
-    """Slices that end at white space where there is any; words longer than a slice are cut."""
-    at = 0
-    while at < len(data):
-        end = at + SLICE
-        if end < len(data):
-            end = max((data.rfind(s, at + 1, end) for s in (b" ", b"\n")), default=-1)
-            end = end if end > 0 else at + SLICE
-        yield data[at:end]
-        at = end
-
-
 def words_by_line(text: str | None, fold: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash for each word between white space, A to Z read as lower case if ``fold``, and the
     number of the line it stands in."""
     out, lines, before = [], [], 0
-    for part in _slices((text or "").encode("utf-8", "surrogatepass")):
+    for part in word_slices((text or "").encode("utf-8", "surrogatepass"), size=SLICE - 4096):
         b = np.frombuffer(part, "u1")
+        # Only a very long word makes a slice longer than the tables.
+        up, down = (UP, DOWN) if len(b) <= SLICE else (_powers(_BASE, len(b)), _powers(pow(_BASE, -1, 1 << 64), len(b)))
         gap = np.ones(len(b) + 2, "i1")
         gap[1:-1] = _SPACE[b]
         edge = np.diff(gap)
         starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
         total = np.zeros(len(b) + 1, "u8")
-        np.cumsum((_FOLDED if fold else BYTES)[b] * UP[:len(b)], out=total[1:])
-        out.append(mix((total[ends] - total[starts]) * DOWN[starts]))
+        np.cumsum((_FOLDED if fold else BYTES)[b] * up[:len(b)], out=total[1:])
+        out.append(mix((total[ends] - total[starts]) * down[starts]))
         breaks = np.flatnonzero(b == 10)
         lines.append(np.searchsorted(breaks, starts) + before)
         before += len(breaks)

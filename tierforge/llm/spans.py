@@ -1,179 +1,226 @@
-"""Removal of paragraphs that other documents have too, word for word or nearly.
+"""Removal of passages that other documents have too, word for word or nearly.
 
-Each paragraph (a line) gets a MinHash signature of its five-word shingles. Paragraphs that agree in
-a band of the signature are candidates, and their exact Jaccard similarity decides. Linked paragraphs
-form components; the first occurrence of each component stays and all others are removed.
+A repeated passage seldom begins and ends with a line, so texts are compared by paragraphs whose
+borders depend on their words alone: of every few neighbouring places, a paragraph begins where the
+hash of the next words is smallest. Any run of ``min_words`` words holds a whole one, and every copy
+of the run is cut at the same places. Lines of at least ``min_words`` words are paragraphs as well.
 
-Lines with too few words for that, as in lists, verse and code, are judged with their neighbours: such
-a line is repeated if a run of ten words that it lies in stands elsewhere too, with the line at the
-same place in it. Every run around the line counts, so it does not matter where a repeated passage
-begins. Ten words have six shingles, and sets of that size reach a similarity of 0.8 only if they are equal.
+Each paragraph gets a MinHash signature of its five-word shingles. Paragraphs that agree in a band of
+the signature are candidates, and their exact Jaccard similarity decides. Linked paragraphs form
+components, whose first occurrence stays. All others are extended by the words around them that equal
+those around the first one; where that makes a run of at least ``min_words`` words, it is removed.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierforge.llm.common import stored
+from tierforge.llm.common import carried, restored, stored
 from tierforge.llm.filters import filter_of, passes
-from tierforge.llm.graph import components
 from tierforge.llm.hashing import mix, text_key, windows, words_by_line
 from tierforge.llm.linking import exact_links, link_groups
 from tierforge.sources.tables import read_table
 
 WIDTH = 5
 PERCENT = 80
-#: Shorter lines are judged with their neighbours.
-MIN_WORDS = 10
-#: Paragraphs with a similarity of 0.8 agree in one of nine bands of three with probability 0.998.
-BANDS, ROWS = 9, 3
+#: Shorter passages stay, however often they occur.
+MIN_WORDS = 50
+#: Paragraphs with a similarity of 0.8 agree in one of 13 bands of five with probability 0.994.
+BANDS, ROWS = 13, 5
+#: Words that decide where a paragraph begins.
+OPENING = 8
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype="u8") << np.uint64(20))
+_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def paragraphs(words: np.ndarray, line: np.ndarray, min_words: int = MIN_WORDS) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """The paragraphs of at least ``min_words`` words: line number, a hash of all words, shingles."""
-    first = np.flatnonzero(np.diff(line, prepend=-1))
-    size = np.diff(first, append=len(line))
-    first, size = first[size >= max(min_words, WIDTH)], size[size >= max(min_words, WIDTH)]
-    if not len(first):
-        return first, first, []
-    w = windows(words, WIDTH)
-    shingles = [w[a:a + n - WIDTH + 1] for a, n in zip(first.tolist(), size.tolist(), strict=True)]
-    return line[first], np.array([text_key(s) for s in shingles]), shingles
-
-
-def short_lines(words: np.ndarray, line: np.ndarray, min_words: int = MIN_WORDS) -> list[tuple[int, np.ndarray]]:
-    """The lines of fewer words: line number, and a hash for each run of ``min_words`` words around the
-    line and the line's place in it. None for a text that has fewer words in all."""
-    width = max(min_words, WIDTH)
+def borders(words: np.ndarray, line: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of words and opening of each paragraph; the opening is 0 for a line.
+
+    Of each ``gap`` neighbouring places one begins a paragraph, so a run of ``min_words`` words, which
+    is ``gap - 1`` more than a paragraph has, holds a whole one wherever it stands.
+    """
+    if len(words) < min_words:
+        return np.empty(0, "i8"), np.empty(0, "i8"), np.empty(0, "u8")
+    gap = 3 * min_words // 10
+    size = min_words - gap + 1
+    opening = windows(words, min(OPENING, size))[:len(words) - size + 1]
+    start = np.unique(np.lib.stride_tricks.sliding_window_view(opening, gap).argmin(axis=1) + np.arange(len(opening) - gap + 1))
     first = np.flatnonzero(np.diff(line, prepend=-1))
-    size = np.diff(first, append=len(line))
-    first, size = first[size < width], size[size < width]
-    if not len(first) or len(words) < width:
-        return []
-    runs, out = windows(words, width), []
-    for a, n in zip(first.tolist(), size.tolist(), strict=True):
-        start = np.arange(max(0, a + n - width), min(a, len(words) - width) + 1)
-        out.append((int(line[a]), mix(runs[start] + ((a - start) * width + n).astype("u8")).view("i8")))
-    return out
-
-
-def bands(shingles: list[np.ndarray]) -> np.ndarray:
-    """A hash for each band of each paragraph's MinHash signature."""
+    length = np.diff(first, append=len(line))
+    first, length = first[length >= min_words], length[length >= min_words]
+    return (np.concatenate([start, first]), np.concatenate([np.full(len(start), size), length]),
+            np.concatenate([opening[start], np.zeros(len(first), "u8")]))
+
+
+def paragraphs(words: np.ndarray, start: np.ndarray, size: np.ndarray, opening: np.ndarray) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
+    """Node (equal for equal words), start, number of words, opening and shingle set of each paragraph.
+
+    Where a text repeats the same few words on and on, equal paragraphs overlap; only those that follow
+    each other are given.
+    """
+    if not len(start):
+        return
+    w, free = windows(words, WIDTH), {}
+    for a, n, o in zip(start.tolist(), size.tolist(), opening.tolist(), strict=True):
+        shingles = w[a:a + n - WIDTH + 1]
+        node = text_key(np.append(shingles, np.uint64(o)))
+        if a >= free.get(node, 0):
+            free[node] = a + n
+            yield node, a, n, o, np.unique(shingles)
+
+
+def bands(shingles: list[np.ndarray], openings: list[int]) -> np.ndarray:
+    """A hash for each band of each paragraph's MinHash signature, together with its opening."""
     w = np.concatenate(shingles)
     at = np.cumsum([0, *[len(s) for s in shingles[:-1]]])
-    out = np.zeros((len(shingles), BANDS), "u8")
+    out = np.repeat(np.array(openings, "u8")[:, None], BANDS, axis=1)
     for k in range(BANDS * ROWS):
         least = np.minimum.reduceat((w ^ _SEEDS[2 * k]) * (_SEEDS[2 * k + 1] | np.uint64(1)), at)
         out[:, k // ROWS] = mix(out[:, k // ROWS] + least + np.uint64(k))
     return out.view("i8")
 
 
+def repeated_openings(docs: DataFrame, min_words: int) -> np.ndarray:
+    """A filter for the openings of paragraphs that stand at two places or more."""
+    def opened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for i in range(0, len(pdf), 500):
+                found = [(s, *borders(*words_by_line(t), min_words)) for s, t in zip(pdf["source"][i:i + 500], pdf["text"][i:i + 500], strict=True)]
+                opening = np.concatenate([o for _, _, _, o in found])
+                place = np.concatenate([mix(np.uint64(s & (1 << 64) - 1) + a.astype("u8")) for s, a, _, _ in found])
+                yield pd.DataFrame({"opening": opening.view("i8"), "place": place.view("i8")})[opening != 0]
+
+    places = docs.select("source", "text").mapInPandas(opened, "opening bigint, place bigint")
+    return filter_of(places.groupBy("opening").agg(F.min("place").alias("lo"), F.max("place").alias("hi")).where("lo <> hi"), "opening")
+
+
 def paragraph_table(docs: DataFrame, min_words: int) -> DataFrame:
-    """Every line with words of ``docs`` (doc_id, source, text): doc_id, source and line; for paragraphs
-    node (equal for equal words) and bands, for shorter lines the runs around them."""
+    """The paragraphs of ``docs`` (doc_id, source, text) that may have a copy: doc_id, source, start, size, node, n (size
+    of the shingle set), bands, and hashes of the words before (nearest first) and after."""
+    table = docs.sparkSession.sparkContext.broadcast(repeated_openings(docs, min_words))
+    around = 3 * min_words // 10
+    names = ["doc_id", "source", "start", "size", "node", "n", "before", "after", "bands"]
+
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def frame(rows: list, shingles: list[np.ndarray], short: list) -> pd.DataFrame:
-            signed = list(bands(shingles)) if shingles else []
-            rows = [(*r, b, None) for r, b in zip(rows, signed, strict=True)] + short
-            return pd.DataFrame(rows, columns=["doc_id", "source", "line", "node", "bands", "runs"]).astype({"doc_id": "Int64", "node": object})
+        def frame() -> pd.DataFrame:
+            signed = bands(shingles, openings)
+            return pd.DataFrame([(*r, b) for r, b in zip(rows, signed, strict=True)], columns=names).astype({"doc_id": "Int64"})
 
         for pdf in batches:
-            rows, some, short, size = [], [], [], 0
+            rows, shingles, openings = [], [], []
             for doc, source, text in zip(pdf["doc_id"].astype("Int64"), pdf["source"], pdf["text"], strict=True):
-                words, line_of = words_by_line(text)
-                lines, nodes, shingles = paragraphs(words, line_of, min_words)
-                around = short_lines(words, line_of, min_words)
-                short += [(doc, source, line, None, None, runs) for line, runs in around]
-                rows += [(doc, source, line, node) for line, node in zip(lines.tolist(), nodes.tolist(), strict=True)]
-                some += shingles
-                size += sum(map(len, shingles)) + sum(len(runs) for _, runs in around)
-                if size > 200_000:
-                    yield frame(rows, some, short)
-                    rows, some, short, size = [], [], [], 0
-            if rows or short:
-                yield frame(rows, some, short)
-
-    return docs.mapInPandas(split, "doc_id bigint, source bigint, line int, node bigint, bands array<bigint>, runs array<bigint>")
-
-
-def repeated_short_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Of ``lines`` (doc_id, source, line, runs), those with a run that stands elsewhere too, each with one
-    of its runs as node; and the groups (node, component) of runs that lie around the same lines."""
-    runs = lines.select(F.explode("runs").alias("node"), F.xxhash64("source", "line").alias("place"))
-    shared = runs.groupBy("node").agg(F.min("place").alias("lo"), F.max("place").alias("hi")).where("lo <> hi").select("node")
-    table = lines.sparkSession.sparkContext.broadcast(filter_of(shared, "node"))
-
-    # The few other runs that pass belong to one line only, so they link it with no other.
-    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            pdf["runs"] = [r[passes(table.value, r)] for r in pdf["runs"]]
-            yield pdf[pdf["runs"].map(len) > 0].astype({"doc_id": "Int64"})
-
-    found = stored(lines.mapInPandas(keep, lines.schema), "short-lines").withColumn("node", F.array_min("runs"))
-    same = found.select(F.explode("runs").alias("a"), F.col("node").alias("b")).where("a <> b").distinct()
-    return found.select("doc_id", "source", "line", "node"), components(same)
-
-
-def repeated_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
-    """(source, lines, kept_in): the lines to remove from each text of ``docs`` (doc_id, source, text),
-    and the documents that keep a copy. The smallest (doc_id, line) of each component is kept."""
-    lines = stored(paragraph_table(docs, min_words), "paragraphs")
-    table = lines.where("node is not null")
-    buckets = table.select("node", F.posexplode("bands").alias("band", "hash")).select("node", F.xxhash64("band", "hash").alias("token"))
+                words, line = words_by_line(text)
+                start, size, opening = borders(words, line, min_words)
+                keep = (opening == 0) | passes(table.value, opening.view("i8"))
+                short = (words >> np.uint64(32)).astype("u4").view("i4")
+                for node, a, n, o, s in paragraphs(words, start[keep], size[keep], opening[keep]):
+                    rows.append((doc, source, a, n, node, len(s), short[max(0, a - around):a][::-1], short[a + n:a + n + around]))
+                    shingles.append(s)
+                    openings.append(o)
+                    if len(rows) >= 5000:
+                        yield frame()
+                        rows, shingles, openings = [], [], []
+            if rows:
+                yield frame()
+
+    return docs.mapInPandas(split, "doc_id bigint, source bigint, start int, size int, node bigint, n int, before array<int>, after array<int>, bands array<bigint>")
+
+
+def _in_common(a: str, b: str) -> Column:
+    """How many leading elements of two arrays are equal."""
+    same = F.zip_with(a, b, lambda x, y: F.coalesce(x == y, F.lit(False)))
+    unequal = F.array_position(same, F.lit(False))
+    return F.when(unequal > 0, unequal - 1).otherwise(F.size(same)).cast("int")
+
+
+def repeated_spans(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
+    """(source, spans, n_removed, kept_in): for each text of ``docs`` (doc_id, source, text) with repeated passages, their
+    first and last words + 1, the number of words in them, and the documents that keep a copy."""
+    table = stored(paragraph_table(docs, min_words), "paragraphs")
+    # Equal paragraphs are one node, so a passage with many copies takes one place in each list.
+    nodes = table.groupBy("node").agg(F.first("n").alias("n"), F.first("bands").alias("bands"))
+    buckets = stored(nodes.select(F.explode("bands").alias("token"), "node", "n", F.lit(0).alias("place")), "bands")
     shared = buckets.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("token")
-    lists = stored(buckets.join(shared, "token").distinct().select("token", "node", F.lit(1).alias("n"), F.lit(0).alias("place")), "band-lists")
+    lists = stored(buckets.join(shared, "token"), "band-lists")
 
     def shingled(text: str) -> list[tuple[int, np.ndarray]]:
-        _, nodes, shingles = paragraphs(*words_by_line(text), min_words)
-        return [(n, np.unique(s)) for n, s in zip(nodes.tolist(), shingles, strict=True)]
+        words, line = words_by_line(text)
+        return [(node, s) for node, _, _, _, s in paragraphs(words, *borders(words, line, min_words))]
 
     def links(pairs: DataFrame) -> DataFrame:
         return exact_links(pairs, table.select("node", "source"), docs, shingled, percent)
 
-    short, same = repeated_short_lines(lines.where("node is null").select("doc_id", "source", "line", "runs"))
-    groups = link_groups(lists, links, percent).union(same)
-    placed = table.select("doc_id", "source", "line", "node").union(short).join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    # A NULL id sorts after all others, so a document with an id keeps the paragraph.
-    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "source", "line")
-    first = placed.groupBy("component").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").select("component", "first")
-    gone = placed.join(first, "component").where(place != F.col("first"))
-    return gone.groupBy("source").agg(F.collect_set("line").alias("lines"), F.array_sort(F.collect_set("first.doc_id")).alias("kept_in"))
+    placed = table.drop("bands", "n").join(link_groups(lists, links, percent), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    # A NULL id sorts after all others, so a document with an id keeps the passage.
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "source", "start", "size", "before", "after")
+    first = placed.groupBy("component").agg(F.min(place).alias("f"), F.max(F.struct("source", "start")).alias("hi"), F.min(F.struct("source", "start")).alias("lo"))
+    first = first.where("lo <> hi").select("component", "f")
+    found = placed.join(first, "component").where("source <> f.source or start >= f.start + f.size")
+    # Within one text, the words that stay are not part of the copy after them.
+    lo = F.greatest(F.col("start") - _in_common("before", "f.before"), F.when(F.col("source") == F.col("f.source"), F.col("f.start") + F.col("f.size")))
+    found = found.select("source", lo.alias("lo"), (F.col("start") + F.col("size") + _in_common("after", "f.after")).alias("hi"), F.col("f.doc_id").alias("kept"))
+
+    in_text = Window.partitionBy("source").orderBy("lo", "hi")
+    reached = F.max("hi").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = found.distinct().withColumn("new", F.coalesce(F.col("lo") > reached, F.lit(True)).cast("int"))
+    runs = runs.withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    runs = runs.groupBy("source", "run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.collect_set("kept").alias("kept"))
+    return runs.where(F.col("hi") - F.col("lo") >= min_words).groupBy("source").agg(
+        F.array_sort(F.collect_list(F.array("lo", "hi"))).alias("spans"), F.sum(F.col("hi") - F.col("lo")).cast("int").alias("n_removed"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("kept")))).alias("kept_in"))
+
+
+def without_words(text: str, spans: list[tuple[int, int]]) -> str:
+    """``text`` without the words of ascending ``spans``. Of the white space on both sides of a gap the part with more line
+    ends stays; at either end of the text none does."""
+    out, spans, kept_to, cut_from, last = [], iter(spans), 0, None, 0
+    lo, hi = next(spans)
+    for i, m in enumerate(_WORD.finditer(text)):
+        if i == hi:
+            if cut_from:
+                out.append(max(text[cut_from[0]:cut_from[1]], text[last:m.start()], key=lambda s: (s.count("\n"), len(s))))
+            kept_to, cut_from = m.start(), None
+            lo, hi = next(spans, (-1, -1))
+        if i == lo:
+            out.append(text[kept_to:last])
+            cut_from = (last, m.start()) if last else None
+            kept_to = len(text)
+        last = m.end()
+    return "".join([*out, text[kept_to:]])
 
 
 def dedup_paragraphs(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
-    """``docs`` (doc_id, text and any other columns) without repeated paragraphs.
-
-    text loses every paragraph of at least ``min_words`` words whose shingles have a Jaccard similarity
-    of ``percent`` with one that stays elsewhere, directly or through others, and every shorter line in
-    a run of ``min_words`` words that stands elsewhere too. New columns: n_removed, the number of lines
-    removed, and kept_in, the documents that keep them. Rows that repeat as a whole count as one document
-    and are cut alike. NULL and empty texts, and texts of fewer words in all, stay as they are.
-    Columns named n_removed or kept_in are replaced.
+    """``docs`` (doc_id, text and any other columns) without repeated passages.
+
+    text loses every passage of at least ``min_words`` words (10 or more) that stands elsewhere too: word for word, or
+    in paragraphs whose shingles have a Jaccard similarity of ``percent`` with one that stays, directly or
+    through others. Up to 14 words at an end of a passage can stay if the first text with its nearest paragraph goes
+    on differently. New columns: n_removed, the number of words removed, and kept_in, the documents that
+    keep them. Rows that repeat as a whole count as one document and are cut alike. NULL and empty texts,
+    and texts of fewer words, stay as they are; texts of any length are compared whole. An empty table gives an
+    empty one. Columns named n_removed or kept_in are replaced, all others keep their values.
     """
-    docs = docs.drop("n_removed", "kept_in", "_source").withColumn("_source", F.xxhash64("doc_id", "text"))
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("_source").alias("source"), "text")
-    gone = stored(repeated_paragraphs(texts, percent, min_words).withColumnRenamed("source", "_source"), "repeated-paragraphs")
+    if min_words < 10:
+        raise ValueError("min_words must be at least 10")
+    docs = docs.drop("n_removed", "kept_in")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("doc_id", "text").alias("source"), "text")
+    gone = stored(repeated_spans(texts, percent, min_words), "repeated-passages")
 
     @F.pandas_udf("string")
-    def without(text: pd.Series, lines: pd.Series) -> pd.Series:
-        out = []
-        for t, drop in zip(text, lines, strict=True):
-            if drop is not None:
-                drop = set(drop.tolist())
-                t = "\n".join(x for i, x in enumerate(t.split("\n")) if i not in drop)
-            out.append(t)
-        return pd.Series(out, dtype=object)
+    def without(text: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([t if s is None else without_words(t, [tuple(x) for x in s]) for t, s in zip(text, spans, strict=True)], dtype=object)
 
-    df = docs.join(gone, "_source", "left").withColumn("text", without("text", "lines"))
-    return df.withColumn("n_removed", F.coalesce(F.size("lines"), F.lit(0))).drop("_source", "lines")
+    df = carried(docs, "text", F.xxhash64("doc_id", "text").alias("source")).join(gone, "source", "left")
+    df = df.withColumn("text", without("text", "spans"))
+    return df.select(*restored(docs, "text"), F.coalesce("n_removed", F.lit(0)).alias("n_removed"), "kept_in")
 
 
 def paragraph_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Every document without the paragraphs that an earlier one has."""
+    """Every document without the passages that an earlier one has."""
     return dedup_paragraphs(read_table(spark, root, "documents").select("doc_id", "text"))
