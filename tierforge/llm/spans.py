@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tierforge.llm.common import carried, restored, stored
 from tierforge.llm.filters import filter_of, passes
-from tierforge.llm.hashing import mix, text_key, windows, words_by_line
+from tierforge.llm.hashing import UP, mix, text_key, windows, words_by_line
 from tierforge.llm.linking import exact_links, link_groups
 from tierforge.sources.tables import read_table
 
@@ -31,16 +31,25 @@ WIDTH = 5
 PERCENT = 80
 #: Shorter passages stay, however often they occur.
 MIN_WORDS = 50
-#: Paragraphs with a similarity of 0.8 agree in one of 13 bands of five with probability 0.994.
-BANDS, ROWS = 13, 5
+#: Paragraphs with a similarity of 0.8 agree in one of eight bands of four with probability 0.985, equal ones always.
+BANDS, ROWS = 8, 4
 #: Words that decide where a paragraph begins.
 OPENING = 8
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype="u8") << np.uint64(20))
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def borders(words: np.ndarray, line: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of words and opening of each paragraph; the opening is 0 for a line.
+def _opening(size: int, percent: int) -> int:
+    """How many words two paragraphs of ``size`` words have in common at least, if they begin alike and are similar enough.
+
+    A changed word costs as many shingles as it lies in: ``WIDTH``, but for the last words of a paragraph.
+    """
+    spare = (size - WIDTH + 1) * (100 - percent) // (100 + percent)
+    return size - spare if spare < WIDTH else min(OPENING, size)
+
+
+def borders(words: np.ndarray, line: np.ndarray, min_words: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of words and a hash of the opening of each paragraph; the opening is 0 for a line.
 
     Of each ``gap`` neighbouring places one begins a paragraph, so a run of ``min_words`` words, which
     is ``gap - 1`` more than a paragraph has, holds a whole one wherever it stands.
@@ -49,13 +58,15 @@ def borders(words: np.ndarray, line: np.ndarray, min_words: int) -> tuple[np.nda
         return np.empty(0, "i8"), np.empty(0, "i8"), np.empty(0, "u8")
     gap = 3 * min_words // 10
     size = min_words - gap + 1
-    opening = windows(words, min(OPENING, size))[:len(words) - size + 1]
-    start = np.unique(np.lib.stride_tricks.sliding_window_view(opening, gap).argmin(axis=1) + np.arange(len(opening) - gap + 1))
+    next_words = windows(words, min(OPENING, size))[:len(words) - size + 1]
+    start = np.unique(np.lib.stride_tricks.sliding_window_view(next_words, gap).argmin(axis=1) + np.arange(len(next_words) - gap + 1))
+    alike = np.arange(_opening(size, percent))
+    opening = mix((words[start[:, None] + alike] * UP[alike + 1]).sum(axis=1, dtype="u8"))
     first = np.flatnonzero(np.diff(line, prepend=-1))
     length = np.diff(first, append=len(line))
     first, length = first[length >= min_words], length[length >= min_words]
     return (np.concatenate([start, first]), np.concatenate([np.full(len(start), size), length]),
-            np.concatenate([opening[start], np.zeros(len(first), "u8")]))
+            np.concatenate([opening, np.zeros(len(first), "u8")]))
 
 
 def paragraphs(words: np.ndarray, start: np.ndarray, size: np.ndarray, opening: np.ndarray) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
@@ -86,12 +97,12 @@ def bands(shingles: list[np.ndarray], openings: list[int]) -> np.ndarray:
     return out.view("i8")
 
 
-def repeated_openings(docs: DataFrame, min_words: int) -> np.ndarray:
+def repeated_openings(docs: DataFrame, min_words: int, percent: int) -> np.ndarray:
     """A filter for the openings of paragraphs that stand at two places or more."""
     def opened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for i in range(0, len(pdf), 500):
-                found = [(s, *borders(*words_by_line(t), min_words)) for s, t in zip(pdf["source"][i:i + 500], pdf["text"][i:i + 500], strict=True)]
+                found = [(s, *borders(*words_by_line(t), min_words, percent)) for s, t in zip(pdf["source"][i:i + 500], pdf["text"][i:i + 500], strict=True)]
                 opening = np.concatenate([o for _, _, _, o in found])
                 place = np.concatenate([mix(np.uint64(s & (1 << 64) - 1) + a.astype("u8")) for s, a, _, _ in found])
                 yield pd.DataFrame({"opening": opening.view("i8"), "place": place.view("i8")})[opening != 0]
@@ -100,10 +111,10 @@ def repeated_openings(docs: DataFrame, min_words: int) -> np.ndarray:
     return filter_of(places.groupBy("opening").agg(F.min("place").alias("lo"), F.max("place").alias("hi")).where("lo <> hi"), "opening")
 
 
-def paragraph_table(docs: DataFrame, min_words: int) -> DataFrame:
+def paragraph_table(docs: DataFrame, min_words: int, percent: int) -> DataFrame:
     """The paragraphs of ``docs`` (doc_id, source, text) that may have a copy: doc_id, source, start, size, node, n (size
     of the shingle set), bands, and hashes of the words before (nearest first) and after."""
-    table = docs.sparkSession.sparkContext.broadcast(repeated_openings(docs, min_words))
+    table = docs.sparkSession.sparkContext.broadcast(repeated_openings(docs, min_words, percent))
     around = 3 * min_words // 10
     names = ["doc_id", "source", "start", "size", "node", "n", "before", "after", "bands"]
 
@@ -116,7 +127,7 @@ def paragraph_table(docs: DataFrame, min_words: int) -> DataFrame:
             rows, shingles, openings = [], [], []
             for doc, source, text in zip(pdf["doc_id"].astype("Int64"), pdf["source"], pdf["text"], strict=True):
                 words, line = words_by_line(text)
-                start, size, opening = borders(words, line, min_words)
+                start, size, opening = borders(words, line, min_words, percent)
                 keep = (opening == 0) | passes(table.value, opening.view("i8"))
                 short = (words >> np.uint64(32)).astype("u4").view("i4")
                 for node, a, n, o, s in paragraphs(words, start[keep], size[keep], opening[keep]):
@@ -142,7 +153,7 @@ def _in_common(a: str, b: str) -> Column:
 def repeated_spans(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
     """(source, spans, n_removed, kept_in): for each text of ``docs`` (doc_id, source, text) with repeated passages, their
     first and last words + 1, the number of words in them, and the documents that keep a copy."""
-    table = stored(paragraph_table(docs, min_words), "paragraphs")
+    table = stored(paragraph_table(docs, min_words, percent), "paragraphs")
     # Equal paragraphs are one node, so a passage with many copies takes one place in each list.
     nodes = table.groupBy("node").agg(F.first("n").alias("n"), F.first("bands").alias("bands"))
     buckets = stored(nodes.select(F.explode("bands").alias("token"), "node", "n", F.lit(0).alias("place")), "bands")
@@ -151,7 +162,7 @@ def repeated_spans(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
 
     def shingled(text: str) -> list[tuple[int, np.ndarray]]:
         words, line = words_by_line(text)
-        return [(node, s) for node, _, _, _, s in paragraphs(words, *borders(words, line, min_words))]
+        return [(node, s) for node, _, _, _, s in paragraphs(words, *borders(words, line, min_words, percent))]
 
     def links(pairs: DataFrame) -> DataFrame:
         return exact_links(pairs, table.select("node", "source"), docs, shingled, percent)
