@@ -69,30 +69,34 @@ def borders(words: np.ndarray, line: np.ndarray, min_words: int, percent: int) -
             np.concatenate([opening, np.zeros(len(first), "u8")]))
 
 
-def paragraphs(words: np.ndarray, start: np.ndarray, size: np.ndarray, opening: np.ndarray) -> Iterator[tuple[int, int, int, int, np.ndarray]]:
-    """Node (equal for equal words), start, number of words, opening and shingle set of each paragraph.
-
-    Where a text repeats the same few words on and on, equal paragraphs overlap; only those that follow
-    each other are given.
-    """
-    if not len(start):
-        return
-    w, free = windows(words, WIDTH), {}
-    for a, n, o in zip(start.tolist(), size.tolist(), opening.tolist(), strict=True):
-        shingles = w[a:a + n - WIDTH + 1]
-        node = text_key(np.append(shingles, np.uint64(o)))
-        if a >= free.get(node, 0):
-            free[node] = a + n
-            yield node, a, n, o, np.unique(shingles)
-
-
-def bands(shingles: list[np.ndarray], openings: list[int]) -> np.ndarray:
+def paragraphs(words: np.ndarray, start: np.ndarray, size: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each paragraph its node (equal for equal words) and number of shingles; and the shingles of all, one after the other."""
+    w = windows(words, WIDTH)
+    inner = int((opening != 0).sum())
+    lines = [w[a:a + n - WIDTH + 1] for a, n in zip(start[inner:].tolist(), size[inner:].tolist(), strict=True)]
+    rows = w[start[:inner, None] + np.arange(size[0] - WIDTH + 1 if inner else 0)]
+    node = mix((rows * UP[1:rows.shape[1] + 1]).sum(axis=1, dtype="u8") + opening[:inner]).view("i8")
+    return np.append(node, np.array([text_key(x) for x in lines], "i8")), size - WIDTH + 1, np.concatenate([rows.ravel(), *lines])
+
+
+def one_after_the_other(node: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Where a text repeats the same few words on and on, equal paragraphs overlap; only those that follow each other are chosen."""
+    keep = np.ones(len(node), bool)
+    if len(np.unique(node)) < len(node):
+        free: dict[int, int] = {}
+        for i, (x, a, n) in enumerate(zip(node.tolist(), start.tolist(), size.tolist(), strict=True)):
+            keep[i] = a >= free.get(x, 0)
+            if keep[i]:
+                free[x] = a + n
+    return keep
+
+
+def bands(shingles: np.ndarray, counts: np.ndarray, opening: np.ndarray) -> np.ndarray:
     """A hash for each band of each paragraph's MinHash signature, together with its opening."""
-    w = np.concatenate(shingles)
-    at = np.cumsum([0, *[len(s) for s in shingles[:-1]]])
-    out = np.repeat(np.array(openings, "u8")[:, None], BANDS, axis=1)
+    at = np.cumsum(counts) - counts
+    out = np.repeat(opening[:, None], BANDS, axis=1)
     for k in range(BANDS * ROWS):
-        least = np.minimum.reduceat((w ^ _SEEDS[2 * k]) * (_SEEDS[2 * k + 1] | np.uint64(1)), at)
+        least = np.minimum.reduceat((shingles ^ _SEEDS[2 * k]) * (_SEEDS[2 * k + 1] | np.uint64(1)), at)
         out[:, k // ROWS] = mix(out[:, k // ROWS] + least + np.uint64(k))
     return out.view("i8")
 
@@ -112,35 +116,46 @@ def repeated_openings(docs: DataFrame, min_words: int, percent: int) -> np.ndarr
 
 
 def paragraph_table(docs: DataFrame, min_words: int, percent: int) -> DataFrame:
-    """The paragraphs of ``docs`` (doc_id, source, text) that may have a copy: doc_id, source, start, size, node, n (size
-    of the shingle set), bands, and hashes of the words before (nearest first) and after."""
+    """The paragraphs of ``docs`` (doc_id, source, text) that may have a copy: doc_id, source, start, size, node, opening,
+    bands, and hashes of the words before (nearest first) and after."""
     table = docs.sparkSession.sparkContext.broadcast(repeated_openings(docs, min_words, percent))
-    around = 3 * min_words // 10
-    names = ["doc_id", "source", "start", "size", "node", "n", "before", "after", "bands"]
+    around = np.arange(3 * min_words // 10)
 
-    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def frame() -> pd.DataFrame:
-            signed = bands(shingles, openings)
-            return pd.DataFrame([(*r, b) for r, b in zip(rows, signed, strict=True)], columns=names).astype({"doc_id": "Int64"})
+    def describe(doc: object, source: int, text: str | None) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray] | None:
+        words, line = words_by_line(text)
+        start, size, opening = borders(words, line, min_words, percent)
+        keep = (opening == 0) | passes(table.value, opening.view("i8"))
+        if not keep.any():
+            return None
+        start, size, opening = start[keep], size[keep], opening[keep]
+        node, counts, shingles = paragraphs(words, start, size, opening)
+        # Beyond the ends of a text stand values of its own, which equal no word.
+        own = mix(np.uint64(source & (1 << 64) - 1) + np.arange(2 * len(around), dtype="u8"))
+        padded = (np.concatenate([own[:len(around)], words, own[len(around):]]) >> np.uint64(32)).astype("u4").view("i4")
+        rows = pd.DataFrame({"doc_id": pd.array([doc] * len(node), "Int64"), "source": source, "start": start, "size": size, "node": node, "opening": opening.view("i8"),
+                             "before": list(padded[start[:, None] + len(around) - 1 - around]), "after": list(padded[(start + size)[:, None] + len(around) + around]),
+                             "chosen": one_after_the_other(node, start, size)})
+        return rows, shingles, counts, opening
+
+    def joined(some: list[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
+        out = pd.concat([x[0] for x in some], ignore_index=True)
+        out["bands"] = list(bands(*[np.concatenate([x[k] for x in some]) for k in (1, 2, 3)]))
+        return out[out.pop("chosen")]
 
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows, shingles, openings = [], [], []
-            for doc, source, text in zip(pdf["doc_id"].astype("Int64"), pdf["source"], pdf["text"], strict=True):
-                words, line = words_by_line(text)
-                start, size, opening = borders(words, line, min_words, percent)
-                keep = (opening == 0) | passes(table.value, opening.view("i8"))
-                short = (words >> np.uint64(32)).astype("u4").view("i4")
-                for node, a, n, o, s in paragraphs(words, start[keep], size[keep], opening[keep]):
-                    rows.append((doc, source, a, n, node, len(s), short[max(0, a - around):a][::-1], short[a + n:a + n + around]))
-                    shingles.append(s)
-                    openings.append(o)
-                    if len(rows) >= 5000:
-                        yield frame()
-                        rows, shingles, openings = [], [], []
-            if rows:
-                yield frame()
-
-    return docs.mapInPandas(split, "doc_id bigint, source bigint, start int, size int, node bigint, n int, before array<int>, after array<int>, bands array<bigint>")
+            some, n = [], 0
+            for row in zip(pdf["doc_id"].astype("Int64"), pdf["source"], pdf["text"], strict=True):
+                if found := describe(*row):
+                    some.append(found)
+                    n += len(found[1])
+                if n > 200_000:
+                    yield joined(some)
+                    some, n = [], 0
+            if some:
+                yield joined(some)
+
+    return docs.mapInPandas(split, "doc_id bigint, source bigint, start int, size int, node bigint, opening bigint, before array<int>, after array<int>, bands array<bigint>")
 
 
 def _in_common(a: str, b: str) -> Column:
@@ -154,35 +169,59 @@ def repeated_spans(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     """(source, spans, n_removed, kept_in): for each text of ``docs`` (doc_id, source, text) with repeated passages, their
     first and last words + 1, the number of words in them, and the documents that keep a copy."""
     table = stored(paragraph_table(docs, min_words, percent), "paragraphs")
-    # Equal paragraphs are one node, so a passage with many copies takes one place in each list.
-    nodes = table.groupBy("node").agg(F.first("n").alias("n"), F.first("bands").alias("bands"))
-    buckets = stored(nodes.select(F.explode("bands").alias("token"), "node", "n", F.lit(0).alias("place")), "bands")
+    # Only paragraphs that begin alike can be near copies, and most of those are equal: one node.
+    begun = table.where("opening <> 0").groupBy("opening").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("opening")
+    signed = table.select("node", "opening", "bands")
+    signed = signed.join(begun, "opening", "left_semi").union(signed.select("opening", "node", "bands").where("opening = 0"))
+    buckets = stored(signed.select(F.explode("bands").alias("token"), "node").distinct().withColumns({"n": F.lit(1), "place": F.lit(0)}), "bands")
     shared = buckets.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("token")
     lists = stored(buckets.join(shared, "token"), "band-lists")
 
     def shingled(text: str) -> list[tuple[int, np.ndarray]]:
         words, line = words_by_line(text)
-        return [(node, s) for node, _, _, _, s in paragraphs(words, *borders(words, line, min_words, percent))]
+        found = borders(words, line, min_words, percent)
+        if not len(found[0]):
+            return []
+        node, counts, shingles = paragraphs(words, *found)
+        return [(x, np.unique(s)) for x, s in zip(node.tolist(), np.split(shingles, np.cumsum(counts)[:-1]), strict=True)]
 
     def links(pairs: DataFrame) -> DataFrame:
         return exact_links(pairs, table.select("node", "source"), docs, shingled, percent)
 
-    placed = table.drop("bands", "n").join(link_groups(lists, links, percent), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = table.select("doc_id", "source", "start", "size", "node").join(link_groups(lists, links, percent), "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
     # A NULL id sorts after all others, so a document with an id keeps the passage.
-    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "source", "start", "size", "before", "after")
-    first = placed.groupBy("component").agg(F.min(place).alias("f"), F.max(F.struct("source", "start")).alias("hi"), F.min(F.struct("source", "start")).alias("lo"))
-    first = first.where("lo <> hi").select("component", "f")
+    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "source", "start", "size")
+    first = placed.groupBy("component").agg(F.min(place).alias("f"), F.max(place).alias("last")).where("f <> last").select("component", "f")
     found = placed.join(first, "component").where("source <> f.source or start >= f.start + f.size")
-    # Within one text, the words that stay are not part of the copy after them.
-    lo = F.greatest(F.col("start") - _in_common("before", "f.before"), F.when(F.col("source") == F.col("f.source"), F.col("f.start") + F.col("f.size")))
-    found = found.select("source", lo.alias("lo"), (F.col("start") + F.col("size") + _in_common("after", "f.after")).alias("hi"), F.col("f.doc_id").alias("kept"))
 
-    in_text = Window.partitionBy("source").orderBy("lo", "hi")
-    reached = F.max("hi").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    runs = found.distinct().withColumn("new", F.coalesce(F.col("lo") > reached, F.lit(True)).cast("int"))
+    in_text = Window.partitionBy("source").orderBy("start", "size")
+    reached = F.max(F.col("start") + F.col("size")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    runs = found.withColumn("new", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
     runs = runs.withColumn("run", F.sum("new").over(in_text.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    runs = runs.groupBy("source", "run").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"), F.collect_set("kept").alias("kept"))
-    return runs.where(F.col("hi") - F.col("lo") >= min_words).groupBy("source").agg(
+    edge = F.struct("source", "start", "size", "f")
+    runs = stored(runs.groupBy("source", "run").agg(
+        F.min_by(edge, "start").alias("l"), F.max_by(edge, F.col("start") + F.col("size")).alias("r"), F.collect_set("f.doc_id").alias("kept")), "repeated-runs")
+    return extended(runs, table, min_words)
+
+
+def extended(runs: DataFrame, table: DataFrame, min_words: int) -> DataFrame:
+    """``repeated_spans`` from ``runs`` of neighbouring copies (source, first and last paragraph l and r, kept), each made longer
+    by the words around it that equal those around the paragraph that stays."""
+    edges = [F.struct(F.col(c)["source"], F.col(c)["start"], F.col(c)["size"]) for c in ("l", "l.f", "r", "r.f")]
+    key = F.xxhash64("source", "start", "size").alias("key")
+    wanted = runs.select(F.explode(F.array(*edges)).alias("e")).select("e.*").toDF("source", "start", "size").select(key).distinct()
+    around = stored(table.select(key, "before", "after").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "words-around")
+    for name, c, side in (("a", "l", "before"), ("b", "l.f", "before"), ("c", "r", "after"), ("d", "r.f", "after")):
+        at = F.xxhash64(f"{c}.source", f"{c}.start", f"{c}.size")
+        runs = runs.withColumn("key", at).join(around.select("key", F.col(side).alias(name)), "key").drop("key")
+    # Within one text, the words that stay are not part of the copy after them.
+    lo = F.greatest(F.col("l.start") - _in_common("a", "b"), F.when(F.col("source") == F.col("l.f.source"), F.col("l.f.start") + F.col("l.f.size")))
+    runs = runs.select("source", lo.alias("lo"), (F.col("r.start") + F.col("r.size") + _in_common("c", "d")).alias("hi"), "kept")
+    # Two runs side by side may reach into each other now.
+    before = F.max("hi").over(Window.partitionBy("source").orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1))
+    runs = runs.where(F.col("hi") - F.col("lo") >= min_words).withColumn("lo", F.greatest("lo", before)).where("lo < hi")
+    return runs.groupBy("source").agg(
         F.array_sort(F.collect_list(F.array("lo", "hi"))).alias("spans"), F.sum(F.col("hi") - F.col("lo")).cast("int").alias("n_removed"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("kept")))).alias("kept_in"))
 
@@ -190,7 +229,10 @@ def repeated_spans(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
 def without_words(text: str, spans: list[tuple[int, int]]) -> str:
     """``text`` without the words of ascending ``spans``. Of the white space on both sides of a gap the part with more line
     ends stays; at either end of the text none does."""
-    out, spans, kept_to, cut_from, last = [], iter(spans), 0, None, 0
+    merged: list[tuple[int, int]] = []
+    for a, b in spans:
+        merged.append((merged.pop()[0], b) if merged and merged[-1][1] == a else (a, b))
+    out, spans, kept_to, cut_from, last = [], iter(merged), 0, None, 0
     lo, hi = next(spans)
     for i, m in enumerate(_WORD.finditer(text)):
         if i == hi:
