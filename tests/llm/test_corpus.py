@@ -203,6 +203,18 @@ def test_words_of_texts_over_a_mebibyte_are_whole():
     assert len(words_by_line("a " + "b" * (3 << 20) + " c")[0]) == 3
 
 
+def test_stages_leave_own_columns_alone(spark, sf001):
+    # Made-up columns with the names of values that the stages compute.
+    names = ["lines", "n_words", "word_length", "size", "kept", "n_removed", "taken"]
+    docs = spark.createDataFrame([(i, " ".join(f"w{i}x{k}" for k in range(60)), f"s{i % 2}") for i in range(12)], "doc_id long, text string, source string")
+    docs = docs.select("*", *[F.concat(F.lit(f"{c} "), "doc_id").alias(c) for c in names])
+    for stage in (corpus_pipeline.keep_good, corpus_pipeline.drop_repeated_paragraphs, corpus_pipeline.mix_sources):
+        out = stage(spark, docs, sf001)
+        rows = out.collect()
+        assert rows and out.columns == docs.columns
+        assert all(r[c] == f"{c} {r['doc_id']}" for r in rows for c in names)
+
+
 def test_repeated_strings_go_everywhere(docs, none):
     data = [(r["doc_id"], (r["text"] or "").encode()) for r in docs.select("doc_id", "text").collect()]
     seen = Counter(b[i:i + 200] for _, b in data for i in range(len(b) - 199))
