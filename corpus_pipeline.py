@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierforge.llm import mixing, packing, quality, set_join, spans
-from tierforge.llm.common import stored, where_computed
+from tierforge.llm.common import carried, restored, stored, where_computed
 from tierforge.llm.tokens import tokenizer_file
 from tierforge.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def _measured(docs: DataFrame) -> DataFrame:
 def keep_good(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     rules = quality.learn_rules(quality.labelled_statistics(docs, read_table(spark, root, "labels")))
-    return where_computed(quality.judge_documents(docs, rules), F.col("kept")).select(*docs.columns)
+    return where_computed(quality.judge_documents(carried(docs, "text"), rules), F.col("kept")).select(*restored(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -38,14 +38,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> D
 
 
 def drop_repeated_paragraphs(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Remove paragraphs that an earlier document has, and documents that hold nothing else."""
-    cut = where_computed(spans.dedup_paragraphs(docs), (F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    return _measured(cut).select(*docs.columns)
+    """Remove passages that an earlier document has, and documents that hold nothing else."""
+    cut = spans.dedup_paragraphs(carried(docs, "doc_id", "text"))
+    return _measured(where_computed(cut, (F.col("n_removed") == 0) | F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(*restored(docs, "text")))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Bring the sources to their target weights by dropping or repeating documents."""
-    return mixing.mixed_documents(docs)
+    return _measured(mixing.mixed_documents(carried(docs, "doc_id", "text", "source")).select(*restored(docs, "text")))
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
