@@ -52,3 +52,18 @@ def test_ragged_forecast_arrays_pad_with_null(spark):
     first, second = rows[dt.date(2026, 9, 1)], rows[dt.date(2026, 9, 2)]
     assert first.temp_max_c == 20.0 and first.violations == ["precipitation_non_negative"]
     assert second.temp_max_c is None and second.temp_min_c == 5.0 and second.violations == []
+
+
+def test_every_issued_forecast_counts_by_days_ahead(spark):
+    """Made-up forecasts: one comes twice with the same text, one is revised, one breaks a rule."""
+    def doc(days, temps, rain):
+        return {"current": {"time": "2026-09-01T00:00"}, "daily": {"time": days, "temperature_2m_max": temps, "precipitation_sum": rain}}
+
+    same = doc(["2026-09-01", "2026-09-02"], [20.0, 24.0], [0.0, 1.0])
+    docs = [("p1", same), ("p1", same), ("p1", doc(["2026-08-31", "2026-09-02", "2026-09-03"], [9.0, 30.0, 1.0], [0.0, 0.0, 0.0])),
+            ("p1", doc(["2026-09-02", "2026-09-01"], [None, 99.0], [2.0, 0.0]))]
+    usable = _payloads(spark, docs).withColumn("_v", w.F.try_parse_json("payload"))
+    current = spark.createDataFrame([("p1", dt.datetime(2026, 8, 31, 9), 1.0, 0.0), ("p1", dt.datetime(2026, 9, 1, 9), 21.0, 0.0), ("p1", dt.datetime(2026, 9, 1, 8), 11.0, None),
+                                     ("p1", dt.datetime(2026, 9, 2, 9), 25.0, 0.5)], "place_id string, obs_time timestamp_ntz, temperature_c double, precipitation_mm double")
+    got = {x.lead_days: (x.n_forecasts, x.mae_c, x.bias_c, x.rain_hit_rate) for x in w.lead_time_errors(usable, current).collect()}
+    assert got == {0: (1, 1.0, -1.0, 1.0), 1: (3, 3.0, 2.0, pytest.approx(2 / 3))}

@@ -209,9 +209,9 @@ GLOBAL_SCHEMA_PATHS = {
 }
 
 
-def parsed_global(spark: SparkSession, root: str) -> DataFrame:
+def parse_global(payloads: DataFrame) -> DataFrame:
     """Global payloads that are JSON objects with an object member ``data``, fields extracted."""
-    g = read_table(spark, root, "global_payloads").withColumn("_v", F.try_parse_json("payload"))
+    g = payloads.withColumn("_v", F.try_parse_json("payload"))
     data = F.try_variant_get("_v", "$.data", "variant")
     is_obj = F.coalesce(F.schema_of_variant(data).startswith("OBJECT"), F.lit(False))
     g = g.where(F.schema_of_variant("_v").startswith("OBJECT") & is_obj)
@@ -219,12 +219,20 @@ def parsed_global(spark: SparkSession, root: str) -> DataFrame:
                     *[F.try_variant_get("_v", p, t).alias(n) for n, (p, t) in GLOBAL_SCHEMA_PATHS.items()])
 
 
-def global_market_fact(spark: SparkSession, root: str) -> DataFrame:
-    g = parsed_global(spark, root).withColumn("date_key", date_key("snapshot_ts"))
+def parsed_global(spark: SparkSession, root: str) -> DataFrame:
+    return parse_global(read_table(spark, root, "global_payloads"))
+
+
+def global_fact_frame(parsed: DataFrame) -> DataFrame:
+    g = parsed.withColumn("date_key", date_key("snapshot_ts"))
     last = latest_per_key(g, ["date_key"], [F.col("ingested_at"), F.col("payload_id")])
     return last.select("date_key", "snapshot_ts", *GLOBAL_SCHEMA_PATHS.keys())
 
 
+def global_market_fact(spark: SparkSession, root: str) -> DataFrame:
+    return global_fact_frame(parsed_global(spark, root))
+
+
 ABT_COLUMNS = [
     "id", "current_price", "market_cap", "total_volume", "price_change_percentage_24h", "market_cap_rank", "spread_pct",
     "supply_ratio", "ath_distance_pct", "avg_price", "price_std", "avg_spread_pct", "n_snapshots",

@@ -259,18 +259,50 @@ def daily_weather(spark: SparkSession, root: str) -> DataFrame:
     return daily_weather_frame(weather_current_silver(spark, root))
 
 
-def forecast_error(spark: SparkSession, root: str) -> DataFrame:
-    fc = weather_forecast_silver(spark, root)
-    obs = weather_current_silver(spark, root).groupBy("place_id", F.to_date("obs_time").alias("forecast_date")).agg(
+def observed_days(current: DataFrame) -> DataFrame:
+    """What was measured on each day at each place: highest temperature and total rain."""
+    return current.groupBy("place_id", F.to_date("obs_time").alias("forecast_date")).agg(
         F.max("temperature_c").alias("temp_max_observed"), F.sum("precipitation_mm").alias("_rain"))
-    j = fc.join(obs, ["place_id", "forecast_date"])
-    rain_fc = F.coalesce(F.col("precipitation_mm") > 0, F.lit(False)) | F.coalesce(F.col("precipitation_prob_pct") >= 50, F.lit(False))
-    rain_obs = F.coalesce(F.col("_rain") > 0, F.lit(False))
+
+
+def rain_forecast() -> Column:
+    return F.coalesce(F.col("precipitation_mm") > 0, F.lit(False)) | F.coalesce(F.col("precipitation_prob_pct") >= 50, F.lit(False))
+
+
+def rain_observed() -> Column:
+    return F.coalesce(F.col("_rain") > 0, F.lit(False))
+
+
+def forecast_error(spark: SparkSession, root: str) -> DataFrame:
+    j = weather_forecast_silver(spark, root).join(observed_days(weather_current_silver(spark, root)), ["place_id", "forecast_date"])
     return j.select(
         "place_id", "forecast_date", "issued_at", F.col("temp_max_c").alias("temp_max_forecast"), "temp_max_observed",
         F.round(F.abs(F.col("temp_max_c").cast("decimal(28,6)") - F.col("temp_max_observed").cast("decimal(28,6)")), 2)
         .cast("double").alias("error_max_c"),
-        rain_fc.alias("rain_forecast"), rain_obs.alias("rain_observed"), (rain_fc == rain_obs).alias("rain_hit"))
+        rain_forecast().alias("rain_forecast"), rain_observed().alias("rain_observed"), (rain_forecast() == rain_observed()).alias("rain_hit"))
+
+
+def issued_once(usable: DataFrame) -> DataFrame:
+    """Payloads without repeats: a text that came again for the same place was issued when it first came."""
+    first = usable.groupBy("place_id", "payload").agg(F.min("ingested_at").alias("ingested_at"), F.min("raw_id").alias("raw_id"))
+    return first.withColumn("_v", F.try_parse_json("payload"))
+
+
+def lead_time_errors(usable: DataFrame, current: DataFrame) -> DataFrame:
+    """Forecast errors by place and days ahead, over every forecast issued in ``usable`` payloads for a
+    day that ``current`` observed. Records that fail a check are left out, as are days before the issue."""
+    valid, _ = split_quarantine(forecast_rows(issued_once(usable)))
+    lead = F.date_diff("forecast_date", F.to_date("issued_at"))
+    rows = valid.withColumn("lead_days", lead).where("lead_days >= 0").join(observed_days(current), ["place_id", "forecast_date"])
+    error = F.col("temp_max_c") - F.col("temp_max_observed")
+    return rows.groupBy("place_id", "lead_days").agg(
+        F.count(F.lit(1)).alias("n_forecasts"), F.avg(F.abs(error)).alias("mae_c"), F.avg(error).alias("bias_c"),
+        F.avg((rain_forecast() == rain_observed()).cast("int")).alias("rain_hit_rate"))
+
+
+def forecast_by_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    """How far ahead the forecasts for each place can be trusted."""
+    return lead_time_errors(usable_payloads(spark, root), weather_current_silver(spark, root))
 
 
 def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
