@@ -8,7 +8,7 @@ is always built from all of silver.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,6 +29,12 @@ def _delivered(df: DataFrame, day: dt.date) -> DataFrame:
     return df.where((F.col("ingested_at") >= start) & (F.col("ingested_at") < start + F.make_dt_interval(F.lit(1))))
 
 
+def _replace_days(rows: DataFrame, path: str, days: Collection[dt.date]) -> None:
+    """Replace ``days`` of the table at ``path``. Of the days without ``rows`` only those that hold some are written."""
+    held = rows.sparkSession.read.parquet(path).where(F.col("ds").isin(days)).select("ds").distinct().collect()
+    sinks.write_partitioned(rows, path, "ds", [r[0] for r in held])
+
+
 def load_delivery(polls: DataFrame, payloads: DataFrame, day: dt.date, out: str) -> None:
     """Take the ``polls`` and global ``payloads`` that came in on ``day`` into bronze, then rebuild the
     days of silver and quarantine that they touch from all deliveries so far."""
@@ -40,8 +46,8 @@ def load_delivery(polls: DataFrame, payloads: DataFrame, day: dt.date, out: str)
     touched = [r[0] for r in bronze.where(F.col("delivery") == F.lit(day)).select("ds").distinct().collect()]
     if touched:
         rows = markets.market_silver_frame(bronze.where(F.col("ds").isin(touched)).drop("delivery")).persist()
-        sinks.write_partitioned(rows.where("is_valid").drop("is_valid", "violations"), f"{out}/silver_market", "ds", touched)
-        sinks.write_partitioned(rows.where("not is_valid").drop("is_valid"), f"{out}/quarantine_market", "ds", touched)
+        _replace_days(rows.where("is_valid").drop("is_valid", "violations"), f"{out}/silver_market", touched)
+        _replace_days(rows.where("not is_valid").drop("is_valid"), f"{out}/quarantine_market", touched)
         rows.unpersist()
 
 
