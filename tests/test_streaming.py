@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tierforge.plans import bikes, customers
 from tierforge.sources import sinks
+from tierforge.sources.tables import stream_table
 from tierforge.streaming import customers as customer_stream
 from tierforge.streaming import stations as st
 
@@ -73,3 +74,18 @@ def test_customer_history_from_a_stream_equals_one_build(spark, sf001, tmp_path,
     run()
     got, want = customer_stream.stored_history(spark, table), customers.customer_scd2(spark, sf001)
     assert got.columns == want.columns and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def _in_files(df, path, n):
+    """The rows of ``df`` as a table of ``n`` small files."""
+    for i in range(n):
+        df.where(F.abs(F.xxhash64(df.columns[0])) % n == i).coalesce(1).write.mode("append").parquet(path)
+
+
+def test_small_files_are_taken_together(spark, tmp_path):
+    _in_files(spark.range(50), str(tmp_path / "ids.parquet"), 4)
+    seen = []
+    source = stream_table(spark, str(tmp_path), "ids", spark.range(0).schema)
+    q = source.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count())).option("checkpointLocation", str(tmp_path / "ckpt"))
+    q.trigger(availableNow=True).start().awaitTermination()
+    assert seen == [50]
