@@ -89,3 +89,8 @@ def test_small_files_are_taken_together(spark, tmp_path):
     q = source.writeStream.foreachBatch(lambda batch, _: seen.append(batch.count())).option("checkpointLocation", str(tmp_path / "ckpt"))
     q.trigger(availableNow=True).start().awaitTermination()
     assert seen == [50]
+
+
+def test_station_payloads_are_parsed_once(spark, sf001, capsys):
+    st.status_rows(bikes.read_table(spark, sf001, "station_readings")).explain()
+    assert capsys.readouterr().out.count("parseJson(") == 1

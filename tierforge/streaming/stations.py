@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tierforge.sources.tables import missing_path, stream_table
 from tierforge.functions.dates import ntz_lit, utc_instant
 from tierforge.functions.mathx import mean_rounded
-from tierforge.operators.relational import earliest_per_key, latest_per_key
+from tierforge.operators.relational import latest_per_key
 from tierforge.plans import bikes
 from tierforge.session import checkpoint_root, scratch_dir
 from tierforge.sources import sinks
@@ -32,9 +32,8 @@ SILVER_STREAM_COLUMNS = ["raw_id", *bikes.STATUS_COLUMNS]
 
 
 def status_rows(raw: DataFrame) -> DataFrame:
-    """Stateless part of the status silver: parse, filter operational readings, derive."""
-    rows = bikes.derive_status(bikes.operational(bikes.parse_readings(raw)))
-    return rows.select("raw_id", *bikes.STATUS_COLUMNS).withColumn("ds", F.to_date("snapshot_at"))
+    """Status silver of some raw readings: the first operational one per (station, poll), with its day."""
+    return bikes.status_frame(raw).select(*SILVER_STREAM_COLUMNS).withColumn("ds", F.to_date("snapshot_at"))
 
 
 def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -47,10 +46,14 @@ def _read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def dedupe_batch(spark: SparkSession, sink_path: str):
-    """foreachBatch body: append rows whose (station, poll) the sink does not hold yet."""
+    """foreachBatch body for raw readings: append those whose (station, poll) the sink does not hold yet.
+
+    The batch is parsed here and not in the stream, where the filter on parsed fields would parse each
+    payload once per field.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_per_key(batch, ["station_id", "snapshot_at"], [F.col("raw_id")]).persist()
+        first = status_rows(batch).persist()
         bounds = first.agg(F.min("snapshot_at").alias("lo"), F.max("snapshot_at").alias("hi")).first()
         if bounds["lo"] is None:
             first.unpersist()
@@ -66,8 +69,7 @@ def dedupe_batch(spark: SparkSession, sink_path: str):
 
 
 def run_station_dedupe(spark: SparkSession, source: DataFrame, sink_path: str, checkpoint: str, trigger=None) -> None:
-    q = (status_rows(source).writeStream.foreachBatch(dedupe_batch(spark, sink_path))
-         .option("checkpointLocation", checkpoint))
+    q = source.writeStream.foreachBatch(dedupe_batch(spark, sink_path)).option("checkpointLocation", checkpoint)
     q = q.trigger(**(trigger or {"availableNow": True})).start()
     q.awaitTermination()
 
