@@ -94,3 +94,11 @@ def test_small_files_are_taken_together(spark, tmp_path):
 def test_station_payloads_are_parsed_once(spark, sf001, capsys):
     st.status_rows(bikes.read_table(spark, sf001, "station_readings")).explain()
     assert capsys.readouterr().out.count("parseJson(") == 1
+
+
+def test_a_batch_adds_few_files_to_a_day(spark, sf001, tmp_path):
+    raw = bikes.read_table(spark, sf001, "station_readings")
+    st.dedupe_batch(spark, str(tmp_path / "silver"))(raw.repartition(8), 0)
+    per_day = [len([f for f in os.listdir(tmp_path / "silver" / d) if f.endswith(".parquet")])
+               for d in os.listdir(tmp_path / "silver") if d.startswith("ds=")]
+    assert len(per_day) > 1 and max(per_day) <= st.FILES_PER_DAY

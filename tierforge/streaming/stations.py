@@ -28,6 +28,8 @@ DEDUPE_COLUMNS = ["station_id", "snapshot_at", "network_id", "free_bikes", "empt
                   "is_empty", "is_full"]
 CURRENT_COLUMNS = ["station_id", "snapshot_at", "network_id", "station_name", "latitude", "longitude", "free_bikes",
                    "empty_slots", "total_slots", "occupancy_rate"]
+#: Files that a batch adds to a day at most.
+FILES_PER_DAY = 4
 SILVER_STREAM_COLUMNS = ["raw_id", *bikes.STATUS_COLUMNS]
 
 
@@ -62,7 +64,8 @@ def dedupe_batch(spark: SparkSession, sink_path: str):
         lo, hi = ntz_lit(bounds["lo"]), ntz_lit(bounds["hi"])
         seen = stored.where(F.col("ds").between(F.to_date(lo), F.to_date(hi)) & F.col("snapshot_at").between(lo, hi))
         fresh = first.join(seen.select("station_id", "snapshot_at"), ["station_id", "snapshot_at"], "left_anti")
-        sinks.append(fresh, sink_path, ["ds"])
+        # A day goes to a few tasks, not to all: each task writes a file of its own for every day it holds.
+        sinks.append(fresh.repartition("ds", F.pmod(F.xxhash64("station_id"), F.lit(FILES_PER_DAY))), sink_path, ["ds"])
         first.unpersist()
 
     return run
