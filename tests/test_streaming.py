@@ -7,10 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tierforge.plans import bikes, customers
+from tierforge.plans import bikes, customers, sales
 from tierforge.sources import sinks
 from tierforge.sources.tables import stream_table
 from tierforge.streaming import customers as customer_stream
+from tierforge.streaming import sales as sales_stream
 from tierforge.streaming import stations as st
 
 
@@ -102,3 +103,14 @@ def test_a_batch_adds_few_files_to_a_day(spark, sf001, tmp_path):
     per_day = [len([f for f in os.listdir(tmp_path / "silver" / d) if f.endswith(".parquet")])
                for d in os.listdir(tmp_path / "silver") if d.startswith("ds=")]
     assert len(per_day) > 1 and max(per_day) <= st.FILES_PER_DAY
+
+
+def test_small_sales_files_are_ingested_together(spark, sf001, tmp_path):
+    files = sales.read_table(spark, sf001, "sales_files")
+    _in_files(files, str(tmp_path / "sales_files.parquet"), 3)
+    out = str(tmp_path / "out")
+    for _ in range(2):
+        sales_stream.run_sales_ingest(spark, stream_table(spark, str(tmp_path), "sales_files", files.schema), out, str(tmp_path / "ckpt"))
+    assert [d for d in os.listdir(f"{out}/manifest") if d.startswith("batch_id=")] == ["batch_id=0"]
+    got, want = sales_stream.ingested_rows(spark, out), sales.sales_silver_contract(spark, sf001)
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()

@@ -36,17 +36,18 @@ def _earlier(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
 
 def ingest_batch(spark: SparkSession, out: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        inspected = landing.inspect_files(batch).persist()
+        inspected = files = landing.inspect_files(batch).persist()
         taken = _earlier(spark, f"{out}/manifest", batch_id)
         if taken is not None:
             inspected = inspected.join(taken.where(F.col("status") == "processed").select("file_hash").distinct(),
                                        "file_hash", "left_anti")
-        rows = validate_sales(bronze_rows(inspected))
+        rows = validate_sales(bronze_rows(inspected)).persist()
         rows.where("is_valid").write.mode("overwrite").parquet(f"{out}/silver/batch_id={batch_id}")
         rows.where(~F.col("is_valid")).withColumn("reason", F.substring(F.array_join("violations", "; "), 1, 300)) \
             .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}")
         landing.manifest(inspected).write.mode("overwrite").parquet(f"{out}/manifest/batch_id={batch_id}")
-        inspected.unpersist()
+        rows.unpersist()
+        files.unpersist()
 
     return run
 
