@@ -54,3 +54,8 @@ def test_clusters_are_fixed_points(spark, sf001):
     for r in rows:
         d = {k: np.linalg.norm(data[r.id] - c) for k, c in centres.items()}
         assert abs(d[r.cluster] - min(d.values())) < 1e-9 and abs(r.distance - d[r.cluster]) < 1e-6
+
+
+def test_a_small_table_is_fitted_in_one_part(spark):
+    rows = spark.range(1000).repartition(8)
+    assert ml.compact(rows).rdd.getNumPartitions() == 1 and ml.compact(rows, 300).rdd.getNumPartitions() == 4

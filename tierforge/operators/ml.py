@@ -151,6 +151,14 @@ def dot(cols: Sequence[str], weights) -> Column:
     return sum(F.col(c) * float(w) for c, w in zip(cols, weights))
 
 
+def compact(df: DataFrame, rows_per_task: int = 100_000) -> DataFrame:
+    """``df``, which should be cached, in as few partitions as its rows need.
+
+    An iterative fit runs several stages per step, and every task of them reports to the driver.
+    """
+    return df.coalesce(max(1, -(-df.count() // rows_per_task)))
+
+
 def kmeans_fixed_point(df: DataFrame, cols: Sequence[str], k: int, seed: int = SEED, max_iter: int = 300) -> DataFrame:
     """KMeans run to convergence; rows get their cluster and Euclidean distance to its centroid."""
     va = VectorAssembler(inputCols=list(cols), outputCol="features")

@@ -176,7 +176,7 @@ def standardised_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def market_clusters(spark: SparkSession, root: str, ks=range(2, 9), seed: int = ml.SEED) -> DataFrame:
-    data = standardised_features(spark, root).persist()
+    data = ml.compact(standardised_features(spark, root).persist())
     n_points = data.select(*FEATURES).distinct().count()
     parts = []
     for k in ks:
