@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from tests.oracle import assert_matches
+from tierforge.operators import profile
 from tierforge.plans import quality
 from tierforge.plans.check_sql import exact_mean
 
@@ -80,3 +83,21 @@ def test_exact_mean_sql_rounds_ties_away_from_zero():
     import duckdb
 
     assert duckdb.sql(f"SELECT {exact_mean('x', 4)} FROM (VALUES (0.8611), (0.9444)) t(x)").fetchall() == [(0.9028,)]
+
+
+def test_value_counts_deal_a_large_table_over_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(profile, "ROWS_PER_TASK", 100)
+    # Made-up rows: one column of unique values, one with a single frequent value and NULLs.
+    df = spark.range(2000).select("id", F.when(F.col("id") % 4 > 0, "x").alias("kind"))
+    counts = profile.value_counts(df)
+    counts.explain()
+    assert capsys.readouterr().out.count("Exchange ") == 2
+    assert counts.rdd.getNumPartitions() == 20
+    got = {(r.column, r.value): r.n for r in counts.collect()}
+    assert got == {**{("id", str(i)): 1 for i in range(2000)}, ("kind", "x"): 1500, ("kind", None): 500}
+
+
+def test_column_roles_weigh_values_by_their_rows(spark):
+    # Made-up rows: nine of ten cells hold the same date, the others are all different words.
+    df = spark.range(100).select(F.when(F.col("id") % 10 > 0, "2026-09-01").otherwise(F.concat(F.lit("w"), "id")).alias("day"), "id")
+    assert {r.column: (r.role, r.is_id_like) for r in profile.infer_column_roles(df).collect()} == {"day": ("date_like", False), "id": ("numeric", True)}

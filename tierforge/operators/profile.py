@@ -1,7 +1,7 @@
 """Column profiling in a few passes over all rows (no sampling).
 
-Per-column statistics come from one ``unpivot`` into (column, value) and a two-level
-``groupBy``, instead of one job per column. Exact quantiles use the range-partitioned
+Per-column statistics come from the cells as (column, value) and counts per value,
+instead of one job per column. Exact quantiles use the range-partitioned
 offsets of ``operators.ranking``; approximate ones use Spark's Greenwald-Khanna sketch.
 """
 
@@ -18,6 +18,8 @@ from tierforge.functions.mathx import numeric_text
 from tierforge.functions.text import blank_as_null
 from tierforge.operators.ranking import exact_quantiles_by_column
 
+#: Rows whose distinct values one task holds at a time.
+ROWS_PER_TASK = 250_000
 QUANTILES = (0.01, 0.05, 0.25, 0.50, 0.75, 0.95, 0.99)
 QUANTILE_NAMES = ("p01", "p05", "p25", "p50", "p75", "p95", "p99")
 
@@ -35,6 +37,22 @@ def as_text_long(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     return txt.unpivot([], cols, "column", "value")
 
 
+def value_counts(df: DataFrame) -> DataFrame:
+    """(column, value, n): how often each text form stands in each column, NULL included.
+
+    Columns of nearly unique values leave little to combine, so a task holds about as many counts as it
+    has cells. Rows are therefore dealt over tasks of at most about ``ROWS_PER_TASK``, counted there, and only these counts
+    are brought together by value. The number of tasks grows with the table, what one of them holds does not,
+    and a very frequent value arrives as one count from each task.
+    """
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // ROWS_PER_TASK))
+    dealt = df.withColumn("_task", F.pmod(F.xxhash64(*df.columns), F.lit(tasks)).cast("int")).repartitionById(tasks, F.col("_task"))
+    # Unlike unpivot, inline leaves the rows where they are known to be, so that counting needs no shuffle.
+    cells = dealt.select("_task", F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("string").alias("value")) for c in df.columns])))
+    own = cells.groupBy("_task", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    return own.repartition(tasks, "column", "value").groupBy("column", "value").agg(F.sum("n").alias("n"))
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: rows, NULL cells, null rate, distinct values, distinct ratio, top value share."""
     clean = blank_text_as_null(df)
@@ -127,12 +145,16 @@ def infer_column_roles(df: DataFrame) -> DataFrame:
     """date_like / numeric / categorical per column, from all values, plus an id-like flag."""
     numeric_types = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
     typed = {f.name: isinstance(f.dataType, numeric_types) for f in df.schema.fields}
-    long = as_text_long(blank_text_as_null(df)).withColumn("value", blank_as_null("value"))
-    v = F.col("value")
-    per = long.groupBy("column").agg(
-        F.count(F.lit(1)).alias("_rows"), F.count(v).alias("_filled"),
-        F.count_if(v.rlike(DATE_START)).alias("_match"), F.count_if(numeric_text(v).isNotNull()).alias("_num"),
-        F.count_if(reads_as_date(v)).alias("_date"), F.count_distinct(v).alias("_distinct"))
+    v, n = F.col("value"), F.col("n")
+
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, n).otherwise(0))
+
+    # Each distinct value is looked at once and counts for all its rows.
+    per = value_counts(blank_text_as_null(df)).groupBy("column").agg(
+        F.sum(n).alias("_rows"), rows_where(v.isNotNull()).alias("_filled"),
+        rows_where(v.rlike(DATE_START)).alias("_match"), rows_where(numeric_text(v).isNotNull()).alias("_num"),
+        rows_where(reads_as_date(v)).alias("_date"), F.count(v).alias("_distinct"))
     match = F.when(F.col("_filled") > 0, F.col("_match") / F.col("_filled")).otherwise(F.lit(0.0))
     num = F.col("_num") / F.col("_rows")
     date = F.when(match >= 0.6, F.col("_date") / F.col("_rows")).otherwise(F.lit(0.0))
