@@ -30,13 +30,6 @@ def blank_text_as_null(df: DataFrame) -> DataFrame:
                        for f in df.schema.fields])
 
 
-def as_text_long(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """(column, value) pairs with every value in its text form."""
-    cols = list(columns or df.columns)
-    txt = df.select(*[F.col(c).cast("string").alias(c) for c in cols])
-    return txt.unpivot([], cols, "column", "value")
-
-
 def value_counts(df: DataFrame) -> DataFrame:
     """(column, value, n): how often each text form stands in each column, NULL included.
 
@@ -57,8 +50,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: rows, NULL cells, null rate, distinct values, distinct ratio, top value share."""
     clean = blank_text_as_null(df)
     n_rows = clean.select(F.count(F.lit(1))).scalar()
-    long = as_text_long(clean)
-    counts = long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = value_counts(clean).where(F.col("value").isNotNull())
     per = counts.groupBy("column").agg(F.sum("n").alias("_filled"), F.count(F.lit(1)).alias("n_distinct"),
                                        F.max("n").alias("_top"))
     cols = clean.sparkSession.createDataFrame([(c,) for c in clean.columns], "column string")
