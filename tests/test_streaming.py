@@ -114,3 +114,11 @@ def test_small_sales_files_are_ingested_together(spark, sf001, tmp_path):
     assert [d for d in os.listdir(f"{out}/manifest") if d.startswith("batch_id=")] == ["batch_id=0"]
     got, want = sales_stream.ingested_rows(spark, out), sales.sales_silver_contract(spark, sf001)
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def test_small_change_files_are_merged_together(spark, sf001, tmp_path):
+    raw = customers.read_table(spark, sf001, "buyers")
+    _in_files(raw, str(tmp_path / "buyers.parquet"), 3)
+    table = str(tmp_path / "history")
+    customer_stream.run_customer_history(spark, stream_table(spark, str(tmp_path), "buyers", raw.schema), table, str(tmp_path / "ckpt"))
+    assert len([n for n in os.listdir(table) if n.startswith("v-")]) == 1
