@@ -36,8 +36,8 @@ LINKING = re.compile(r"(?:^|[\s_-])(?:nav|navbar|navigation|menu|breadcrumbs?|si
 ADVERT = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*)(?:$|[\s_-])", re.I)
 #: Names that tell what a page has or lacks, such as no-sidebar, say nothing about the element itself.
 _STATE = re.compile(r"(?:^|(?<=\s))(?:no|not|with|without|has|have|is|show|hide)[-_]\S+", re.I)
-#: Shorter parts with a linking name go even without links.
-_SHORT = 140
+#: Shorter parts with a linking name go even without links. About 140 characters, counted without spaces as in all blocks.
+_SHORT = 115
 VOID = {"br", "img", "hr", "meta", "link", "input", "area", "base", "col", "embed", "source", "track", "wbr"}
 #: Elements inside a line of text; all others begin a block.
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q",
