@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tierforge.session import scratch_dir
 
@@ -33,6 +39,25 @@ def restored(docs: DataFrame, *changed: str) -> list[Column]:
     return [F.col(c) if c in changed else F.col("_own").getField(c).alias(c) for c in docs.columns]
 
 
+def map_texts(docs: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]], schema: str, rows: int = 1000) -> DataFrame:
+    """``mapInPandas`` with frames of at most ``rows`` rows.
+
+    Spark hands over thousands of texts at once. Only those of one frame exist as Python strings too.
+    """
+    kinds = to_arrow_schema(T.StructType.fromDDL(schema))
+
+    def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, batch.num_rows, rows):
+                yield batch.slice(i, rows).to_pandas()
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for out in run(frames(batches)):
+            yield pa.RecordBatch.from_pandas(out, schema=kinds, preserve_index=False)
+
+    return docs.mapInArrow(convert, schema)
+
+
 def shuffle_partitions(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierforge.llm.common import stored
+from tierforge.llm.common import map_texts, stored
 from tierforge.llm.tokens import encoder, share_tokenizer, tokenizer_file
 from tierforge.sources.tables import read_table
 
@@ -173,7 +173,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
             out = pd.DataFrame(rows, columns=[c.split()[0] for c in schema.split(", ")])
             yield out.astype({"doc_id": "Int64"})
 
-    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(cut, schema)
+    return map_texts(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), cut, schema)
 
 
 def pack_sequences(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
