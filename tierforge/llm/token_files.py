@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierforge.llm.common import shuffle_partitions, stored
+from tierforge.llm.common import map_texts, shuffle_partitions, stored
 from tierforge.llm.tokens import encoder, share_tokenizer, tokenizer_file
 from tierforge.session import scratch_dir
 from tierforge.sources.tables import read_table
@@ -173,7 +173,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     ordered = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     ordered = ordered.repartitionByRange(shuffle_partitions(docs), "doc_id").sortWithinPartitions("doc_id")
     # Small batches keep whole texts from piling up next to the encoder.
-    return stored(ordered.mapInPandas(write, "part int, file string, n_ids bigint"), "token-files")
+    return stored(map_texts(ordered, write, "part int, file string, n_ids bigint"), "token-files")
 
 
 def read_token_files(files: DataFrame) -> DataFrame:
