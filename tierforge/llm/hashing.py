@@ -8,7 +8,7 @@ import numpy as np
 
 from tierforge.llm.slices import word_slices
 
-SLICE = 1 << 20
+SLICE = 1 << 17
 _BASE = 0x9E3779B97F4A7C15
 
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierforge.llm.common import stored
+from tierforge.llm.common import map_texts, stored
 from tierforge.llm.filters import filter_of, passes
 from tierforge.llm.graph import components
 
@@ -53,7 +53,7 @@ def exact_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, sets_of: Ca
         some = [x for x, k in zip(some, keep, strict=True) if k]
         return pd.DataFrame({"node": pd.Series([n for n, _ in some], dtype="i8"), "s": pd.Series([s.view("i8") for _, s in some], dtype=object)})
 
-    found = docs.select("source", "text").mapInPandas(make, "node bigint, s array<bigint>")
+    found = map_texts(docs.select("source", "text"), make, "node bigint, s array<bigint>")
     found = stored(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "sets")
 
     @F.pandas_udf("boolean")

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierforge.llm.common import stored
+from tierforge.llm.common import map_texts, stored
 from tierforge.llm.filters import filter_of, passes
 from tierforge.llm.hashing import text_key, windows, word_hashes
 from tierforge.llm.linking import exact_links, link_groups
@@ -92,10 +92,10 @@ def shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
         for k, v in sums.items():
             yield pd.DataFrame({"k": [k], "v": [v.tobytes()]})
 
-    schema = "k long, v binary"
-    out = np.zeros(slots, "u8")
-    for r in docs.select("text").mapInPandas(count, schema).repartition(slots // _CHUNK, "k").mapInPandas(add, schema).collect():
-        out[r["k"]:r["k"] + _CHUNK] = np.frombuffer(r["v"], "u8")
+    schema, most = "k long, v binary", np.iinfo("u4").max
+    out = np.zeros(slots, "u4")
+    for r in map_texts(docs.select("text"), count, schema).repartition(slots // _CHUNK, "k").mapInPandas(add, schema).collect():
+        out[r["k"]:r["k"] + _CHUNK] = np.minimum(np.frombuffer(r["v"], "u8"), most)
     return out
 
 
@@ -117,7 +117,7 @@ def describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             out = pd.DataFrame(rows, columns=["doc_id", "source", "node", "n", "parity", "prefix"])
             yield out.astype({"doc_id": "Int64"})
 
-    return docs.mapInPandas(describe, "doc_id bigint, source bigint, node bigint, n int, parity binary, prefix array<bigint>")
+    return map_texts(docs, describe, "doc_id bigint, source bigint, node bigint, n int, parity binary, prefix array<bigint>")
 
 
 def shared_lists(sets: DataFrame) -> DataFrame:
