@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tierforge.llm import fingerprints, html, licenses, mixing, packing, quality, set_join, spans, substrings, token_files
-from tierforge.llm.hashing import words_by_line
+from tierforge.llm.hashing import words_by_line, words_of_all
 
 SCHEMA = "doc_id long, text string, source string, size string, node string"
 
@@ -303,3 +303,25 @@ def test_pages_as_a_table(spark):
     got = html.extract_pages(df)
     assert sorted(map(str, got.collect())) == sorted(map(str, [type(got.first())(page_id=i, text=t, n_chars=len(t)) for i, t in ((1, "One & two"), (1, "One & two"), (2, ""), (None, ""))]))
     assert html.extract_pages(df.limit(0)).count() == 0
+
+
+def test_paragraphs_of_many_texts_at_once_equal_those_of_each():
+    texts = ["", None, *[" ".join(f"w{(i * k) % 97}" for i in range(n)) + "\n" * (k % 3) + "last line" for k, n in enumerate((3, 49, 50, 51, 200, 400), 1)], " \n ", "end"]
+    words, line, first = words_of_all(texts)
+    start, size, opening = spans.borders(words, line, first, 50, 80)
+    text = np.searchsorted(first, start, "right") - 1
+    for i, t in enumerate(texts):
+        alone = words_of_all([t])
+        assert (words[first[i]:first[i + 1]] == words_by_line(t)[0]).all()
+        got = start[text == i] - first[i], size[text == i], opening[text == i]
+        assert all((a == b).all() for a, b in zip(got, spans.borders(*alone, 50, 80), strict=True))
+    assert len(start) > 20
+
+
+def test_table_of_repeated_paragraphs_holds_numbers_only(spark):
+    """It has a row for each paragraph that stands elsewhere too, so signatures and neighbouring words would outgrow the texts."""
+    text = " ".join(f"w{i}" for i in range(120))
+    docs = spark.createDataFrame([(1, 1, text), (2, 2, text), (None, 3, text)], "doc_id bigint, source bigint, text string")
+    table = spans.paragraph_table(docs, 50, 80)
+    assert {kind for _, kind in table.dtypes} <= {"bigint", "int"}
+    assert len({r["node"] for r in table.collect()}) * 3 == table.count() > 0

@@ -49,7 +49,7 @@ def map_texts(docs: DataFrame, run: Callable[[Iterator[pd.DataFrame]], Iterator[
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, batch.num_rows, rows):
-                yield batch.slice(i, rows).to_pandas()
+                yield batch.slice(i, rows).to_pandas(integer_object_nulls=True)
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for out in run(frames(batches)):

@@ -47,3 +47,20 @@ def passes(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which values pass."""
     slot = values.astype("i8") & ((1 << BITS) - 1)
     return (table[slot >> 5] >> (slot & 31).astype("u4")) & np.uint32(1) == 1
+
+
+class Chosen:
+    """Nodes that are wanted from one known text each, as two filters that tasks look them up in."""
+
+    def __init__(self, nodes: DataFrame) -> None:
+        context = nodes.sparkSession.sparkContext
+        self._sources = context.broadcast(filter_of(nodes, "source"))
+        self._pairs = context.broadcast(filter_of(nodes.select(F.col("source").bitwiseXOR(F.col("node")).alias("pair")), "pair"))
+
+    def texts(self, pdf: pd.DataFrame) -> pd.DataFrame:
+        """The rows of ``pdf`` whose source has a wanted node."""
+        return pdf[passes(self._sources.value, pdf["source"].to_numpy())]
+
+    def nodes(self, source: np.ndarray, node: np.ndarray) -> np.ndarray:
+        """Which nodes are wanted from these sources."""
+        return passes(self._pairs.value, source ^ node)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable
 
 import numpy as np
 
@@ -59,6 +60,14 @@ def word_hashes(text: str | None, fold: bool = True) -> np.ndarray:
     return words_by_line(text, fold)[0]
 
 
+def words_of_all(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``words_by_line`` of several texts at once, their lines numbered on. The third array tells where the words of
+    each text begin, and at its end the number of all words."""
+    texts = [t or "" for t in texts]
+    words, line = words_by_line("\n".join(texts))
+    return words, line, np.searchsorted(line, np.cumsum([0, *(t.count("\n") + 1 for t in texts)]))
+
+
 def windows(words: np.ndarray, width: int) -> np.ndarray:
     """A hash for each run of ``width`` words; for fewer words, one of all of them."""
     n = len(words)

@@ -8,6 +8,7 @@ and no link between different groups is lost.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterator
 
@@ -17,41 +18,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierforge.llm.common import map_texts, stored
-from tierforge.llm.filters import filter_of, passes
+from tierforge.llm.filters import Chosen
 from tierforge.llm.graph import components
 
+#: Gives the sets of texts with their nodes, as far as a function of text numbers and nodes tells that they are wanted.
+SetsOf = Callable[[pd.Series, Callable[[np.ndarray, np.ndarray], np.ndarray]], Iterator[tuple[int, np.ndarray]]]
+
 #: Rounds in which list members are compared with a leader, each with other leaders.
 LEADER_ROUNDS = 2
 
 
-def exact_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, sets_of: Callable[[str], list[tuple[int, np.ndarray]]],
-                percent: int) -> DataFrame:
+def exact_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) with ``100 * |A ∩ B| >= percent * |A ∪ B|``.
 
-    ``nodes`` (node, source) names texts of ``docs`` (source, text) that hold a set, and ``sets_of``
-    gives the sets of a text. They are made anew for the pairs at hand: keeping all of them would need
-    more room than the texts.
+    ``nodes`` (node, source) names texts of ``docs`` (source, text) that hold a set. The sets are made
+    anew for the pairs at hand, each from one text: keeping all of them would need more room than the texts.
     """
     pairs = stored(pairs, "pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "pair-nodes")
-    sources = nodes.groupBy("node").agg(F.min("source").alias("source")).join(wanted, "node")
-    context = docs.sparkSession.sparkContext
-    texts, names = context.broadcast(filter_of(sources, "source")), context.broadcast(filter_of(wanted, "node"))
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(nodes.join(ends, "node").groupBy("node").agg(F.min("source").alias("source")), "pair-nodes")
+    chosen = Chosen(wanted)
 
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            some: list[tuple[int, np.ndarray]] = []
-            for text in pdf["text"][passes(texts.value, pdf["source"].to_numpy())]:
-                some += sets_of(text)
-                if len(some) > 2000:
-                    yield chosen(some)
-                    some = []
-            yield chosen(some)
-
-    def chosen(some: list[tuple[int, np.ndarray]]) -> pd.DataFrame:
-        keep = passes(names.value, np.array([n for n, _ in some], "i8"))
-        some = [x for x, k in zip(some, keep, strict=True) if k]
-        return pd.DataFrame({"node": pd.Series([n for n, _ in some], dtype="i8"), "s": pd.Series([s.view("i8") for _, s in some], dtype=object)})
+            pdf = chosen.texts(pdf)
+            source = pdf["source"].to_numpy()
+            sets = sets_of(pdf["text"], lambda text, node, source=source: chosen.nodes(source[text], node))
+            while some := list(itertools.islice(sets, 2000)):
+                yield pd.DataFrame({"node": pd.Series([n for n, _ in some], dtype="i8"), "s": pd.Series([s.view("i8") for _, s in some], dtype=object)})
 
     found = map_texts(docs.select("source", "text"), make, "node bigint, s array<bigint>")
     found = stored(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "sets")

@@ -17,7 +17,7 @@ documents. It only sets the order of shingles; any order gives the same links.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -169,12 +169,15 @@ def link_documents(docs: DataFrame, width: int = WIDTH, percent: int = PERCENT)
     sets = stored(describe_sets(docs, width, percent), "shingle-prefixes")
     full = sets.where("n > 0")
 
-    def shingled(text: str) -> list[tuple[int, np.ndarray]]:
-        words = word_hashes(text)
-        return [(text_key(words), shingle_set(words, width))]
+    def sets_of(texts: pd.Series, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        for i, text in enumerate(texts):
+            words = word_hashes(text)
+            node = text_key(words)
+            if wanted(np.array([i]), np.array([node]))[0]:
+                yield node, shingle_set(words, width)
 
     def links(pairs: DataFrame) -> DataFrame:
-        return exact_links(possible_links(pairs, full, percent), full, docs, shingled, percent)
+        return exact_links(possible_links(pairs, full, percent), full, docs, sets_of, percent)
 
     groups = link_groups(shared_lists(full), links, percent)
 

@@ -14,16 +14,17 @@ those around the first one; where that makes a run of at least ``min_words`` wor
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tierforge.llm.common import carried, restored, stored
-from tierforge.llm.filters import filter_of, passes
-from tierforge.llm.hashing import UP, mix, text_key, windows, words_by_line
+from tierforge.llm.common import carried, map_texts, restored, stored
+from tierforge.llm.filters import Chosen, filter_of, passes
+from tierforge.llm.hashing import UP, mix, text_key, windows, words_of_all
 from tierforge.llm.linking import exact_links, link_groups
 from tierforge.sources.tables import read_table
 
@@ -36,6 +37,10 @@ BANDS, ROWS = 8, 4
 #: Words that decide where a paragraph begins.
 OPENING = 8
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype="u8") << np.uint64(20))
+#: Characters of short texts that are worked on at once.
+_LOT = 1 << 20
+#: Start and size of a paragraph share one number, the size in the lower bits.
+_SIZE_BITS = 12
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -48,8 +53,20 @@ def _opening(size: int, percent: int) -> int:
     return size - spare if spare < WIDTH else min(OPENING, size)
 
 
-def borders(words: np.ndarray, line: np.ndarray, min_words: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, number of words and a hash of the opening of each paragraph; the opening is 0 for a line.
+def smallest_nearby(values: np.ndarray, gap: int) -> np.ndarray:
+    """For each run of ``gap`` neighbouring values the place of the smallest, the first of equal ones."""
+    at, reach = np.arange(len(values)), 1
+    while reach < gap:
+        step = min(reach, gap - reach)
+        later = values[step:] < values[:-step]
+        values, at = np.where(later, values[step:], values[:-step]), np.where(later, at[step:], at[:-step])
+        reach += step
+    return at
+
+
+def borders(words: np.ndarray, line: np.ndarray, first: np.ndarray, min_words: int, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, number of words and a hash of the opening of each paragraph in the texts that begin at ``first``; the opening
+    is 0 for a line.
 
     Of each ``gap`` neighbouring places one begins a paragraph, so a run of ``min_words`` words, which
     is ``gap - 1`` more than a paragraph has, holds a whole one wherever it stands.
@@ -59,14 +76,17 @@ def borders(words: np.ndarray, line: np.ndarray, min_words: int, percent: int) -
     gap = 3 * min_words // 10
     size = min_words - gap + 1
     next_words = windows(words, min(OPENING, size))[:len(words) - size + 1]
-    start = np.unique(np.lib.stride_tricks.sliding_window_view(next_words, gap).argmin(axis=1) + np.arange(len(next_words) - gap + 1))
+    places = np.arange(len(next_words) - gap + 1)
+    within = places + min_words <= np.repeat(first[1:], np.diff(first))[:len(places)]
+    start = smallest_nearby(next_words, gap)[within]
+    start = start[np.diff(start, prepend=-1) > 0]
     alike = np.arange(_opening(size, percent))
     opening = mix((words[start[:, None] + alike] * UP[alike + 1]).sum(axis=1, dtype="u8"))
-    first = np.flatnonzero(np.diff(line, prepend=-1))
-    length = np.diff(first, append=len(line))
-    first, length = first[length >= min_words], length[length >= min_words]
-    return (np.concatenate([start, first]), np.concatenate([np.full(len(start), size), length]),
-            np.concatenate([opening, np.zeros(len(first), "u8")]))
+    begin = np.flatnonzero(np.diff(line, prepend=-1))
+    length = np.diff(begin, append=len(line))
+    begin, length = begin[length >= min_words], length[length >= min_words]
+    return (np.concatenate([start, begin]), np.concatenate([np.full(len(start), size), length]),
+            np.concatenate([opening, np.zeros(len(begin), "u8")]))
 
 
 def paragraphs(words: np.ndarray, start: np.ndarray, size: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,15 +99,15 @@ def paragraphs(words: np.ndarray, start: np.ndarray, size: np.ndarray, opening:
     return np.append(node, np.array([text_key(x) for x in lines], "i8")), size - WIDTH + 1, np.concatenate([rows.ravel(), *lines])
 
 
-def one_after_the_other(node: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+def one_after_the_other(text: np.ndarray, node: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
     """Where a text repeats the same few words on and on, equal paragraphs overlap; only those that follow each other are chosen."""
     keep = np.ones(len(node), bool)
-    if len(np.unique(node)) < len(node):
-        free: dict[int, int] = {}
-        for i, (x, a, n) in enumerate(zip(node.tolist(), start.tolist(), size.tolist(), strict=True)):
-            keep[i] = a >= free.get(x, 0)
-            if keep[i]:
-                free[x] = a + n
+    _, at, n = np.unique(node ^ mix(text.astype("u8") + np.uint64(1)).view("i8"), return_inverse=True, return_counts=True)
+    free: dict[int, int] = {}
+    for i in np.flatnonzero(n[at] > 1).tolist():
+        keep[i] = start[i] >= free.get(at[i], 0)
+        if keep[i]:
+            free[at[i]] = start[i] + size[i]
     return keep
 
 
@@ -101,61 +121,110 @@ def bands(shingles: np.ndarray, counts: np.ndarray, opening: np.ndarray) -> np.n
     return out.view("i8")
 
 
+class _Lot(NamedTuple):
+    """Paragraphs of some texts: the words of all texts, and for each paragraph the number of its text and of the words
+    in that, its first word counted within the text and within all, its number of words, and its opening."""
+
+    words: np.ndarray
+    text: np.ndarray
+    length: np.ndarray
+    place: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    opening: np.ndarray
+
+    def only(self, keep: np.ndarray) -> _Lot:
+        return _Lot(self.words, *[x[keep] for x in self[1:]])
+
+    def paragraphs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        return paragraphs(self.words, self.start, self.size, self.opening)
+
+
+def _lots(texts: pd.Series, min_words: int, percent: int) -> Iterator[_Lot]:
+    """The paragraphs of ``texts``, those of many short texts at once."""
+    lot = np.cumsum([len(t or "") for t in texts]) // _LOT
+    for rows in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(lot)) + 1):
+        words, line, first = words_of_all(texts.iloc[rows])
+        start, size, opening = borders(words, line, first, min_words, percent)
+        if len(start):
+            text = np.searchsorted(first, start, "right") - 1
+            yield _Lot(words, text + rows[0], np.diff(first)[text], start - first[text], start, size, opening)
+
+
 def repeated_openings(docs: DataFrame, min_words: int, percent: int) -> np.ndarray:
     """A filter for the openings of paragraphs that stand at two places or more."""
     def opened(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for i in range(0, len(pdf), 500):
-                found = [(s, *borders(*words_by_line(t), min_words, percent)) for s, t in zip(pdf["source"][i:i + 500], pdf["text"][i:i + 500], strict=True)]
-                opening = np.concatenate([o for _, _, _, o in found])
-                place = np.concatenate([mix(np.uint64(s & (1 << 64) - 1) + a.astype("u8")) for s, a, _, _ in found])
-                yield pd.DataFrame({"opening": opening.view("i8"), "place": place.view("i8")})[opening != 0]
+            source = pdf["source"].to_numpy().view("u8")
+            for lot in _lots(pdf["text"], min_words, percent):
+                place = mix(source[lot.text] + lot.place.astype("u8"))
+                yield pd.DataFrame({"opening": lot.opening.view("i8"), "place": place.view("i8")})[lot.opening != 0]
 
-    places = docs.select("source", "text").mapInPandas(opened, "opening bigint, place bigint")
+    places = map_texts(docs.select("source", "text"), opened, "opening bigint, place bigint")
     return filter_of(places.groupBy("opening").agg(F.min("place").alias("lo"), F.max("place").alias("hi")).where("lo <> hi"), "opening")
 
 
 def paragraph_table(docs: DataFrame, min_words: int, percent: int) -> DataFrame:
-    """The paragraphs of ``docs`` (doc_id, source, text) that may have a copy: doc_id, source, start, size, node, opening,
-    bands, and hashes of the words before (nearest first) and after."""
+    """The paragraphs of ``docs`` (doc_id, source, text) that may have a copy: doc_id, source, start, size, node, opening."""
     table = docs.sparkSession.sparkContext.broadcast(repeated_openings(docs, min_words, percent))
-    around = np.arange(3 * min_words // 10)
-
-    def describe(doc: object, source: int, text: str | None) -> tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray] | None:
-        words, line = words_by_line(text)
-        start, size, opening = borders(words, line, min_words, percent)
-        keep = (opening == 0) | passes(table.value, opening.view("i8"))
-        if not keep.any():
-            return None
-        start, size, opening = start[keep], size[keep], opening[keep]
-        node, counts, shingles = paragraphs(words, start, size, opening)
-        # Beyond the ends of a text stand values of its own, which equal no word.
-        own = mix(np.uint64(source & (1 << 64) - 1) + np.arange(2 * len(around), dtype="u8"))
-        padded = (np.concatenate([own[:len(around)], words, own[len(around):]]) >> np.uint64(32)).astype("u4").view("i4")
-        rows = pd.DataFrame({"doc_id": pd.array([doc] * len(node), "Int64"), "source": source, "start": start, "size": size, "node": node, "opening": opening.view("i8"),
-                             "before": list(padded[start[:, None] + len(around) - 1 - around]), "after": list(padded[(start + size)[:, None] + len(around) + around]),
-                             "chosen": one_after_the_other(node, start, size)})
-        return rows, shingles, counts, opening
-
-    def joined(some: list[tuple[pd.DataFrame, np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
-        out = pd.concat([x[0] for x in some], ignore_index=True)
-        out["bands"] = list(bands(*[np.concatenate([x[k] for x in some]) for k in (1, 2, 3)]))
-        return out[out.pop("chosen")]
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            some, n = [], 0
-            for row in zip(pdf["doc_id"].astype("Int64"), pdf["source"], pdf["text"], strict=True):
-                if found := describe(*row):
-                    some.append(found)
-                    n += len(found[1])
-                if n > 200_000:
-                    yield joined(some)
-                    some, n = [], 0
-            if some:
-                yield joined(some)
+            names = pdf[["doc_id", "source"]].astype({"doc_id": "Int64"})
+            for lot in _lots(pdf["text"], min_words, percent):
+                lot = lot.only((lot.opening == 0) | passes(table.value, lot.opening.view("i8")))
+                if len(lot.start):
+                    node = lot.paragraphs()[0]
+                    rows = names.iloc[lot.text].assign(start=lot.place, size=lot.size, node=node, opening=lot.opening.view("i8"))
+                    yield rows[one_after_the_other(lot.text, node, lot.start, lot.size)]
 
-    return docs.mapInPandas(split, "doc_id bigint, source bigint, start int, size int, node bigint, opening bigint, before array<int>, after array<int>, bands array<bigint>")
+    return map_texts(docs, split, "doc_id bigint, source bigint, start int, size int, node bigint, opening bigint")
+
+
+def signatures(docs: DataFrame, nodes: DataFrame, min_words: int, percent: int) -> DataFrame:
+    """node and bands of ``nodes`` (node, source), each found in its text of ``docs`` (source, text)."""
+    chosen = Chosen(nodes)
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            pdf = chosen.texts(pdf)
+            for lot in _lots(pdf["text"], min_words, percent):
+                node, counts, shingles = lot.paragraphs()
+                keep = chosen.nodes(pdf["source"].to_numpy()[lot.text], node)
+                if keep.any():
+                    found = bands(shingles[np.repeat(keep, counts)], counts[keep], lot.opening[keep])
+                    yield pd.DataFrame({"node": node[keep], "bands": list(found)})
+
+    return map_texts(docs.select("source", "text"), sign, "node bigint, bands array<bigint>")
+
+
+def words_around(docs: DataFrame, wanted: DataFrame, min_words: int, percent: int) -> DataFrame:
+    """The paragraphs ``wanted`` (source, start, size) of ``docs`` (source, text) with hashes of the words before (nearest
+    first) and after them."""
+    chosen = Chosen(wanted.select("source", (F.shiftleft(F.col("start").cast("bigint"), _SIZE_BITS) + F.col("size")).alias("node")))
+    around = np.arange(3 * min_words // 10)
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            pdf = chosen.texts(pdf)
+            sources = pdf["source"].to_numpy()
+            for lot in _lots(pdf["text"], min_words, percent):
+                lot = lot.only(chosen.nodes(sources[lot.text], (lot.place << _SIZE_BITS) + lot.size))
+                if not len(lot.start):
+                    continue
+                source, sides = sources[lot.text], []
+                # Beyond the ends of a text stand values of its own, which equal no word.
+                left = lot.place[:, None] - 1 - around
+                right = (lot.place + lot.size)[:, None] + around
+                length = lot.length[:, None]
+                for at in (left, right):
+                    own = mix(source.view("u8")[:, None] + np.where(at < 0, len(around) + at, len(around) + at - length).astype("u8"))
+                    inside = (at >= 0) & (at < length)
+                    word = lot.words[np.where(inside, at + (lot.start - lot.place)[:, None], 0)]
+                    sides.append((np.where(inside, word, own) >> np.uint64(32)).astype("u4").view("i4"))
+                yield pd.DataFrame({"source": source, "start": lot.place, "size": lot.size, "before": list(sides[0]), "after": list(sides[1])})
+
+    return map_texts(docs.select("source", "text"), describe, "source bigint, start int, size int, before array<int>, after array<int>")
 
 
 def _in_common(a: str, b: str) -> Column:
@@ -171,22 +240,22 @@ def repeated_spans(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     table = stored(paragraph_table(docs, min_words, percent), "paragraphs")
     # Only paragraphs that begin alike can be near copies, and most of those are equal: one node.
     begun = table.where("opening <> 0").groupBy("opening").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("opening")
-    signed = table.select("node", "opening", "bands")
-    signed = signed.join(begun, "opening", "left_semi").union(signed.select("opening", "node", "bands").where("opening = 0"))
-    buckets = stored(signed.select(F.explode("bands").alias("token"), "node").distinct().withColumns({"n": F.lit(1), "place": F.lit(0)}), "bands")
+    similar = table.join(begun, "opening", "left_semi").select("node", "source").union(table.where("opening = 0").select("node", "source"))
+    nodes = stored(similar.groupBy("node").agg(F.min("source").alias("source")), "similar-paragraphs")
+    signed = stored(signatures(docs, nodes, min_words, percent), "bands")
+    buckets = signed.select(F.explode("bands").alias("token"), "node")
     shared = buckets.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("token")
-    lists = stored(buckets.join(shared, "token"), "band-lists")
+    lists = stored(buckets.join(shared, "token").distinct().withColumns({"n": F.lit(1), "place": F.lit(0)}), "band-lists")
 
-    def shingled(text: str) -> list[tuple[int, np.ndarray]]:
-        words, line = words_by_line(text)
-        found = borders(words, line, min_words, percent)
-        if not len(found[0]):
-            return []
-        node, counts, shingles = paragraphs(words, *found)
-        return [(x, np.unique(s)) for x, s in zip(node.tolist(), np.split(shingles, np.cumsum(counts)[:-1]), strict=True)]
+    def sets_of(texts: pd.Series, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
+        for lot in _lots(texts, min_words, percent):
+            node, counts, shingles = lot.paragraphs()
+            end = np.cumsum(counts)
+            for i in np.flatnonzero(wanted(lot.text, node)).tolist():
+                yield node[i], np.unique(shingles[end[i] - counts[i]:end[i]])
 
     def links(pairs: DataFrame) -> DataFrame:
-        return exact_links(pairs, table.select("node", "source"), docs, shingled, percent)
+        return exact_links(pairs, nodes, docs, sets_of, percent)
 
     placed = table.select("doc_id", "source", "start", "size", "node").join(link_groups(lists, links, percent), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
@@ -202,16 +271,16 @@ def repeated_spans(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     edge = F.struct("source", "start", "size", "f")
     runs = stored(runs.groupBy("source", "run").agg(
         F.min_by(edge, "start").alias("l"), F.max_by(edge, F.col("start") + F.col("size")).alias("r"), F.collect_set("f.doc_id").alias("kept")), "repeated-runs")
-    return extended(runs, table, min_words)
+    return extended(runs, docs, min_words, percent)
 
 
-def extended(runs: DataFrame, table: DataFrame, min_words: int) -> DataFrame:
+def extended(runs: DataFrame, docs: DataFrame, min_words: int, percent: int) -> DataFrame:
     """``repeated_spans`` from ``runs`` of neighbouring copies (source, first and last paragraph l and r, kept), each made longer
     by the words around it that equal those around the paragraph that stays."""
     edges = [F.struct(F.col(c)["source"], F.col(c)["start"], F.col(c)["size"]) for c in ("l", "l.f", "r", "r.f")]
-    key = F.xxhash64("source", "start", "size").alias("key")
-    wanted = runs.select(F.explode(F.array(*edges)).alias("e")).select("e.*").toDF("source", "start", "size").select(key).distinct()
-    around = stored(table.select(key, "before", "after").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "words-around")
+    wanted = stored(runs.select(F.explode(F.array(*edges)).alias("e")).select("e.*").toDF("source", "start", "size").distinct(), "edges")
+    around = words_around(docs, wanted, min_words, percent).join(wanted, ["source", "start", "size"], "left_semi")
+    around = stored(around.select(F.xxhash64("source", "start", "size").alias("key"), "before", "after").dropDuplicates(["key"]), "words-around")
     for name, c, side in (("a", "l", "before"), ("b", "l.f", "before"), ("c", "r", "after"), ("d", "r.f", "after")):
         at = F.xxhash64(f"{c}.source", f"{c}.start", f"{c}.size")
         runs = runs.withColumn("key", at).join(around.select("key", F.col(side).alias(name)), "key").drop("key")
