@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
+from tierforge.llm import filters
 from tierforge.llm.graph import components
 
 
@@ -33,3 +36,11 @@ def test_chains_stars_and_repeated_links(spark):
 
 def test_no_links(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_a_short_list_has_a_small_filter(spark):
+    values = np.arange(1000, dtype="i8") * 7_919_000_000_007
+    some, more = (filters.filter_of(spark.createDataFrame([(int(v),) for v in part], "k bigint"), "k") for part in (values[:20], values[20:]))
+    assert some.nbytes < more.nbytes < 100_000
+    assert filters.passes(some, values[:20]).all() and filters.passes(some, values[20:]).mean() < 0.05
+    assert filters.passes(filters.either(some, more), values).all()

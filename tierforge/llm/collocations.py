@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tierforge.llm import slices
 from tierforge.llm.common import stored
-from tierforge.llm.filters import filter_of, passes
+from tierforge.llm.filters import either, filter_of, passes
 from tierforge.llm.hashing import windows
 from tierforge.llm.slices import word_slices
 from tierforge.sources.tables import read_table
@@ -188,7 +188,7 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, min_count: int = M
     docs, known = docs.select("lang", "text"), None
     for widths in ((1, 2), *[(k,) for k in range(3, longest + 1)]):
         more = filter_of(stored(frequent_keys(docs, widths, known, min_count), "frequent-keys"), "key")
-        known = more if known is None else known | more
+        known = more if known is None else either(known, more)
         if not more.any():
             break
     found = stripes(docs, longest, known).where((F.col("n") >= min_count) | (F.col("word") == ""))

@@ -1,8 +1,8 @@
-"""Filters of fixed size for long lists of 64-bit values.
+"""Filters of bounded size for long lists of 64-bit values.
 
-A filter is a table of bits, 8 MB whatever the length of the list. Every value of the list passes;
-a few others may too, so an exact join follows. It keeps rows that a join would drop from being
-shuffled.
+A filter is a table of bits, at most 8 MB whatever the length of the list, and less for a short one:
+each worker keeps its own copy on disk. Every value of the list passes; a few others may too, so an
+exact join follows. It keeps rows that a join would drop from being shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +17,21 @@ from pyspark.sql import functions as F
 BITS = 26
 #: The table travels in this many parts, each a 32nd of it.
 _PARTS = 32
+#: A table is halved as long as at most one bit in so many is set.
+_SPARSE = 128
+
+
+def folded(table: np.ndarray) -> np.ndarray:
+    """A smaller table that lets the same values through, and few others."""
+    while len(table) > 1 and _SPARSE * int(np.bitwise_count(table).sum()) <= 32 * len(table):
+        table = table[:len(table) // 2] | table[len(table) // 2:]
+    return table
+
+
+def either(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The filter for the values of both lists."""
+    size = max(len(a), len(b))
+    return np.tile(a, size // len(a)) | np.tile(b, size // len(b))
 
 
 def filter_of(df: DataFrame, column: str) -> np.ndarray:
@@ -40,12 +55,12 @@ def filter_of(df: DataFrame, column: str) -> np.ndarray:
     table = np.zeros(1 << (BITS - 5), "u4")
     for r in words.mapInPandas(pack, "part bigint, bits binary").collect():
         table[r["part"] * size:(r["part"] + 1) * size] = np.frombuffer(r["bits"], "u4")
-    return table
+    return folded(table)
 
 
 def passes(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Which values pass."""
-    slot = values.astype("i8") & ((1 << BITS) - 1)
+    slot = values.astype("i8") & (32 * len(table) - 1)
     return (table[slot >> 5] >> (slot & 31).astype("u4")) & np.uint32(1) == 1
 
 
