@@ -62,6 +62,16 @@ def exact_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, sets_of: Se
     return stored(joined.where(linked("s_a", "s_b")).select("a", "b"), "links")
 
 
+def with_reach(lists: DataFrame) -> DataFrame:
+    """``lists`` (token, node and others) with reach: how many members a node meets in all its lists.
+
+    A text with few tokens of its own meets more of its near copies than they meet each other, and is more
+    often linked with them.
+    """
+    sizes = lists.groupBy("token").agg(F.count(F.lit(1)).alias("size"))
+    return stored(lists.join(lists.join(sizes, "token").groupBy("node").agg(F.sum("size").alias("reach")), "node"), "index-lists")
+
+
 def link_groups(lists: DataFrame, links: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Groups (node, component) of the nodes in ``lists`` (token, node, n, place); nodes without a link
     are absent.
@@ -72,14 +82,16 @@ def link_groups(lists: DataFrame, links: Callable[[DataFrame], DataFrame], perce
     def near(x: Column, y: Column) -> Column:
         return 100 * F.least(x, y) >= percent * F.greatest(x, y)
 
+    lists = with_reach(lists)
     groups, grouped = None, lists.withColumn("group", F.col("node"))
     for turn in range(LEADER_ROUNDS):
-        # Another member leads a list each time.
+        # The text with the least of its own leads a list, later that of a random part of the members.
+        rank = F.struct(F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(4 if turn else 1)) > 0, -F.col("reach"), F.xxhash64("node"))
         leaders = grouped.groupBy("token").agg(
-            F.min(F.struct(F.xxhash64("node", F.lit(turn)), "node", "n", "group")).alias("l"), F.min("group").alias("lo"), F.max("group").alias("hi"))
+            F.min_by(F.struct("node", "n", "group", "reach"), rank).alias("l"), F.min("group").alias("lo"), F.max("group").alias("hi"))
         met = grouped.join(leaders.where("lo <> hi"), "token").where((F.col("group") != F.col("l.group")) & near(F.col("n"), F.col("l.n")))
-        met = met.groupBy(F.col("node").alias("a"), F.col("l.node").alias("b")).agg(F.count(F.lit(1)).alias("shared"))
-        new = links(met.groupBy("a").agg(F.max_by("b", F.struct("shared", "b")).alias("b")))
+        met = met.groupBy(F.col("node").alias("a"), F.col("l.node").alias("b")).agg(F.count(F.lit(1)).alias("shared"), F.first("l.reach").alias("reach"))
+        new = links(met.groupBy("a").agg(F.max_by("b", F.struct("shared", "reach", "b")).alias("b")))
         # Groups found so far stand for the links behind them: one short link each to their smallest node.
         groups = components(new if groups is None else new.union(groups))
         grouped = stored(lists.join(groups, "node", "left").select(*lists.columns, F.coalesce("component", "node").alias("group")), "index-lists")
