@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from tierforge.llm import filters
+from tierforge.llm import filters, linking
 from tierforge.llm.graph import components
 
 
@@ -38,6 +38,26 @@ def test_no_links(spark):
     assert components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
+def test_copies_of_one_text_cost_few_comparisons(spark):
+    # The first copies have three elements of their own and are linked with the original, the others have four and stay alone.
+    def copy(i, own):
+        gone = {(own * i + k) % 40 for k in range(own)}
+        return [x for x in range(40) if x not in gone] + [100 + 4 * i + k for k in range(own)]
+
+    sets = {0: list(range(40)), **{i: copy(i, 3 if i < 60 else 4) for i in range(1, 120)}}
+    table = spark.createDataFrame([(k, v) for k, v in sets.items()], "node bigint, s array<bigint>").persist()
+    given = []
+
+    def links(pairs):
+        given.append(pairs.count())
+        return linking.similar_pairs(pairs, table, 85)
+
+    lists = spark.createDataFrame([(t, k, len(v), 0) for k, v in sets.items() for t in v if t < 40], "token bigint, node bigint, n int, place int")
+    groups = linking.link_groups(lists, links, 85, table.select("node", linking.sketch("s").alias("sketch")))
+    assert {tuple(r) for r in groups.collect()} == {(i, 0) for i in range(60)}
+    assert sum(given) < 3 * len(sets)
+
+
 def test_a_short_list_has_a_small_filter(spark):
     values = np.arange(1000, dtype="i8") * 7_919_000_000_007
     some, more = (filters.filter_of(spark.createDataFrame([(int(v),) for v in part], "k bigint"), "k") for part in (values[:20], values[20:]))

@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tierforge.llm.common import map_texts, stored
 from tierforge.llm.filters import Chosen
@@ -26,17 +27,17 @@ SetsOf = Callable[[pd.Series, Callable[[np.ndarray, np.ndarray], np.ndarray]], I
 
 #: Rounds in which list members are compared with a leader, each with other leaders.
 LEADER_ROUNDS = 2
+_SKETCH_BITS = 256
 
 
-def exact_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) with ``100 * |A ∩ B| >= percent * |A ∪ B|``.
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def sketch(sets: pd.Series) -> pd.Series:
+    """For each of 256 slots whether an odd number of elements falls into it. Two sets differ in at least as many elements as slots."""
+    return pd.Series([np.packbits(np.bincount(s & (_SKETCH_BITS - 1), minlength=_SKETCH_BITS) & 1).view("i8") for s in sets], dtype=object)
 
-    ``nodes`` (node, source) names texts of ``docs`` (source, text) that hold a set. The sets are made
-    anew for the pairs at hand, each from one text: keeping all of them would need more room than the texts.
-    """
-    pairs = stored(pairs, "pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    wanted = stored(nodes.join(ends, "node").groupBy("node").agg(F.min("source").alias("source")), "pair-nodes")
+
+def sets_for(wanted: DataFrame, docs: DataFrame, sets_of: SetsOf) -> DataFrame:
+    """The sets (node, s) of the nodes ``wanted`` (node, source), each made anew from one text of ``docs`` (source, text)."""
     chosen = Chosen(wanted)
 
     def make(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -48,8 +49,11 @@ def exact_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, sets_of: Se
                 yield pd.DataFrame({"node": pd.Series([n for n, _ in some], dtype="i8"), "s": pd.Series([s.view("i8") for _, s in some], dtype=object)})
 
     found = map_texts(docs.select("source", "text"), make, "node bigint, s array<bigint>")
-    found = stored(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "sets")
+    return stored(found.join(wanted, "node", "left_semi").dropDuplicates(["node"]), "sets")
 
+
+def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) of ``sets`` (node, s) with ``100 * |A ∩ B| >= percent * |A ∪ B|``."""
     @F.pandas_udf("boolean")
     def linked(x: pd.Series, y: pd.Series) -> pd.Series:
         out = []
@@ -58,10 +62,22 @@ def exact_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, sets_of: Se
             out.append(100 * both >= percent * (len(s) + len(t) - both))
         return pd.Series(out, dtype=bool)
 
-    joined = pairs.join(found.toDF("a", "s_a"), "a").join(found.toDF("b", "s_b"), "b")
+    joined = pairs.join(sets.toDF("a", "s_a"), "a").join(sets.toDF("b", "s_b"), "b")
     return stored(joined.where(linked("s_a", "s_b")).select("a", "b"), "links")
 
 
+def exact_links(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, sets_of: SetsOf, percent: int) -> DataFrame:
+    """The ``pairs`` (a, b) with ``100 * |A ∩ B| >= percent * |A ∪ B|``.
+
+    ``nodes`` (node, source) names texts of ``docs`` (source, text) that hold a set. The sets are made
+    anew for the pairs at hand, each from one text: keeping all of them would need more room than the texts.
+    """
+    pairs = stored(pairs, "pairs")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = stored(nodes.join(ends, "node").groupBy("node").agg(F.min("source").alias("source")), "pair-nodes")
+    return similar_pairs(pairs, sets_for(wanted, docs, sets_of), percent)
+
+
 def with_reach(lists: DataFrame) -> DataFrame:
     """``lists`` (token, node and others) with reach: how many members a node meets in all its lists.
 
@@ -72,12 +88,13 @@ def with_reach(lists: DataFrame) -> DataFrame:
     return stored(lists.join(lists.join(sizes, "token").groupBy("node").agg(F.sum("size").alias("reach")), "node"), "index-lists")
 
 
-def link_groups(lists: DataFrame, links: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def link_groups(lists: DataFrame, links: Callable[[DataFrame], DataFrame], percent: int, sketches: DataFrame | None = None) -> DataFrame:
     """Groups (node, component) of the nodes in ``lists`` (token, node, n, place); nodes without a link
     are absent.
 
-    Linked nodes share a token; n is the size of a node's set and place the number of tokens before
-    this one in an order common to all. ``links`` returns those of the given pairs that are linked.
+    Linked nodes share a token; n is the size of a node's set and place a number of its elements that no
+    node linked with it by this token can have, as those before the token in an order common to all. ``links`` returns those of the given pairs that are linked.
+    With ``sketches`` (node, sketch), most pairs that are not linked are never given to it.
     """
     def near(x: Column, y: Column) -> Column:
         return 100 * F.least(x, y) >= percent * F.greatest(x, y)
@@ -100,11 +117,16 @@ def link_groups(lists: DataFrame, links: Callable[[DataFrame], DataFrame], perce
     # a block meets only those whose sizes can reach the threshold.
     mixed = grouped.groupBy("token").agg(F.min("group").alias("lo"), F.max("group").alias("hi")).where("lo <> hi").select("token")
     rest = grouped.join(mixed, "token").withColumn("block", F.floor(F.log("n") / -math.log(percent / 100) + 1e-9).cast("int"))
-    x = rest.select("token", "block", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "place", "group")])
-    y = rest.select("token", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block"),
-                    *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "place", "group")])
+    columns = ["node", "n", "place", "group"]
+    if sketches is not None:
+        rest, columns = rest.join(sketches, "node"), [*columns, "sketch"]
+    x = rest.select("token", "block", *[F.col(c).alias(f"{c}_a") for c in columns])
+    y = rest.select("token", F.explode(F.array(F.col("block") - 1, F.col("block"), F.col("block") + 1)).alias("block"), *[F.col(c).alias(f"{c}_b") for c in columns])
     follow = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
-    pairs = x.join(y, ["token", "block"]).where(
-        (F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & near(F.col("n_a"), F.col("n_b"))
-        & ((100 + percent) * follow >= percent * (F.col("n_a") + F.col("n_b"))))
+    possible = ((F.col("node_a") < F.col("node_b")) & (F.col("group_a") != F.col("group_b")) & near(F.col("n_a"), F.col("n_b"))
+                & ((100 + percent) * follow >= percent * (F.col("n_a") + F.col("n_b"))))
+    if sketches is not None:
+        unequal = sum(F.bit_count(F.col("sketch_a")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(_SKETCH_BITS // 64))
+        possible &= (100 + percent) * unequal <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    pairs = x.join(y, ["token", "block"]).where(possible)
     return components(links(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct()).union(groups))

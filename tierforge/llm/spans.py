@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tierforge.llm.common import carried, map_texts, restored, stored
 from tierforge.llm.filters import Chosen, filter_of, passes
 from tierforge.llm.hashing import UP, mix, text_key, windows, words_of_all
-from tierforge.llm.linking import exact_links, link_groups
+from tierforge.llm.linking import link_groups, sets_for, similar_pairs, sketch
 from tierforge.sources.tables import read_table
 
 WIDTH = 5
@@ -198,6 +198,14 @@ def signatures(docs: DataFrame, nodes: DataFrame, min_words: int, percent: int)
     return map_texts(docs.select("source", "text"), sign, "node bigint, bands array<bigint>")
 
 
+def set_sizes(sets: DataFrame, percent: int) -> DataFrame:
+    """node, n (size) and place (number of shingles that no other set has) of those ``sets`` (node, s) that can be similar to another."""
+    alone = sets.select("node", F.explode("s").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("sets"))
+    alone = alone.where("sets = 1").groupBy("node").agg(F.count(F.lit(1)).alias("place"))
+    sizes = sets.select("node", F.size("s").alias("n")).join(alone, "node", "left").withColumn("place", F.coalesce("place", F.lit(0)))
+    return sizes.where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
+
+
 def words_around(docs: DataFrame, wanted: DataFrame, min_words: int, percent: int) -> DataFrame:
     """The paragraphs ``wanted`` (source, start, size) of ``docs`` (source, text) with hashes of the words before (nearest
     first) and after them."""
@@ -245,7 +253,7 @@ def repeated_spans(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
     signed = stored(signatures(docs, nodes, min_words, percent), "bands")
     buckets = signed.select(F.explode("bands").alias("token"), "node")
     shared = buckets.groupBy("token").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo <> hi").select("token")
-    lists = stored(buckets.join(shared, "token").distinct().withColumns({"n": F.lit(1), "place": F.lit(0)}), "band-lists")
+    lists = stored(buckets.join(shared, "token").distinct(), "band-lists")
 
     def sets_of(texts: pd.Series, wanted: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> Iterator[tuple[int, np.ndarray]]:
         for lot in _lots(texts, min_words, percent):
@@ -254,10 +262,14 @@ def repeated_spans(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
             for i in np.flatnonzero(wanted(lot.text, node)).tolist():
                 yield node[i], np.unique(shingles[end[i] - counts[i]:end[i]])
 
+    listed = stored(nodes.join(lists, "node", "left_semi"), "listed-paragraphs")
+    sets = sets_for(listed, docs, sets_of)
+    lists = stored(lists.join(set_sizes(sets, percent), "node"), "band-lists")
+
     def links(pairs: DataFrame) -> DataFrame:
-        return exact_links(pairs, nodes, docs, sets_of, percent)
+        return similar_pairs(stored(pairs, "pairs"), sets, percent)
 
-    placed = table.select("doc_id", "source", "start", "size", "node").join(link_groups(lists, links, percent), "node", "left")
+    placed = table.select("doc_id", "source", "start", "size", "node").join(link_groups(lists, links, percent, sets.select("node", sketch("s").alias("sketch"))), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     # A NULL id sorts after all others, so a document with an id keeps the passage.
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "source", "start", "size")
