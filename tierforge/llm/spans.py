@@ -198,14 +198,6 @@ def signatures(docs: DataFrame, nodes: DataFrame, min_words: int, percent: int)
     return map_texts(docs.select("source", "text"), sign, "node bigint, bands array<bigint>")
 
 
-def set_sizes(sets: DataFrame, percent: int) -> DataFrame:
-    """node, n (size) and place (number of shingles that no other set has) of those ``sets`` (node, s) that can be similar to another."""
-    alone = sets.select("node", F.explode("s").alias("shingle")).groupBy("shingle").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("sets"))
-    alone = alone.where("sets = 1").groupBy("node").agg(F.count(F.lit(1)).alias("place"))
-    sizes = sets.select("node", F.size("s").alias("n")).join(alone, "node", "left").withColumn("place", F.coalesce("place", F.lit(0)))
-    return sizes.where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n"))
-
-
 def words_around(docs: DataFrame, wanted: DataFrame, min_words: int, percent: int) -> DataFrame:
     """The paragraphs ``wanted`` (source, start, size) of ``docs`` (source, text) with hashes of the words before (nearest
     first) and after them."""
@@ -264,12 +256,13 @@ def repeated_spans(docs: DataFrame, percent: int = PERCENT, min_words: int = MIN
 
     listed = stored(nodes.join(lists, "node", "left_semi"), "listed-paragraphs")
     sets = sets_for(listed, docs, sets_of)
-    lists = stored(lists.join(set_sizes(sets, percent), "node"), "band-lists")
+    sketches = stored(sets.select("node", F.size("s").alias("n"), sketch("s").alias("sketch")), "paragraph-sketches")
+    lists = lists.join(sketches.select("node", "n", F.lit(0).alias("place")), "node")
 
     def links(pairs: DataFrame) -> DataFrame:
         return similar_pairs(stored(pairs, "pairs"), sets, percent)
 
-    placed = table.select("doc_id", "source", "start", "size", "node").join(link_groups(lists, links, percent, sets.select("node", sketch("s").alias("sketch"))), "node", "left")
+    placed = table.select("doc_id", "source", "start", "size", "node").join(link_groups(lists, links, percent, sketches.drop("n")), "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
     # A NULL id sorts after all others, so a document with an id keeps the passage.
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "source", "start", "size")
